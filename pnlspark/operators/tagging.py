@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pnlspark.functions.text import contains_slot_number, strip_ws
 from pnlspark.operators.asof import asof_join
-from pnlspark.operators.sizing import broadcast_if_small
 from pnlspark.schema import SLOT_COUNT, UNLABELED
 
 SLOT_NAME_COLUMNS = tuple(f"slot{k}" for k in range(1, SLOT_COUNT + 1))
@@ -95,9 +94,10 @@ def assigned_strategy(comment: Column, supplied: Column, names: list[Column]) ->
 
 
 def with_slots(df: DataFrame, slots_wide: DataFrame, key: str = "file_id") -> DataFrame:
-    """Join the per-upload slot names onto rows by ``key``, broadcasting them when small."""
+    """Join the per-upload slot names onto rows by ``key``. Pass a side table sized with
+    :func:`~pnlspark.operators.sizing.broadcast_if_small` to have it broadcast."""
     side = slots_wide.select(key, *SLOT_NAME_COLUMNS)
-    return df.join(broadcast_if_small(side), key, "left")
+    return df.join(side, key, "left")
 
 
 def tag_with_slots(df: DataFrame, slots_wide: DataFrame, out: str = "Strategy") -> DataFrame:

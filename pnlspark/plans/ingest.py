@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlspark.operators.sizing import broadcast_if_small
-from pnlspark.plans.journal import build_journal, export_files, journal_trades, upload_slots
+from pnlspark.plans.journal import build_journal, export_files, file_accounts, journal_trades, per_upload, upload_slots
 from pnlspark.sources import export_lines as el
 from pnlspark.sources.tables import JournalTables
 
@@ -31,14 +30,20 @@ class RawIngest:
 
 def ingest_raw(t: JournalTables, lines: DataFrame | None = None) -> RawIngest:
     """Detect, parse, validate, conform, clean and tag raw exports (default: all of
-    ``export_lines``)."""
-    lines = t.export_lines if lines is None else lines
-    layout = el.detect_layout(lines)
+    ``export_lines``, once per run).
+
+    The per-file layout and outcomes have one row per upload and are broadcast when
+    uploads are few. Parsed lines feed both the per-file outcome check and the conformed
+    rows; splitting a line is cheaper than storing and rereading it, so it is not stored.
+    """
+    if lines is None:
+        return t.memo("ingest_raw", lambda: ingest_raw(t, t.export_lines))
+    layout = per_upload(t, el.detect_layout(lines))
     parsed = el.parse_lines(lines, layout, keep_layout=True)
-    outcomes = el.upload_outcomes(lines, t.uploads, layout, parsed)
+    outcomes = per_upload(t, el.upload_outcomes(lines, t.uploads, layout, parsed))
     accepted = outcomes.where(F.col("accepted")).select("file_id")
-    kept = parsed.join(broadcast_if_small(accepted), "file_id", "left_semi")
-    conformed = el.conform_rows(kept, t.uploads)
+    kept = parsed.join(accepted, "file_id", "left_semi")
+    conformed = el.conform_rows(kept, file_accounts(t))
     journal = build_journal(conformed, upload_slots(t))
     return RawIngest(layout, parsed, outcomes, conformed, journal)
 
@@ -80,6 +85,6 @@ def current_journals(t: JournalTables, raw: RawIngest | None = None, journals: D
     )
 
 
-def current_journal_rows(journals: DataFrame, current: DataFrame) -> DataFrame:
+def current_journal_rows(t: JournalTables, journals: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of each account's current journal (a semi-join on the current file ids)."""
-    return journals.join(broadcast_if_small(current.select("file_id")), "file_id", "left_semi")
+    return journals.join(per_upload(t, current.select("file_id")), "file_id", "left_semi")

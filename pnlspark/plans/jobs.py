@@ -17,9 +17,15 @@ from pnlspark.config import new_run_dir
 from pnlspark.functions.text import digit_label, strip_ws
 from pnlspark.operators import clean, distribution, edits, equity, filters, metrics, periods, statement, tagging
 from pnlspark.operators.asof import asof_join
-from pnlspark.operators.sizing import broadcast_if_small
 from pnlspark.plans import ingest as ing
-from pnlspark.plans.journal import export_files, journal_trades as _journal_trades, upload_slots, with_source_file
+from pnlspark.plans.journal import (
+    export_files,
+    file_accounts,
+    journal_trades as _journal_trades,
+    per_upload,
+    upload_slots,
+    with_source_file,
+)
 from pnlspark.plans.materialize import reuse
 from pnlspark.schema import JOURNAL_COLUMNS, SLOT_COUNT
 from pnlspark.sources import export_lines as el
@@ -32,12 +38,13 @@ def _tables(spark: SparkSession, root: str) -> JournalTables:
     return JournalTables(spark, root)
 
 
-def _journal(t: JournalTables) -> DataFrame:
-    return reuse(_journal_trades(t))
+TIMED_COLUMNS = ("file_id", "line_no", "Ticket", "CloseTime", "Profit", "Result", "Strategy")
 
 
 def _timed(t: JournalTables) -> DataFrame:
-    return filters.timed_trades(_journal(t))
+    """Timed journal rows (the columns series and box plots read), stored once for jobs
+    that read them several times."""
+    return reuse(filters.timed_trades(_journal_trades(t)).select(*TIMED_COLUMNS))
 
 
 # ---------------------------------------------------------------- per-row export steps
@@ -144,7 +151,7 @@ def journal_trades(spark: SparkSession, root: str, out_dir: str | None = None) -
     reader of one journal skip the others. Each row carries its ``source_file``.
     """
     t = _tables(spark, root)
-    journal = with_source_file(_journal_trades(t), t.uploads)
+    journal = with_source_file(_journal_trades(t), t)
     target = out_dir or new_run_dir(spark, "journal")
     n = max(1, spark.sparkContext.defaultParallelism)
     journal.repartitionByRange(n, *ROW_KEYS).sortWithinPartitions(*ROW_KEYS).write.mode("overwrite").parquet(target)
@@ -166,7 +173,7 @@ def ingest_export_files(spark: SparkSession, root: str, out_dir: str | None = No
     raw = ing.ingest_raw(t)
     target = out_dir or new_run_dir(spark, "ingest")
     raw.outcomes.write.mode("overwrite").parquet(f"{target}/outcomes")
-    journal = with_source_file(raw.journal, t.uploads)
+    journal = with_source_file(raw.journal, t)
     n = max(1, spark.sparkContext.defaultParallelism)
     journal.repartitionByRange(n, *ROW_KEYS).sortWithinPartitions(*ROW_KEYS).write.mode("overwrite").parquet(
         f"{target}/journal"
@@ -202,7 +209,7 @@ def account_trade_history(spark: SparkSession, root: str) -> DataFrame:
     """One trade history per account: each ticket in the version of its latest upload."""
     t = _tables(spark, root)
     journal = _journal_trades(t).where(F.col("Ticket").isNotNull())
-    times = broadcast_if_small(t.uploads.select("file_id", "uploaded_at"))
+    times = file_accounts(t).select("file_id", "uploaded_at")
     rows = journal.join(times, "file_id")
     latest = rows.groupBy("account_id", "Ticket").agg(
         F.max(
@@ -223,11 +230,11 @@ def retag_current_journals(spark: SparkSession, root: str, out_dir: str | None =
     raw = ing.ingest_raw(t)
     journals = ing.all_journals(t, raw)
     current = ing.current_uploads(ing.loaded_uploads(t, raw))
-    rows = ing.current_journal_rows(journals, current)
+    rows = ing.current_journal_rows(t, journals, current)
     latest = tagging.slots_at(current.select("file_id", "account_id"), t.strategy_slots, latest_of_all=True)
     saved = t.strategy_slots.select("account_id").distinct().withColumn("_saved", F.lit(True))
     latest = latest.join(saved, "account_id", "left")
-    joined = rows.join(broadcast_if_small(latest.drop("account_id")), "file_id", "left")
+    joined = rows.join(per_upload(t, latest.drop("account_id")), "file_id", "left")
     names = [F.coalesce(F.col(c), F.lit("")) for c in tagging.SLOT_NAME_COLUMNS]
     retagged = F.when(
         F.coalesce(F.col("_saved"), F.lit(False)),
@@ -258,14 +265,14 @@ def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every kept data line of every raw export split into named text fields."""
     t = _tables(spark, root)
     lines = t.export_lines
-    return el.parse_lines(lines, el.detect_layout(lines))
+    return el.parse_lines(lines, per_upload(t, el.detect_layout(lines)))
 
 
 def skip_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per raw export: data lines kept, skipped for too many fields, and padded."""
     t = _tables(spark, root)
     lines = t.export_lines
-    return el.line_counts(lines, el.detect_layout(lines))
+    return el.line_counts(lines, per_upload(t, el.detect_layout(lines)))
 
 
 def load_csv_fixed_sep(spark: SparkSession, root: str, sep: str = ",") -> DataFrame:
@@ -358,7 +365,7 @@ def account_kpis(spark: SparkSession, root: str) -> DataFrame:
     raw = ing.ingest_raw(t)
     journals = ing.all_journals(t, raw)
     current = ing.current_uploads(ing.loaded_uploads(t, raw))
-    rows = ing.current_journal_rows(journals, current)
+    rows = ing.current_journal_rows(t, journals, current)
     kpis = metrics.kpi_summary(rows, groups=current.select("file_id"))
     return current.select("account_id", "file_id").join(kpis, "file_id").select(
         "account_id", "file_id", *metrics.KPI_COLUMNS
@@ -371,7 +378,7 @@ def account_monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     raw = ing.ingest_raw(t)
     journals = ing.all_journals(t, raw)
     current = ing.current_uploads(ing.loaded_uploads(t, raw))
-    rows = filters.timed_trades(ing.current_journal_rows(journals, current))
+    rows = filters.timed_trades(ing.current_journal_rows(t, journals, current))
     return (
         rows.groupBy("account_id", F.trunc(F.to_date("CloseTime"), "month").alias("month"))
         .agg(
@@ -519,7 +526,7 @@ def approx_profit_distribution(spark: SparkSession, root: str, accuracy: int = 1
 def profit_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Trades drawn as outlier points in every journal's box plot."""
     timed = _timed(_tables(spark, root))
-    box = broadcast_if_small(distribution.profit_distribution(timed))
+    box = distribution.profit_distribution(timed)
     return distribution.profit_outliers(timed, box).select("file_id", "line_no", "Ticket", "Strategy", "Profit")
 
 
@@ -563,11 +570,19 @@ def trade_statement_export(spark: SparkSession, root: str, out_dir: str | None =
 # ---------------------------------------------------------------- edits
 
 
-def _edit_context(t: JournalTables):
+def _edit_bound(t: JournalTables) -> int:
+    return t.memo("edit_count", lambda: t.trade_edits.count())
+
+
+def _edit_context(t: JournalTables, keep_journals: bool = False):
+    """Journals, restored edit rows and batch targets; with ``keep_journals`` the journal
+    rows are stored once, since the merge reads them again after the targets."""
     raw = ing.ingest_raw(t)
-    journals = reuse(ing.all_journals(t, raw))
+    journals = ing.all_journals(t, raw)
+    if keep_journals:
+        journals = reuse(journals)
     loaded = ing.loaded_uploads(t, raw)
-    restored = edits.restore_profit(t.trade_edits)
+    restored = edits.restore_profit(t.trade_edits, _edit_bound(t))
     targets = edits.edit_targets(t.trade_edits, loaded, journals)
     return journals, restored, targets
 
@@ -576,7 +591,7 @@ def restore_profit(spark: SparkSession, root: str) -> DataFrame:
     """Numeric profit recovered from the display strings of edit batches that sent them."""
     t = _tables(spark, root)
     return (
-        edits.restore_profit(t.trade_edits)
+        edits.restore_profit(t.trade_edits, _edit_bound(t))
         .where(F.col("carries"))
         .select("edit_id", "batch_id", "Ticket", "Profit", "failed")
     )
@@ -593,9 +608,9 @@ def apply_edit_batches(spark: SparkSession, root: str, out_dir: str | None = Non
     """Merge applied edit batches into the journals; write the edited journals as a new
     snapshot and the rejected batches with their reason beside it."""
     t = _tables(spark, root)
-    journals, restored, targets = _edit_context(t)
+    journals, restored, targets = _edit_context(t, keep_journals=True)
     targets = reuse(targets)
-    out = edits.apply_edit_batches(journals, restored, targets)
+    out = edits.apply_edit_batches(journals, restored, targets, _edit_bound(t))
     target = out_dir or new_run_dir(spark, "edited")
     targets.where(F.col("status") != "applied").write.mode("overwrite").parquet(f"{target}/rejected")
     out.write.mode("overwrite").parquet(f"{target}/journal")
@@ -606,7 +621,7 @@ def replace_with_edits(spark: SparkSession, root: str, out_dir: str | None = Non
     """Batches with no journal to update become the account's journal; written as such."""
     t = _tables(spark, root)
     _, restored, targets = _edit_context(t)
-    out = edits.replacement_rows(restored, targets).drop("carries")
+    out = edits.replacement_rows(restored, targets, _edit_bound(t)).drop("carries")
     target = out_dir or new_run_dir(spark, "replaced")
     out.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -617,7 +632,7 @@ def fill_missing_columns(spark: SparkSession, root: str) -> DataFrame:
     sign, Strategy as sent, Symbol 'Unknown'."""
     t = _tables(spark, root)
     _, restored, targets = _edit_context(t)
-    rows = edits.replacement_rows(restored, targets)
+    rows = edits.replacement_rows(restored, targets, _edit_bound(t))
     profit = F.when(F.col("carries"), F.col("Profit")).otherwise(F.lit(0.0))
     return rows.select(
         "edit_id", "Ticket", profit.alias("Profit"), clean.sign_outcome(profit).alias("Result"), "Strategy",

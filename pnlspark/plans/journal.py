@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pnlspark.operators.clean import process_trades
 from pnlspark.operators.filters import timed_trades
-from pnlspark.operators.sizing import broadcast_if_small
+from pnlspark.operators.sizing import broadcast_within
 from pnlspark.operators.tagging import slots_at, tag_with_slots
 from pnlspark.schema import JOURNAL_COLUMNS
 from pnlspark.sources.tables import JournalTables
@@ -24,14 +24,19 @@ def build_journal(exports: DataFrame, slots_wide: DataFrame) -> DataFrame:
     return tag_with_slots(cleaned, slots_wide).select(*JOURNAL_COLUMNS)
 
 
+def per_upload(t: JournalTables, side: DataFrame) -> DataFrame:
+    """A side table with at most one row per upload, broadcast when uploads are few."""
+    return broadcast_within(side, t.upload_count)
+
+
 def upload_slots(t: JournalTables) -> DataFrame:
     """Slot names in force at each upload (wide: ``slot1``..``slot4``)."""
-    return slots_at(t.uploads, t.strategy_slots)
+    return t.memo("upload_slots", lambda: per_upload(t, slots_at(t.uploads, t.strategy_slots)))
 
 
 def journal_trades(t: JournalTables) -> DataFrame:
     """Journal rows of every file already split into fields (``trade_exports``)."""
-    return build_journal(t.trade_exports_raw, upload_slots(t))
+    return t.memo("journal_trades", lambda: build_journal(t.trade_exports_raw, upload_slots(t)))
 
 
 def timed_journal(t: JournalTables) -> DataFrame:
@@ -43,7 +48,16 @@ def export_files(t: JournalTables) -> DataFrame:
     return t.trade_exports_raw.select("file_id").distinct()
 
 
-def with_source_file(journal: DataFrame, uploads: DataFrame) -> DataFrame:
+def file_accounts(t: JournalTables) -> DataFrame:
+    """(file_id, account_id, source_file, uploaded_at) of every upload, sized once per run."""
+    return t.memo(
+        "file_accounts",
+        lambda: per_upload(
+            t, t.uploads.select("file_id", "account_id", F.col("file_name").alias("source_file"), "uploaded_at")
+        ),
+    )
+
+
+def with_source_file(journal: DataFrame, t: JournalTables) -> DataFrame:
     """Journal rows with the upload's file name as ``source_file``."""
-    names = uploads.select("file_id", F.col("file_name").alias("source_file"))
-    return journal.join(broadcast_if_small(names), "file_id", "left")
+    return journal.join(file_accounts(t).select("file_id", "source_file"), "file_id", "left")

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pnlspark.config import shared_dir
+from pnlspark.sources.snapshot import materialize
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the shared folder and read it from there.
 
     Later steps that read the result more than once (the journal feeds KPIs, calendars,
-    curves and tables) then read the stored result instead of recomputing the cleaning
-    shuffles, and a lost executor does not force a recompute from the raw input.
+    curves and tables) then scan the stored table, with column pruning and filter
+    pushdown, instead of recomputing the cleaning shuffles; a lost executor does not force
+    a recompute from the raw input.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "reuse")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pnlspark.functions.csv import field_value, header_names, raw_fields, raw_fields_by
 from pnlspark.functions.numbers import is_plain_number
 from pnlspark.functions.times import parse_year_first
-from pnlspark.operators.sizing import broadcast_if_small
 from pnlspark.schema import EXPORT_COLUMNS, EXPORT_TYPES, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 
 # Delimiters the upload tries: ';' first, ',' when ';' gives fewer than two fields.
@@ -64,8 +63,7 @@ def detect_layout(lines: DataFrame, sep: str | None = None) -> DataFrame:
 def split_lines(lines: DataFrame, layout: DataFrame, sep: str | None = None) -> DataFrame:
     """Every data line (after the header, with text) with its raw ``_fields``, field count
     ``_n`` and its file's layout columns."""
-    side = broadcast_if_small(layout.drop("header"))
-    data = lines.join(side, "file_id").where((F.col("line_no") > F.col("header_no")) & has_text(F.col("line")))
+    data = lines.join(layout.drop("header"), "file_id").where((F.col("line_no") > F.col("header_no")) & has_text(F.col("line")))
     fields = raw_fields(F.col("line"), sep) if sep is not None else raw_fields_by(F.col("line"), F.col("delimiter"), DELIMITERS)
     return data.withColumn("_fields", fields).withColumn("_n", F.size("_fields"))
 
@@ -156,9 +154,10 @@ def _to_long(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,8)").cast("bigint"))
 
 
-def conform_rows(parsed_with_layout: DataFrame, uploads: DataFrame) -> DataFrame:
+def conform_rows(parsed_with_layout: DataFrame, file_accounts: DataFrame) -> DataFrame:
     """Type parsed rows to the export schema and add the optional columns a file lacks:
-    Comment '' and Lots and Strategy null. ``account_id`` comes from the upload."""
+    Comment '' and Lots and Strategy null. ``account_id`` comes from ``file_accounts``
+    (file_id, account_id), the uploads table or a sized copy of it."""
     typed = []
     for c in EXPORT_COLUMNS:
         text = F.col(c)
@@ -172,7 +171,7 @@ def conform_rows(parsed_with_layout: DataFrame, uploads: DataFrame) -> DataFrame
         if c == "Comment":
             v = F.when(F.col(_pos(c)) == 0, F.lit("")).otherwise(v)
         typed.append(v.alias(c))
-    accounts = broadcast_if_small(uploads.select("file_id", "account_id"))
+    accounts = file_accounts.select("file_id", "account_id")
     return parsed_with_layout.select("file_id", "line_no", *typed).join(accounts, "file_id", "left").select(
         "file_id", "line_no", "account_id", *EXPORT_COLUMNS
     )

@@ -29,6 +29,13 @@ class JournalTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._memo: dict = {}
+
+    def memo(self, key: str, build):
+        """A derived result computed once per instance (``build()`` on first use)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -37,6 +44,11 @@ class JournalTables:
     def uploads(self) -> DataFrame:
         return self._read("uploads")
 
+    @cached_property
+    def upload_count(self) -> int:
+        """Rows of ``uploads`` (from Parquet footers): a bound on every per-upload table."""
+        return self.uploads.count()
+
     @cached_property
     def export_lines(self) -> DataFrame:
         return self._read("export_lines").distinct()
