@@ -17,7 +17,9 @@ from pnlspark.config import new_run_dir
 from pnlspark.functions.text import digit_label, strip_ws
 from pnlspark.operators import clean, distribution, edits, equity, filters, metrics, periods, statement, tagging
 from pnlspark.operators.asof import asof_join
+from pnlspark.plans import incremental
 from pnlspark.plans import ingest as ing
+from pnlspark.plans import report
 from pnlspark.plans.journal import (
     export_files,
     file_accounts,
@@ -638,3 +640,36 @@ def fill_missing_columns(spark: SparkSession, root: str) -> DataFrame:
         "edit_id", "Ticket", profit.alias("Profit"), clean.sign_outcome(profit).alias("Result"), "Strategy",
         F.lit("Unknown").alias("Symbol"),
     )
+
+
+# ---------------------------------------------------------------- report
+
+
+def dashboard_report(
+    spark: SparkSession,
+    root: str,
+    outcome: str = "all",
+    mode: str = "none",
+    selection: Sequence[str] = (),
+    period: str = "D",
+) -> DataFrame:
+    """The dashboard refresh of every journal under one set of controls, as one long
+    table of figures (file_id, section, bucket, label, value)."""
+    t = _tables(spark, root)
+    journal = reuse(_journal_trades(t))
+    return report.report_lines(report.dashboard_report(journal, outcome, mode, list(selection), period))
+
+
+def ingest_new_uploads_restartable(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The upload job run incrementally: runs of up to ``max_files`` pending uploads (by
+    default a quarter of all uploads) in upload order until none is pending, each run
+    committed atomically. Returns the journal rows of all committed runs; the current
+    journals are written beside them under ``state_dir``."""
+    t = _tables(spark, root)
+    state = state_dir or new_run_dir(spark, "incremental")
+    n = max_files or max(1, -(-t.upload_count // 4))
+    incremental.run_until_done(t, state, n)
+    incremental.current_journals(t, state).write.mode("overwrite").parquet(f"{state}/current")
+    return incremental.journal_rows(t, state)
