@@ -31,6 +31,17 @@ class JournalTables:
         self.root = root
         self._memo: dict = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "JournalTables":
+        """Tables given as DataFrames (e.g. one micro-batch's uploads and lines) instead
+        of read from a folder; tables not given cannot be used."""
+        obj = cls(spark, root="")
+        for name, df in frames.items():
+            obj.__dict__[name] = df
+        if "trade_exports" in frames and "trade_exports_raw" not in frames:
+            obj.__dict__["trade_exports_raw"] = frames["trade_exports"]
+        return obj
+
     def memo(self, key: str, build):
         """A derived result computed once per instance (``build()`` on first use)."""
         if key not in self._memo:
