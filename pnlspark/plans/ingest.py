@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pnlspark.plans.journal import build_journal, export_files, file_accounts, journal_trades, per_upload, upload_slots
 from pnlspark.sources import export_lines as el
+from pnlspark.sources.snapshot import materialize
 from pnlspark.sources.tables import JournalTables
 
 
@@ -40,7 +41,7 @@ def ingest_raw(t: JournalTables, lines: DataFrame | None = None) -> RawIngest:
         return t.memo("ingest_raw", lambda: ingest_raw(t, t.export_lines))
     layout = per_upload(t, el.detect_layout(lines))
     parsed = el.parse_lines(lines, layout, keep_layout=True)
-    outcomes = per_upload(t, el.upload_outcomes(lines, t.uploads, layout, parsed))
+    outcomes = per_upload(t, materialize(el.upload_outcomes(lines, t.uploads, layout, parsed), "outcomes"))
     accepted = outcomes.where(F.col("accepted")).select("file_id")
     kept = parsed.join(accepted, "file_id", "left_semi")
     conformed = el.conform_rows(kept, file_accounts(t))
@@ -52,8 +53,11 @@ def all_journals(t: JournalTables, raw: RawIngest | None = None) -> DataFrame:
     """Journal rows of every loaded upload: pre-split exports and accepted raw exports.
 
     Every file's rows are in exactly one of the two inputs, so the union repeats nothing.
+    Without ``raw`` the union is stored once per run, since the jobs that need all
+    journals (current journals, account views, edits) read it several times.
     """
-    raw = raw or ingest_raw(t)
+    if raw is None:
+        return t.memo("all_journals", lambda: materialize(all_journals(t, ingest_raw(t)), "journals"))
     return journal_trades(t).unionByName(raw.journal)
 
 
@@ -76,8 +80,9 @@ def current_uploads(loaded: DataFrame) -> DataFrame:
 
 def current_journals(t: JournalTables, raw: RawIngest | None = None, journals: DataFrame | None = None) -> DataFrame:
     """Each account's current journal with its source file name and its row count."""
+    if journals is None:
+        journals = all_journals(t) if raw is None else all_journals(t, raw)
     raw = raw or ingest_raw(t)
-    journals = journals if journals is not None else all_journals(t, raw)
     current = current_uploads(loaded_uploads(t, raw))
     counts = journals.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_trades"))
     return current.join(counts, "file_id", "left").select(

@@ -230,7 +230,7 @@ def retag_current_journals(spark: SparkSession, root: str, out_dir: str | None =
     write the result as a new snapshot."""
     t = _tables(spark, root)
     raw = ing.ingest_raw(t)
-    journals = ing.all_journals(t, raw)
+    journals = ing.all_journals(t)
     current = ing.current_uploads(ing.loaded_uploads(t, raw))
     rows = ing.current_journal_rows(t, journals, current)
     latest = tagging.slots_at(current.select("file_id", "account_id"), t.strategy_slots, latest_of_all=True)
@@ -365,7 +365,7 @@ def account_kpis(spark: SparkSession, root: str) -> DataFrame:
     """KPIs of every account's current journal."""
     t = _tables(spark, root)
     raw = ing.ingest_raw(t)
-    journals = ing.all_journals(t, raw)
+    journals = ing.all_journals(t)
     current = ing.current_uploads(ing.loaded_uploads(t, raw))
     rows = ing.current_journal_rows(t, journals, current)
     kpis = metrics.kpi_summary(rows, groups=current.select("file_id"))
@@ -378,7 +378,7 @@ def account_monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trades, wins, losses and net profit of every account's current journal."""
     t = _tables(spark, root)
     raw = ing.ingest_raw(t)
-    journals = ing.all_journals(t, raw)
+    journals = ing.all_journals(t)
     current = ing.current_uploads(ing.loaded_uploads(t, raw))
     rows = filters.timed_trades(ing.current_journal_rows(t, journals, current))
     return (
@@ -576,13 +576,10 @@ def _edit_bound(t: JournalTables) -> int:
     return t.memo("edit_count", lambda: t.trade_edits.count())
 
 
-def _edit_context(t: JournalTables, keep_journals: bool = False):
-    """Journals, restored edit rows and batch targets; with ``keep_journals`` the journal
-    rows are stored once, since the merge reads them again after the targets."""
+def _edit_context(t: JournalTables):
+    """Journals (stored once per run), restored edit rows and batch targets."""
     raw = ing.ingest_raw(t)
-    journals = ing.all_journals(t, raw)
-    if keep_journals:
-        journals = reuse(journals)
+    journals = ing.all_journals(t)
     loaded = ing.loaded_uploads(t, raw)
     restored = edits.restore_profit(t.trade_edits, _edit_bound(t))
     targets = edits.edit_targets(t.trade_edits, loaded, journals)
@@ -610,7 +607,7 @@ def apply_edit_batches(spark: SparkSession, root: str, out_dir: str | None = Non
     """Merge applied edit batches into the journals; write the edited journals as a new
     snapshot and the rejected batches with their reason beside it."""
     t = _tables(spark, root)
-    journals, restored, targets = _edit_context(t, keep_journals=True)
+    journals, restored, targets = _edit_context(t)
     targets = reuse(targets)
     out = edits.apply_edit_batches(journals, restored, targets, _edit_bound(t))
     target = out_dir or new_run_dir(spark, "edited")

@@ -56,3 +56,22 @@ JOURNAL_COLUMNS = (
     "ClosePrice", "OpenTime", "CloseTime", "Profit", "Commission", "Swap", "Comment", "Strategy",
     "Dir", "Duration_Hours", "Duration_Days", "Result",
 )
+
+
+# Schemas of the input tables. Reading with a known schema skips a footer-reading job per
+# table and fails early when a table does not have the expected columns.
+TABLE_SCHEMAS = {
+    "uploads": "file_id BIGINT, account_id BIGINT, file_name STRING, uploaded_at TIMESTAMP_NTZ",
+    "export_lines": "file_id BIGINT, line_no INT, line STRING",
+    "trade_exports": (
+        "file_id BIGINT, line_no INT, account_id BIGINT, Ticket BIGINT, Symbol STRING, Type STRING, "
+        "Lots DOUBLE, OpenPrice DOUBLE, ClosePrice DOUBLE, OpenTime STRING, CloseTime STRING, "
+        "Profit DECIMAL(24,8), Commission DOUBLE, Swap DOUBLE, Comment STRING, Strategy STRING"
+    ),
+    "strategy_slots": "account_id BIGINT, saved_at TIMESTAMP_NTZ, slot INT, name STRING",
+    "trade_edits": (
+        "edit_id BIGINT, batch_id BIGINT, account_id BIGINT, edited_at TIMESTAMP_NTZ, Ticket BIGINT, "
+        "Strategy STRING, Comment STRING, ProfitStr STRING"
+    ),
+    "accounts": "account_id BIGINT, handle STRING, server STRING, currency STRING, created_at TIMESTAMP_NTZ",
+}

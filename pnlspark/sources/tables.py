@@ -6,10 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pnlspark.schema import TABLE_SCHEMAS
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """``<root>/<name>.parquet`` as a DataFrame."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """``<root>/<name>.parquet`` as a DataFrame, with the table's known schema if any."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class JournalTables:
