@@ -31,6 +31,7 @@ from pnlspark.plans.journal import (
 from pnlspark.plans.materialize import reuse
 from pnlspark.schema import JOURNAL_COLUMNS, SLOT_COUNT
 from pnlspark.sources import export_lines as el
+from pnlspark.sources.snapshot import ordered_for_write
 from pnlspark.sources.tables import JournalTables
 
 ROW_KEYS = ("file_id", "line_no")
@@ -148,15 +149,14 @@ def cleaning_rejects(spark: SparkSession, root: str, out_dir: str | None = None)
 def journal_trades(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean and tag every pre-split export into journal rows and write the journal table.
 
-    The table is written range-partitioned and sorted by (file_id, line_no), so rows keep
+    The table is written grouped by file_id and sorted by (file_id, line_no), so rows keep
     file order, a large journal spreads over several files, and Parquet statistics let a
     reader of one journal skip the others. Each row carries its ``source_file``.
     """
     t = _tables(spark, root)
     journal = with_source_file(_journal_trades(t), t)
     target = out_dir or new_run_dir(spark, "journal")
-    n = max(1, spark.sparkContext.defaultParallelism)
-    journal.repartitionByRange(n, *ROW_KEYS).sortWithinPartitions(*ROW_KEYS).write.mode("overwrite").parquet(target)
+    ordered_for_write(journal, *ROW_KEYS).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*JOURNAL_COLUMNS)
 
 
@@ -176,10 +176,7 @@ def ingest_export_files(spark: SparkSession, root: str, out_dir: str | None = No
     target = out_dir or new_run_dir(spark, "ingest")
     raw.outcomes.write.mode("overwrite").parquet(f"{target}/outcomes")
     journal = with_source_file(raw.journal, t)
-    n = max(1, spark.sparkContext.defaultParallelism)
-    journal.repartitionByRange(n, *ROW_KEYS).sortWithinPartitions(*ROW_KEYS).write.mode("overwrite").parquet(
-        f"{target}/journal"
-    )
+    ordered_for_write(journal, *ROW_KEYS).write.mode("overwrite").parquet(f"{target}/journal")
     return spark.read.parquet(f"{target}/journal").select(*JOURNAL_COLUMNS)
 
 

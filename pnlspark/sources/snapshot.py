@@ -27,16 +27,27 @@ def materialize(df: DataFrame, name: str = "reuse") -> DataFrame:
 def write_snapshot(df: DataFrame, path: str, source_file: str | None = None, order: tuple[str, ...] = ()) -> None:
     """Replace the table at ``path`` with ``df``, recording ``source_file`` on every row.
 
-    With ``order`` the rows are range-partitioned and sorted by those columns, so they
-    keep that order across the written files and a large group spreads over many tasks.
+    With ``order`` the rows are grouped by its first column and sorted by all of them
+    within each written file (see :func:`ordered_for_write`).
     """
     out = df if source_file is None else df.withColumn("source_file", F.lit(source_file))
     if order:
-        n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-        out = out.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        out = ordered_for_write(out, *order)
     out.write.mode("overwrite").parquet(path)
 
 
+def ordered_for_write(df: DataFrame, group: str, *order: str) -> DataFrame:
+    """Rows grouped by ``group`` into output files and sorted by (``group``, ``order``)
+    within each file, so a reader of one group (one journal) finds it in few files, in
+    order, and Parquet statistics let other groups be skipped.
+
+    The ``rebalance`` hint hash-partitions by ``group`` and lets adaptive execution split
+    a partition that is too large, so a group holding a large share of the rows is
+    written by several tasks; no sampling pass over the input is needed.
+    """
+    return df.hint("rebalance", group).sortWithinPartitions(group, *order)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The table at ``path``; an empty table of ``schema`` when nothing was written yet."""
     try:
