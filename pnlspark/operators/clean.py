@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pnlspark.functions.times import hours_between, parse_year_first
-from pnlspark.schema import LOSS, NEUTRAL, UNLABELED, WIN
+from pnlspark.schema import EXPORT_TYPES, LOSS, NEUTRAL, REQUIRED_COLUMNS, UNLABELED, WIN
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -45,11 +45,40 @@ def dedupe_tickets(df: DataFrame, key: str = "file_id") -> DataFrame:
     )
 
 
-def parse_trade_times(df: DataFrame) -> DataFrame:
-    """Type OpenTime and CloseTime as TIMESTAMP_NTZ; text that does not parse is null."""
-    return df.withColumns(
-        {"OpenTime": parse_year_first(F.col("OpenTime")), "CloseTime": parse_year_first(F.col("CloseTime"))}
-    )
+def parse_trade_times(df: DataFrame, fmt: str | None = None) -> DataFrame:
+    """Type whichever of OpenTime and CloseTime exist as TIMESTAMP_NTZ; text that does not
+    parse is null. Without ``fmt`` each value is read as a year-first date and time; with
+    ``fmt`` (a Spark datetime pattern such as ``dd/MM/yyyy HH:mm``) every value must match
+    it."""
+
+    def parse(c: str) -> Column:
+        if fmt is None:
+            return parse_year_first(F.col(c))
+        return F.try_to_timestamp(F.col(c), F.lit(fmt)).cast("timestamp_ntz")
+
+    present = [c for c in ("OpenTime", "CloseTime") if c in df.columns]
+    return df.withColumns({c: parse(c) for c in present})
+
+
+def conform_schema(df: DataFrame) -> DataFrame:
+    """Check an export for the eight required columns and type it to the export schema.
+
+    Missing required names raise ``ValueError`` listing them sorted ('missing required
+    columns: Profit, Type'). An absent Comment becomes '' and an absent Lots null; extra
+    columns are kept as they are. Numeric text that does not parse is null.
+    """
+    missing = sorted(set(REQUIRED_COLUMNS) - set(df.columns))
+    if missing:
+        raise ValueError("missing required columns: " + ", ".join(missing))
+    if "Comment" not in df.columns:
+        df = df.withColumn("Comment", F.lit(""))
+    if "Lots" not in df.columns:
+        df = df.withColumn("Lots", F.lit(None).cast("double"))
+    typed = {}
+    for c, t in EXPORT_TYPES.items():
+        if c in df.columns and c not in ("OpenTime", "CloseTime") and df.schema[c].dataType != t:
+            typed[c] = F.col(c).cast("string").try_cast(t)
+    return df.withColumns(typed)
 
 
 def trade_direction(df: DataFrame) -> DataFrame:

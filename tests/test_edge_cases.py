@@ -71,9 +71,10 @@ def test_kpis_of_nothing_and_of_null_profits(spark):
 
 @pytest.mark.parametrize("profits,factor", [([10], float("inf")), ([-10], 0.0), ([0], 0.0), ([10, -5], 2.0)])
 def test_profit_factor(spark, profits, factor):
-    df = spark.createDataFrame([(1, p) for p in profits], "file_id BIGINT, Profit INT").withColumn(
-        "Profit", F.col("Profit").cast("decimal(24,8)")
-    )
+    df = spark.createDataFrame(
+        [(1, i, "EURUSD", "2024-01-01", "2024-01-02", p) for i, p in enumerate(profits)],
+        "file_id BIGINT, Ticket BIGINT, Symbol STRING, OpenTime STRING, CloseTime STRING, Profit INT",
+    ).withColumn("Profit", F.col("Profit").cast("decimal(24,8)"))
     assert metrics.profit_factor(df).first().profit_factor == factor
 
 
@@ -240,3 +241,45 @@ def test_window_by_file_never_over_trade_rows_in_dedupe(spark, sf001):
     plan = clean.dedupe_tickets(t.trade_exports_raw)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_conform_schema(spark):
+    from pnlspark.operators.clean import conform_schema
+
+    base = "Ticket STRING, Symbol STRING, OpenPrice STRING, ClosePrice STRING, OpenTime STRING, CloseTime STRING"
+    with pytest.raises(ValueError, match="Profit, Type"):
+        conform_schema(spark.createDataFrame([], base))
+    df = spark.createDataFrame(
+        [("1", "EURUSD", "BUY", "1.5", "x", "2024-01-01", "2024-01-02", "12.5", "keep")],
+        base.replace("Symbol STRING,", "Symbol STRING, Type STRING,") + ", Profit STRING, Magic STRING",
+    )
+    row = conform_schema(df).first()
+    assert (row.Ticket, row.OpenPrice, row.ClosePrice, float(row.Profit)) == (1, 1.5, None, 12.5)
+    assert (row.Comment, row.Lots, row.Magic) == ("", None, "keep")
+
+
+def test_explicit_time_format(spark):
+    df = spark.createDataFrame([("31/12/2023 23:59", "2023-12-31 23:59:00")], "OpenTime STRING, CloseTime STRING")
+    row = clean.parse_trade_times(df, fmt="dd/MM/yyyy HH:mm").first()
+    assert row.OpenTime == dt.datetime(2023, 12, 31, 23, 59) and row.CloseTime is None
+    assert clean.parse_trade_times(df).first().OpenTime is None
+
+
+def test_profit_factor_requires_columns(spark):
+    with pytest.raises(ValueError, match="CloseTime, OpenTime"):
+        metrics.profit_factor(spark.createDataFrame([], "file_id BIGINT, Ticket BIGINT, Symbol STRING, Profit DOUBLE"))
+
+
+def test_snapshot_round_trip(spark):
+    import tempfile
+
+    from pnlspark.sources.snapshot import read_snapshot, write_snapshot
+
+    path = tempfile.mkdtemp(prefix="pnlspark-snap-") + "/journal"
+    assert read_snapshot(spark, path, "Ticket BIGINT").count() == 0
+    df = spark.createDataFrame([(2, 1), (1, 2)], "file_id BIGINT, line_no INT")
+    write_snapshot(df, path, source_file="a.csv", order=("file_id", "line_no"))
+    back = read_snapshot(spark, path)
+    assert sorted((r.file_id, r.line_no, r.source_file) for r in back.collect()) == [(1, 2, "a.csv"), (2, 1, "a.csv")]
+    write_snapshot(df.limit(1), path, source_file="b.csv")
+    assert read_snapshot(spark, path).count() == 1
