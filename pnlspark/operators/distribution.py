@@ -5,10 +5,12 @@ quantile at p sits at 1-based rank h = n*p + 0.5 clamped to [1, n], interpolated
 x_floor(h) and the next value. Whiskers are the furthest values within 1.5 IQR of the box,
 never inside it.
 
-The exact version ranks *distinct* values: it counts each (group, value) by an aggregate,
-then a running count over those distinct values gives every value's rank range, and the
-values at the six needed ranks come from one more aggregate. The approximate version uses
-``percentile_approx`` sketches, which merge map-side and never sort a group.
+The exact version never sorts a whole group. A ``percentile_approx`` sketch per group
+(rank error at most n / accuracy) brackets each quartile between two values; an
+aggregate counts the values below each bracket exactly; and only the distinct values
+inside a bracket (at most about 8 n / accuracy of them, or the whole group when it is
+small) are ranked by a window, offset by that count. The value at any rank inside the
+bracket is then exact. The approximate version stops at the sketch.
 """
 
 from __future__ import annotations
@@ -52,37 +54,63 @@ def _type5_rank(n: Column, p: float) -> Column:
     return F.least(F.greatest(h, F.lit(1.0)), n.cast("double"))
 
 
-def profit_distribution(timed: DataFrame, keys: Sequence[str] = ("file_id", "Strategy")) -> DataFrame:
+def profit_distribution(
+    timed: DataFrame, keys: Sequence[str] = ("file_id", "Strategy"), accuracy: int = 10_000
+) -> DataFrame:
     """Exact box statistics of non-null Profit per group: n, q1, median, q3 and whiskers."""
     keys = list(keys)
     values = _values(timed, keys)
     counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    w_run = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*keys)
-    ranked = counted.select(*keys, "v", F.sum("c").over(w_run).alias("cum"), F.sum("c").over(w_all).alias("n"))
-
-    # The value at rank r is the smallest value whose running count reaches r.
-    targets = {}
-    for name, p in QUARTILES:
-        h = _type5_rank(F.col("n"), p)
-        lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("n"))
-        targets[name] = (h, lo, hi)
-    aggs = [F.first("n").alias("n")]
-    for name, (h, lo, hi) in targets.items():
-        aggs += [
-            F.min(F.when(F.col("cum") >= lo, F.col("v"))).alias(f"_{name}_lo"),
-            F.min(F.when(F.col("cum") >= hi, F.col("v"))).alias(f"_{name}_hi"),
-            F.first(h - lo).alias(f"_{name}_frac"),
-        ]
-    picked = ranked.groupBy(*keys).agg(*aggs)
-    box = picked.select(
-        *keys,
-        F.col("n").cast("long").alias("n"),
+
+    # Brackets around each quartile from a sketch; small groups take all their values.
+    margin = 4.0 / accuracy
+    probs = [x for _, p in QUARTILES for x in (max(p - margin, 0.0), min(p + margin, 1.0))]
+    sketch = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("_a")
+    )
+    small = F.col("n") <= 8 * accuracy
+    brackets = F.array(
         *[
-            (F.col(f"_{q}_lo") + F.col(f"_{q}_frac") * (F.col(f"_{q}_hi") - F.col(f"_{q}_lo"))).alias(q)
-            for q, _ in QUARTILES
-        ],
+            F.struct(
+                F.lit(i).alias("q"),
+                F.when(small, F.lit(float("-inf"))).otherwise(F.col("_a")[2 * i]).alias("lo"),
+                F.when(small, F.lit(float("inf"))).otherwise(F.col("_a")[2 * i + 1]).alias("hi"),
+            )
+            for i in range(len(QUARTILES))
+        ]
+    )
+    ranges = sketch.select(*keys, "n", F.explode(brackets).alias("_r")).select(*keys, "n", "_r.q", "_r.lo", "_r.hi")
+
+    # Exact count of values below each bracket, and the distinct values inside it.
+    joined = counted.join(ranges, keys)
+    below = joined.groupBy(*keys, "q").agg(F.coalesce(F.sum(F.when(F.col("v") < F.col("lo"), F.col("c"))), F.lit(0)).alias("_below"))
+    inside = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).join(below, [*keys, "q"])
+    w_run = Window.partitionBy(*keys, "q").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("cum", F.col("_below") + F.sum("c").over(w_run))
+
+    # The value at rank r is the smallest value whose running count reaches r; a quartile
+    # interpolates between ranks floor(h) and floor(h) + 1.
+    ranks = [_type5_rank(F.col("n"), p) for _, p in QUARTILES]
+
+    def per_quartile(exprs):
+        return F.element_at(F.array(*exprs), F.col("q") + 1)
+
+    picks = ranked.select(
+        *keys, "q", "n", "v", "cum",
+        per_quartile([F.floor(h) for h in ranks]).alias("_rlo"),
+        per_quartile([F.least(F.floor(h) + 1, F.col("n")) for h in ranks]).alias("_rhi"),
+        per_quartile([h - F.floor(h) for h in ranks]).alias("_frac"),
+    )
+    at_ranks = picks.groupBy(*keys, "q").agg(
+        F.first("n").alias("n"),
+        F.min(F.when(F.col("cum") >= F.col("_rlo"), F.col("v"))).alias("_xlo"),
+        F.min(F.when(F.col("cum") >= F.col("_rhi"), F.col("v"))).alias("_xhi"),
+        F.first("_frac").alias("_frac"),
+    )
+    value = F.col("_xlo") + F.col("_frac") * (F.col("_xhi") - F.col("_xlo"))
+    box = at_ranks.groupBy(*keys).agg(
+        F.first("n").cast("long").alias("n"),
+        *[F.max(F.when(F.col("q") == i, value)).alias(name) for i, (name, _) in enumerate(QUARTILES)],
     )
     return _whiskers(values, box, keys)
 

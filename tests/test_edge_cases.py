@@ -283,3 +283,28 @@ def test_snapshot_round_trip(spark):
     assert sorted((r.file_id, r.line_no, r.source_file) for r in back.collect()) == [(1, 2, "a.csv"), (2, 1, "a.csv")]
     write_snapshot(df.limit(1), path, source_file="b.csv")
     assert read_snapshot(spark, path).count() == 1
+
+
+def test_exact_quartiles_of_large_groups_use_brackets(spark):
+    rng = random.Random(23)
+    rows, want = [], {}
+    for g in range(3):
+        n = rng.randint(600, 2500)
+        vals = [rng.choice([rng.randint(-500, 500), rng.randint(-5, 5), 10**6]) for _ in range(n)]
+        for i, v in enumerate(vals):
+            rows.append((g, i, i, dt.datetime(2024, 1, 1), v, "Win", "S"))
+        s = sorted(vals)
+
+        def q(p):
+            h = min(max(n * p + 0.5, 1), n)
+            lo = int(h)
+            hi = min(lo + 1, n)
+            return s[lo - 1] + (h - lo) * (s[hi - 1] - s[lo - 1])
+
+        want[g] = (q(0.25), q(0.5), q(0.75))
+    df = spark.createDataFrame(rows, TIMED_SCHEMA.replace("DECIMAL(24,8)", "INT")).withColumn(
+        "Profit", F.col("Profit").cast("decimal(24,8)")
+    )
+    got = {r.file_id: (r.q1, r.median, r.q3) for r in distribution.profit_distribution(df, accuracy=20).collect()}
+    for g, w in want.items():
+        assert got[g] == pytest.approx(w)
