@@ -112,7 +112,7 @@ def apply_edits_stream(source: DataFrame, t: JournalTables, state_dir: str) -> D
     applied in order, and a replayed micro-batch changes nothing.
     """
     spark = t.spark
-    journals = materialize(all_journals(t), "stream_journals")
+    journals = all_journals(t)
     loaded = materialize(loaded_uploads(t), "stream_loaded")
     accounts = journals.select("file_id", "account_id").distinct()
 
