@@ -458,6 +458,42 @@ SELECT edit_id, batch_id, Ticket,
 FROM f JOIN b USING (batch_id) WHERE carries
 """
 
+
+def _fields(d: str) -> str:
+    return f"""regexp_extract_all(h.line, '(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)', 1)"""
+
+
+# Header of each raw export (first line with text), its delimiter and column names.
+_LAYOUT_CTES = f"""
+lines AS (SELECT DISTINCT * FROM export_lines),
+h AS (SELECT file_id, arg_min(line, line_no) AS line FROM lines WHERE regexp_matches(line, '[^ \\t]') GROUP BY file_id),
+d AS (
+  SELECT file_id, CASE WHEN len({_fields(';')}) >= 2 THEN ';' ELSE ',' END AS delimiter,
+         {_fields(';')} AS fs, {_fields(',')} AS fc
+  FROM h
+),
+layout AS (
+  SELECT file_id, delimiter,
+         list_transform(CASE WHEN delimiter = ';' THEN fs ELSE fc END,
+           lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+           AS columns
+  FROM d
+)"""
+
+DETECT_EXPORT_LAYOUT = _q("SELECT file_id, delimiter, len(columns)::INTEGER AS n_columns, columns FROM layout", _LAYOUT_CTES)
+
+VALIDATE_EXPORT_COLUMNS = _q(
+    """
+SELECT file_id, len(m) = 0 AS ok, CASE WHEN len(m) = 0 THEN NULL ELSE array_to_string(m, ', ') END AS missing
+FROM (
+  SELECT file_id,
+         list_sort(list_filter(['Ticket', 'Symbol', 'Type', 'OpenPrice', 'ClosePrice', 'OpenTime', 'CloseTime', 'Profit'],
+                               lambda c: NOT list_contains(columns, c))) AS m
+  FROM layout)
+""",
+    _LAYOUT_CTES,
+)
+
 # Query name -> SQL, for the jobs with a statement above.
 REFERENCE_SQL = {
     "journal_trades": JOURNAL_TRADES,
@@ -506,6 +542,8 @@ REFERENCE_SQL = {
     "trade_page": TRADE_PAGE,
     "account_trade_history": ACCOUNT_TRADE_HISTORY,
     "restore_profit": RESTORE_PROFIT,
+    "detect_export_layout": DETECT_EXPORT_LAYOUT,
+    "validate_export_columns": VALIDATE_EXPORT_COLUMNS,
 }
 
 
