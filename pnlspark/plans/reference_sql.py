@@ -466,14 +466,17 @@ def _fields(d: str) -> str:
 # Header of each raw export (first line with text), its delimiter and column names.
 _LAYOUT_CTES = f"""
 lines AS (SELECT DISTINCT * FROM export_lines),
-h AS (SELECT file_id, arg_min(line, line_no) AS line FROM lines WHERE regexp_matches(line, '[^ \\t]') GROUP BY file_id),
+h AS (
+  SELECT file_id, arg_min(line, line_no) AS line, min(line_no) AS header_no
+  FROM lines WHERE regexp_matches(line, '[^ \\t]') GROUP BY file_id
+),
 d AS (
-  SELECT file_id, CASE WHEN len({_fields(';')}) >= 2 THEN ';' ELSE ',' END AS delimiter,
+  SELECT file_id, header_no, CASE WHEN len({_fields(';')}) >= 2 THEN ';' ELSE ',' END AS delimiter,
          {_fields(';')} AS fs, {_fields(',')} AS fc
   FROM h
 ),
 layout AS (
-  SELECT file_id, delimiter,
+  SELECT file_id, header_no, delimiter,
          list_transform(CASE WHEN delimiter = ';' THEN fs ELSE fc END,
            lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END)
            AS columns
@@ -494,6 +497,25 @@ FROM (
     _LAYOUT_CTES,
 )
 
+SKIP_BAD_LINES = _q(
+    """
+SELECT y.file_id, count(l.line_no) AS data_lines,
+       count(l.line_no) - count(*) FILTER (WHERE l.n > len(y.columns)) AS kept,
+       count(*) FILTER (WHERE l.n > len(y.columns)) AS skipped,
+       count(*) FILTER (WHERE l.n < len(y.columns)) AS padded
+FROM layout y LEFT JOIN (
+  SELECT lines.file_id, lines.line_no,
+         CASE WHEN y2.delimiter = ';'
+              THEN len(regexp_extract_all(lines.line, '(?:^|;)("(?:[^"]|"")*"|[^;]*)', 1))
+              ELSE len(regexp_extract_all(lines.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) END AS n
+  FROM lines JOIN layout y2 USING (file_id)
+  WHERE lines.line_no > y2.header_no AND regexp_matches(lines.line, '[^ \\t]')
+) l USING (file_id)
+GROUP BY y.file_id
+""",
+    _LAYOUT_CTES,
+)
+
 # Query name -> SQL, for the jobs with a statement above.
 REFERENCE_SQL = {
     "journal_trades": JOURNAL_TRADES,
@@ -544,6 +566,7 @@ REFERENCE_SQL = {
     "restore_profit": RESTORE_PROFIT,
     "detect_export_layout": DETECT_EXPORT_LAYOUT,
     "validate_export_columns": VALIDATE_EXPORT_COLUMNS,
+    "skip_bad_lines": SKIP_BAD_LINES,
 }
 
 
