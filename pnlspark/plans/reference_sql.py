@@ -8,6 +8,8 @@ two agree on meaning. Comparisons ignore row order.
 
 from __future__ import annotations
 
+from pnlspark.schema import EXPORT_COLUMNS, NULL_TOKENS, NUMERIC_COLUMNS
+
 # White space as Python's str.strip() sees it, as an RE2 character class.
 _WS = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
 # A word character for slot matching: a letter or number of any script, or '_'.
@@ -516,6 +518,57 @@ GROUP BY y.file_id
     _LAYOUT_CTES,
 )
 
+def _field(col: str) -> str:
+    raw = f"CASE WHEN list_position(columns, '{col}') IS NOT NULL AND list_position(columns, '{col}') <= len(fs) THEN fs[list_position(columns, '{col}')] END"
+    text = f"CASE WHEN regexp_full_match({raw}, '\"(?:[^\"]|\"\")*\"') THEN replace(({raw})[2:-2], '\"\"', '\"') ELSE {raw} END"
+    tokens = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN ({text}) IN ({tokens}) THEN NULL ELSE {text} END AS {col}"
+
+
+_PARSED_CTE = f"""
+split AS (
+  SELECT lines.file_id, lines.line_no, y.columns,
+         CASE WHEN y.delimiter = ';'
+              THEN regexp_extract_all(lines.line, '(?:^|;)("(?:[^"]|"")*"|[^;]*)', 1)
+              ELSE regexp_extract_all(lines.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END AS fs
+  FROM lines JOIN layout y USING (file_id)
+  WHERE lines.line_no > y.header_no AND regexp_matches(lines.line, '[^ \\t]')
+),
+parsed AS (
+  SELECT file_id, line_no, {", ".join(_field(c) for c in EXPORT_COLUMNS)}
+  FROM split WHERE len(fs) <= len(columns)
+)"""
+
+PARSE_EXPORT_LINES = _q(f"SELECT file_id, line_no, {', '.join(EXPORT_COLUMNS)} FROM parsed", _LAYOUT_CTES + "," + _PARSED_CTE)
+
+_PLAIN = "'[+-]?(?:\\d+(?:\\.\\d*)?|\\.\\d+)(?:[eE][+-]?\\d+)?'"
+
+UPLOAD_OUTCOMES = _q(
+    f"""
+bad AS (
+  SELECT file_id, bool_or({" OR ".join(f"({c} IS NOT NULL AND NOT regexp_full_match({c}, {_PLAIN}))" for c in NUMERIC_COLUMNS)}) AS bad
+  FROM parsed GROUP BY file_id
+), checks AS (
+  SELECT f.file_id, u.file_name, y.file_id IS NOT NULL AS has_header,
+         list_sort(list_filter(['Ticket', 'Symbol', 'Type', 'OpenPrice', 'ClosePrice', 'OpenTime', 'CloseTime', 'Profit'],
+                               lambda c: NOT list_contains(y.columns, c))) AS m,
+         coalesce(b.bad, false) AS bad
+  FROM (SELECT DISTINCT file_id FROM export_lines) f
+  LEFT JOIN uploads u USING (file_id) LEFT JOIN layout y USING (file_id) LEFT JOIN bad b USING (file_id)
+), reasons AS (
+  SELECT file_id, m, CASE WHEN NOT lower(coalesce(file_name, '')) LIKE '%.csv' THEN 'not_csv'
+                          WHEN NOT has_header THEN 'empty'
+                          WHEN len(m) > 0 THEN 'missing_columns'
+                          WHEN bad THEN 'bad_number' END AS reason
+  FROM checks
+)
+SELECT file_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason = 'missing_columns' THEN array_to_string(m, ', ') END AS missing
+FROM reasons
+""",
+    _LAYOUT_CTES + "," + _PARSED_CTE + ",",
+)
+
 # Query name -> SQL, for the jobs with a statement above.
 REFERENCE_SQL = {
     "journal_trades": JOURNAL_TRADES,
@@ -567,6 +620,8 @@ REFERENCE_SQL = {
     "detect_export_layout": DETECT_EXPORT_LAYOUT,
     "validate_export_columns": VALIDATE_EXPORT_COLUMNS,
     "skip_bad_lines": SKIP_BAD_LINES,
+    "parse_export_lines": PARSE_EXPORT_LINES,
+    "upload_outcomes": UPLOAD_OUTCOMES,
 }
 
 
