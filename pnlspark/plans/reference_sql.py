@@ -543,30 +543,62 @@ PARSE_EXPORT_LINES = _q(f"SELECT file_id, line_no, {', '.join(EXPORT_COLUMNS)} F
 
 _PLAIN = "'[+-]?(?:\\d+(?:\\.\\d*)?|\\.\\d+)(?:[eE][+-]?\\d+)?'"
 
-UPLOAD_OUTCOMES = _q(
-    f"""
+_OUTCOME_CTES = f"""
 bad AS (
   SELECT file_id, bool_or({" OR ".join(f"({c} IS NOT NULL AND NOT regexp_full_match({c}, {_PLAIN}))" for c in NUMERIC_COLUMNS)}) AS bad
   FROM parsed GROUP BY file_id
-), checks AS (
+),
+checks AS (
   SELECT f.file_id, u.file_name, y.file_id IS NOT NULL AS has_header,
          list_sort(list_filter(['Ticket', 'Symbol', 'Type', 'OpenPrice', 'ClosePrice', 'OpenTime', 'CloseTime', 'Profit'],
                                lambda c: NOT list_contains(y.columns, c))) AS m,
          coalesce(b.bad, false) AS bad
   FROM (SELECT DISTINCT file_id FROM export_lines) f
   LEFT JOIN uploads u USING (file_id) LEFT JOIN layout y USING (file_id) LEFT JOIN bad b USING (file_id)
-), reasons AS (
+),
+outcomes AS (
   SELECT file_id, m, CASE WHEN NOT lower(coalesce(file_name, '')) LIKE '%.csv' THEN 'not_csv'
                           WHEN NOT has_header THEN 'empty'
                           WHEN len(m) > 0 THEN 'missing_columns'
                           WHEN bad THEN 'bad_number' END AS reason
   FROM checks
-)
+)"""
+
+_RAW_CTES = _LAYOUT_CTES + "," + _PARSED_CTE + "," + _OUTCOME_CTES
+
+UPLOAD_OUTCOMES = _q(
+    """
 SELECT file_id, reason IS NULL AS accepted, reason,
        CASE WHEN reason = 'missing_columns' THEN array_to_string(m, ', ') END AS missing
-FROM reasons
+FROM outcomes
 """,
-    _LAYOUT_CTES + "," + _PARSED_CTE + ",",
+    _RAW_CTES,
+)
+
+# Parsed rows of accepted raw exports, typed to the export schema.
+_CONFORMED_CTE = f"""
+conformed AS (
+  SELECT p.file_id, p.line_no, u.account_id,
+         coalesce(TRY_CAST(p.Ticket AS BIGINT), TRY_CAST(TRY_CAST(p.Ticket AS DECIMAL(38,8)) AS BIGINT)) AS Ticket,
+         p.Symbol, p.Type, TRY_CAST(p.Lots AS DOUBLE) AS Lots,
+         TRY_CAST(p.OpenPrice AS DOUBLE) AS OpenPrice, TRY_CAST(p.ClosePrice AS DOUBLE) AS ClosePrice,
+         p.OpenTime, p.CloseTime, TRY_CAST(p.Profit AS DECIMAL(24,8)) AS Profit,
+         TRY_CAST(p.Commission AS DOUBLE) AS Commission, TRY_CAST(p.Swap AS DOUBLE) AS Swap,
+         CASE WHEN list_position(y.columns, 'Comment') IS NULL THEN '' ELSE p.Comment END AS Comment,
+         p.Strategy
+  FROM parsed p
+  JOIN outcomes o ON o.file_id = p.file_id AND o.reason IS NULL
+  JOIN layout y ON y.file_id = p.file_id
+  LEFT JOIN uploads u ON u.file_id = p.file_id
+)"""
+
+CONFORM_EXPORT_ROWS = _q("SELECT * FROM conformed", _RAW_CTES + "," + _CONFORMED_CTE)
+
+INGEST_EXPORT_FILES = _q(
+    "SELECT * FROM journal",
+    _RAW_CTES + "," + _CONFORMED_CTE + "," + JOURNAL_CTES.replace(
+        "rows_ AS (SELECT DISTINCT * FROM trade_exports)", "rows_ AS (SELECT * FROM conformed)", 1
+    ),
 )
 
 # Query name -> SQL, for the jobs with a statement above.
@@ -622,6 +654,8 @@ REFERENCE_SQL = {
     "skip_bad_lines": SKIP_BAD_LINES,
     "parse_export_lines": PARSE_EXPORT_LINES,
     "upload_outcomes": UPLOAD_OUTCOMES,
+    "conform_export_rows": CONFORM_EXPORT_ROWS,
+    "ingest_export_files": INGEST_EXPORT_FILES,
 }
 
 
