@@ -6,16 +6,23 @@ the operators themselves return texts, spans, pairs and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlspark.llm import exact_dedup, host_quality
+from pnlspark.llm import bpe, exact_dedup, host_quality
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
     """Which document stays of every group of equal texts, and the digest of each text."""
     rows = exact_dedup.exact_duplicates(_table(spark, tables, "documents"))
@@ -36,3 +43,11 @@ def host_quality_report(spark: SparkSession, tables: str) -> DataFrame:
         "kept",
         "host_rejected",
     )
+
+
+def encoding_report(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token count of every document and digests of its token ids and of their decoding."""
+    rows = bpe.round_trip_digests(
+        _table(spark, tables, "documents"), tokenizer_file or _tokenizer_file("word_bpe_49k.json")
+    )
+    return rows.withColumnRenamed("id", "doc_id")
