@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlspark.llm import bpe, exact_dedup, host_quality
+from pnlspark.llm import bpe, compression_quality, exact_dedup, host_quality, html_text, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -51,3 +51,46 @@ def encoding_report(spark: SparkSession, tables: str, tokenizer_file: str | None
         _table(spark, tables, "documents"), tokenizer_file or _tokenizer_file("word_bpe_49k.json")
     )
     return rows.withColumnRenamed("id", "doc_id")
+
+
+def archive_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as read back from the compressed archives that this job writes."""
+
+    def page(record: str) -> Column:
+        return F.substring_index(record, ":", -1).try_cast("long")
+
+    return warc.archive_round_trip(_table(spark, tables, "pages")).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "target_uri",
+    )
+
+
+def page_text_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    rows = html_text.extract_pages(_table(spark, tables, "pages"))
+    return rows.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+QUALITY_THRESHOLD = 0.3
+
+
+def labelled_for_training(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents with a quality label, without the fifth that is held out for testing."""
+    labels = _table(spark, tables, "labels").filter(compression_quality.crc_fold("doc_id") != 0)
+    return _table(spark, tables, "documents").select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
+
+
+def quality_score_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability that each document is of good quality, and the verdict at 0.3."""
+    model = compression_quality.fit(labelled_for_training(spark, tables))
+    rows = compression_quality.score_documents(_table(spark, tables, "documents"), model)
+    return rows.select(
+        F.col("id").alias("doc_id"),
+        (compression_quality.crc_fold("id") == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
