@@ -92,17 +92,37 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
     return np.append(weights, w[-1] - weights @ mean)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", max_rows: int = MAX_LABELLED) -> QualityModel:
-    """Fit the model to rows labelled 1 (good) or 0 (bad); other labels are left out.
+def labelled_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    max_rows: int = MAX_LABELLED,
+) -> DataFrame:
+    """(text, label) of at most ``max_rows`` documents labelled 1 (good) or 0 (bad).
+
+    The ids are picked by their hash, evenly from all labelled ones, before the documents
+    are read, so the ids that are broadcast are never more than ``max_rows``. Other
+    labels, null ids and labels without a document are left out.
+    """
+    ids = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
+    )
+    grain = 1 << 30
+    share = min(1.0, max_rows / max(ids.count(), 1))
+    picked = ids.filter(F.pmod(F.xxhash64("id"), F.lit(grain)) < int(share * grain)).limit(max_rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+    return texts.join(F.broadcast(picked), "id").select(F.coalesce("text", F.lit("")).alias("text"), "label")
+
+
+def fit(labelled: DataFrame) -> QualityModel:
+    """Fit the model to a :func:`labelled_sample`, which is read to the driver.
 
-    At most ``max_rows`` rows are read to the driver, picked by a hash of the text, half
-    of them for the dictionaries and half for the curve. Labels of one kind only, or none
-    at all, give a model that answers the share of good rows, or 0.5.
+    Half of it makes the dictionaries and half the curve. Labels of one kind only, or
+    none at all, give a model that answers the share of good rows, or 0.5.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = labelled.filter(F.col(label_col).isin(0, 1)).select(text.alias("text"), F.col(label_col).cast("int").alias("label"))
-    picked = rows.withColumn("at", F.xxhash64("text")).orderBy("at", "label").limit(max_rows)
-    sample = picked.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label").collect()
+    sample = sorted(labelled.collect(), key=lambda r: (zlib.crc32(r.text.encode()), r.text, r.label))
     if len({r.label for r in sample}) < 2:
         share = sum(r.label for r in sample) / len(sample) if sample else 0.5
         share = min(max(share, 0.01), 0.99)

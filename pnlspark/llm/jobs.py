@@ -78,15 +78,15 @@ def page_text_report(spark: SparkSession, tables: str) -> DataFrame:
 QUALITY_THRESHOLD = 0.3
 
 
-def labelled_for_training(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents with a quality label, without the fifth that is held out for testing."""
+def quality_model(spark: SparkSession, tables: str) -> compression_quality.QualityModel:
+    """The classifier fitted without the fifth of the labels that is held out for testing."""
     labels = _table(spark, tables, "labels").filter(compression_quality.crc_fold("doc_id") != 0)
-    return _table(spark, tables, "documents").select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
+    return compression_quality.fit(compression_quality.labelled_sample(_table(spark, tables, "documents"), labels))
 
 
 def quality_score_report(spark: SparkSession, tables: str) -> DataFrame:
     """The probability that each document is of good quality, and the verdict at 0.3."""
-    model = compression_quality.fit(labelled_for_training(spark, tables))
+    model = quality_model(spark, tables)
     rows = compression_quality.score_documents(_table(spark, tables, "documents"), model)
     return rows.select(
         F.col("id").alias("doc_id"),
