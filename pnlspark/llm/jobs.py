@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlspark.llm import bpe, compression_quality, exact_dedup, host_quality, html_text, warc
+from pnlspark.llm import bpe, compression_quality, exact_dedup, host_quality, html_text, licenses, packing, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -94,3 +94,14 @@ def quality_score_report(spark: SparkSession, tables: str) -> DataFrame:
         "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def packing_report(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    rows = packing.pack_documents(_table(spark, tables, "documents"), tokenizer_file or _tokenizer_file("byte_bpe_50k.json"))
+    return rows.withColumnRenamed("id", "doc_id")
+
+
+def license_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every license notice found in a document, with its place and how complete it is."""
+    return licenses.find_licenses(_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
