@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlspark.llm import bpe, compression_quality, exact_dedup, host_quality, html_text, licenses, packing, warc
+from pnlspark.llm import bpe, compression_quality, exact_dedup, host_quality, html_text, jaccard_join, licenses, packing, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -105,3 +105,10 @@ def packing_report(spark: SparkSession, tables: str, tokenizer_file: str | None
 def license_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every license notice found in a document, with its place and how complete it is."""
     return licenses.find_licenses(_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def similar_document_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of similar documents that each document belongs to, by four-word shingles
+    and a similarity of 0.85."""
+    rows = jaccard_join.similar_components(_table(spark, tables, "documents"), words=4, percent=85)
+    return rows.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pnlspark.llm.shingles import mixed
+
 SHINGLE_WORDS = 2
 BANDS = 32
 ROWS = 2
@@ -52,14 +54,6 @@ TEMPLATES = {
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
 }
 
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """64-bit numbers scattered evenly, equal for equal input."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 
 
@@ -79,6 +73,7 @@ class TemplateIndex:
             for band in self.signature(shingles[None, :]):
                 self.bands[band].add(k)
         self.sizes = sorted({n for _, n, _ in self.templates})
+        self.known = np.unique(np.concatenate([s for _, _, s in self.templates]))
 
     def numbered(self, words: list[str]) -> np.ndarray:
         """Numbers of words; those that no template has are 0."""
@@ -106,19 +101,20 @@ class TemplateIndex:
         """
         spans = [m.span() for m in WORD.finditer(text)]
         numbers = self.numbered([text[a:b].lower() for a, b in spans])
-        known = np.flatnonzero(numbers)
-        if len(known) < SHINGLE_WORDS:
-            return []
         shingles = self.shingles(numbers)
+        known = np.flatnonzero(np.isin(shingles, self.known))
+        if not len(known):
+            return []
         matches = []
-        # A window can only hold enough of a template where words of templates are dense.
-        before = np.concatenate([[0], np.cumsum(numbers > 0)])
         for size in self.sizes:
+            # Windows start at every ``step`` shingles; only those where shingles of templates
+            # are dense can hold enough of one.
             width = max(size - SHINGLE_WORDS + 1, 1)
-            starts = np.arange(0, max(len(shingles) - width, 0) + 1, max(width // 4, 1))
-            starts = np.union1d(starts, [max(len(shingles) - width, 0)])
-            ends = np.minimum(starts + size, len(numbers))
-            starts = starts[before[ends] - before[starts] >= self.min_containment * size / 2]
+            step = max(width // 4, 1)
+            least = max(int(np.ceil(self.min_containment * width / 2)), 1)
+            near = known[: len(known) - least + 1]
+            near = near[known[least - 1 :] - near < width]
+            starts = np.unique(np.maximum(near[:, None] // step - np.arange(width // step + 1), 0)) * step
             for at in range(0, len(starts), 1000):
                 some = starts[at : at + 1000]
                 windows = shingles[np.minimum(some[:, None] + np.arange(width), len(shingles) - 1)]
