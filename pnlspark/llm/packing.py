@@ -12,69 +12,63 @@ places in order.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pnlspark.llm.bpe import RecentIds, packed
+from pnlspark.llm.bpe import packed
 from pnlspark.sources.snapshot import materialize
 
 SEQUENCE_TOKENS = 2048
 UNIT = 64
 END_OF_DOCUMENT = 1
-MAX_CACHED_RUNS = 500_000
+# How byte-level tokenizers split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class TextEncoder:
-    """Ids of texts by a byte-level tokenizer, which encodes each run of text once.
+    """Ids of texts by a byte-level tokenizer, given its JSON file's content.
 
-    Its word splitter starts a new word at every single space, so a text can be encoded in
-    runs that begin with one. Where a space has white space on both sides, or a special
-    token's string occurs, the tokenizer gets the whole text.
+    The file's vocabulary, whose ids follow the order of its merges, runs in the tiktoken
+    library, which gives the same ids in a fraction of the time. Texts that hold a special
+    token's string go to the tokenizer itself.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.runs = RecentIds(MAX_CACHED_RUNS)
+        vocab = {t: i for t, i in json.loads(spec)["model"]["vocab"].items() if t not in self.specials}
+        letters = byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items()}
+        self.fast = tiktoken.Encoding("documents", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        runs = text.split(" ")
-        if any(s in text for s in self.specials) or self._has_wide_space(runs):
+        if any(s in text for s in self.specials):
             return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *rest = runs
-        recent = self.runs.recent
-        ids = [recent.get(run) or self.runs.get(run) for run in rest]
-        if None in ids:
-            missing = list({run for run, known in zip(rest, ids) if known is None})
-            found = self.tokenizer.encode_batch_fast([" " + run for run in missing], add_special_tokens=False)
-            new = {run: packed(one.ids) for run, one in zip(missing, found)}
-            ids = [new[run] if known is None else known for run, known in zip(rest, ids)]
-            for run, one in new.items():
-                self.runs.put(run, one)
-        return packed(self.tokenizer.encode(first, add_special_tokens=False).ids) + b"".join(ids)
-
-    @staticmethod
-    def _has_wide_space(runs: list[str]) -> bool:
-        """Whether a space between two runs has white space, or the text's end, on both sides."""
-        if "" not in runs[1:-1] and not any(map(str.isspace, [r[:1] for r in runs[1:]])) and runs[-1]:
-            return False
-        return any((not a or a[-1].isspace()) and (not b or b[0].isspace()) for a, b in zip(runs, runs[1:]))
+        return packed(self.fast.encode_ordinary(text))
+
+
+def byte_letters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable Latin-1
+    characters for themselves, those from 256 on for the other bytes in order."""
+    plain = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
 _encoders: dict[str, TextEncoder] = {}
 
 
 def encoder(spec: str) -> TextEncoder:
-    """The worker's encoder of ``spec``, built once and kept with the runs it met."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
+    """The worker's encoder of ``spec``, built once."""
     key = hashlib.sha256(spec.encode()).hexdigest()
     if key not in _encoders:
         _encoders.clear()
