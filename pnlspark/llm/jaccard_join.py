@@ -156,14 +156,18 @@ def similar_components(
     links = materialize(linked(near, docs, words, percent, id_col, text_col), "links")
     joined = connected_components(links)
 
-    # Pairs that are still apart and can have the needed overlap from their first common shingle on.
+    # Pairs that are still apart and can have the needed overlap from a common shingle on.
     labelled = shared.drop("center", "texts").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_rows = materialize(labelled.join(apart.select("shingle"), "shingle", "left_semi"), "open-shingles")
+    open_rows = labelled.join(apart.select("shingle"), "shingle", "left_semi")
+    open_rows = materialize(open_rows.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("id"))), "open-shingles")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     needed = least_overlap(F.col("x.n"), F.col("y.n"), percent)
     order = (F.col("x.n") < F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.id") < F.col("y.id"))
     enough = (F.col("x.n") - F.col("x.at") >= needed) & (F.col("y.n") - F.col("y.at") >= needed)
+    # Of the needed overlap, this much at least lies on both paths.
+    on_both = needed - F.ceil(percent * F.col("y.n") / 100) + 1
+    enough &= F.least("x.held", "y.held") >= on_both
     pairs = (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .filter(order & enough & (F.col("x.component") != F.col("y.component")))
