@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlspark.llm import bpe, compression_quality, exact_dedup, host_quality, html_text, jaccard_join, licenses, packing, warc
+from pnlspark.llm import bpe, compression_quality, exact_dedup, host_quality, html_text, jaccard_join, licenses, packing, repeated_spans, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -112,3 +112,8 @@ def similar_document_report(spark: SparkSession, tables: str) -> DataFrame:
     and a similarity of 0.85."""
     rows = jaccard_join.similar_components(_table(spark, tables, "documents"), words=4, percent=85)
     return rows.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_span_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document repeats fifty bytes or more of an earlier one."""
+    return repeated_spans.span_digests(_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")

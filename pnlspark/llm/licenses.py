@@ -112,31 +112,36 @@ class TemplateIndex:
             width = max(size - SHINGLE_WORDS + 1, 1)
             step = max(width // 4, 1)
             least = max(int(np.ceil(self.min_containment * width / 2)), 1)
-            near = known[: len(known) - least + 1]
+            near = known[: max(len(known) - least + 1, 0)]
             near = near[known[least - 1 :] - near < width]
             starts = np.unique(np.maximum(near[:, None] // step - np.arange(width // step + 1), 0)) * step
             for at in range(0, len(starts), 1000):
                 some = starts[at : at + 1000]
                 windows = shingles[np.minimum(some[:, None] + np.arange(width), len(shingles) - 1)]
-                for n, band in enumerate(self.signature(windows)):
-                    for k in self.bands.get(band, ()):
-                        matches += self.verify(k, int(some[n // BANDS]), width, shingles, spans)
+                signature = self.signature(windows)
+                for k, n in {(k, n // BANDS) for n, band in enumerate(signature) for k in self.bands.get(band, ())}:
+                    matches += self.verify(k, int(some[n]), width, shingles, known, spans)
         kept: list[tuple[str, int, int, float]] = []
         for found in sorted(set(matches), key=lambda m: (-m[3], m[1] - m[2], m)):
             if all(found[2] <= other[1] or other[2] <= found[1] for other in kept):
                 kept.append(found)
         return sorted(kept, key=lambda m: m[1])
 
-    def verify(self, k: int, start: int, width: int, shingles: np.ndarray, spans: list) -> list[tuple[str, int, int, float]]:
+    def verify(
+        self, k: int, start: int, width: int, shingles: np.ndarray, known: np.ndarray, spans: list
+    ) -> list[tuple[str, int, int, float]]:
         """The template ``k`` near a window, if enough of its shingles stand there."""
         name, size, wanted = self.templates[k]
         low = max(start - size, 0)
         near = shingles[low : start + width + size]
+        distinct = len(set(wanted.tolist()))
+        if np.diff(np.searchsorted(known, [low, low + len(near)]))[0] < self.min_containment * distinct:
+            return []
         at = np.flatnonzero(np.isin(near, wanted))
         best = None
         for first in at:
             inside = at[(at >= first) & (at < first + len(wanted) + size // 4 + 1)]
-            share = len(np.unique(near[inside])) / len(np.unique(wanted))
+            share = len(np.unique(near[inside])) / distinct
             if share >= self.min_containment and (best is None or share > best[3]):
                 last = low + int(inside[-1]) + SHINGLE_WORDS - 1
                 best = (name, spans[low + int(first)][0], spans[last][1], float(share))
