@@ -7,7 +7,7 @@ the subtrees that pass through it. A path's position and the set's size bound th
 that can still follow, and pairs below the needed overlap are pruned there.
 
 Large groups of near copies would meet in every subtree. So the texts of a subtree are
-first linked to one of them only, the links are checked on the whole sets, and the join
+first linked to two of them only, the links are checked on the whole sets, and the join
 then only looks at pairs that these links have not joined yet.
 """
 
@@ -141,23 +141,25 @@ def similar_components(
     roots = sets.filter("n > 0").join(first, "digest").filter("id = root").dropDuplicates(["digest"])
     steps = roots.select("id", "n", F.posexplode("path").alias("at", "shingle"))
     on_path = Window.partitionBy("shingle")
+    text = F.struct("id", "n")
+    centers = F.array(F.min(text).over(on_path), F.min_by(text, F.xxhash64("id", "shingle")).over(on_path))
     shared = materialize(
-        steps.select("*", F.count(F.lit(1)).over(on_path).alias("texts"), F.min(F.struct("id", "n")).over(on_path).alias("center"))
-        .filter("texts > 1"),
+        steps.select("*", F.count(F.lit(1)).over(on_path).alias("texts"), centers.alias("centers")).filter("texts > 1"),
         "shared-shingles",
     )
 
-    # Links to the centers of the subtrees, the most frequent ones of each text.
+    # Links to two texts of each subtree, its first and any one; of these the most frequent of each kind.
+    met = shared.select("id", "n", F.posexplode("centers").alias("kind", "center"))
     fits = F.col("center.id") != F.col("id")
     fits &= percent * F.greatest("n", "center.n") <= 100 * F.least("n", "center.n")
-    met = shared.filter(fits).groupBy(F.col("center.id").alias("a"), F.col("id").alias("b")).count()
-    best = Window.partitionBy("b").orderBy(F.desc("count"), "a")
-    near = met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= CENTERS).select("a", "b")
+    met = met.filter(fits).groupBy("kind", F.col("center.id").alias("a"), F.col("id").alias("b")).count()
+    best = Window.partitionBy("b", "kind").orderBy(F.desc("count"), F.xxhash64("a", "b"))
+    near = met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= CENTERS).select("a", "b").distinct()
     links = materialize(linked(near, docs, words, percent, id_col, text_col), "links")
     joined = connected_components(links)
 
     # Pairs that are still apart and can have the needed overlap from a common shingle on.
-    labelled = shared.drop("center", "texts").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = shared.drop("centers", "texts").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     open_rows = labelled.join(apart.select("shingle"), "shingle", "left_semi")
     open_rows = materialize(open_rows.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("id"))), "open-shingles")
@@ -183,3 +185,16 @@ def similar_components(
     return sets.join(named, "digest", "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component")
     )
+
+
+def drop_similar(
+    docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one row of every component of similar texts, and all its columns.
+
+    The row with the smallest id stays. Texts without words and rows without an id all
+    stay, as do rows that repeat the id of the row that stays.
+    """
+    groups = similar_components(docs, words, percent, id_col, text_col)
+    dropped = groups.filter("n_shingles > 0 and id is not null and component <> id").select(F.col("id").alias("__id")).distinct()
+    return docs.join(dropped, docs[id_col] == F.col("__id"), "left_anti")
