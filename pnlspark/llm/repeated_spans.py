@@ -5,12 +5,13 @@ that also starts in a document with a smaller id. Sorting all suffixes would mov
 bytes for every byte of text. Instead, the strings are dealt out by a short substring
 that their content alone picks, the one with the least hash. Neighbouring strings mostly
 pick the same one, so they travel as one passage, and equal strings always meet. There
-they are compared by two independent 64-bit hashes.
+they are sorted by a hash, and neighbours are compared byte by byte.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +20,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlspark.llm.shingles import BASE, LETTERS, POWERS, blocks, mixed
+from pnlspark.llm.shingles import LETTERS, POWERS, blocks, mixed, span_hashes
 
 SPAN_BYTES = 50
 PICK_BYTES = 12
 BUCKET_BYTES = 4 << 20
 PLACE_BITS = 24  # of a position within a block
-OTHER_BASE = 0xD6E8FEB86659FD93
+HASHED_BYTES = 2 << 20  # of passages at once
+DEALT_BYTES = 8 << 20  # of texts whose passages are compressed together
 
 
 def picked_places(data: np.ndarray, span: int) -> np.ndarray:
@@ -94,22 +96,27 @@ def passages(texts: list[bytes], span: int, buckets: int) -> Iterator[tuple[int,
                 )
 
 
-def string_hashes(data: np.ndarray, starts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent hashes of the ``span`` bytes from every start."""
-    found = []
-    for base in (BASE, OTHER_BASE):
-        total = np.zeros(len(starts), np.uint64)
-        # Pairs of halves: the hash of 2n bytes is that of the first n times base**n, plus the second.
-        level, size, done = LETTERS[data], 1, 0
-        while size <= span:
-            if span & size:
-                total = total * np.uint64(pow(base, size, 1 << 64)) + level[starts + done]
-                done += size
-            if 2 * size <= span:
-                level = level[:-size] * np.uint64(pow(base, size, 1 << 64)) + level[size:]
-            size *= 2
-        found.append(mixed(total))
-    return found[0], found[1]
+def string_hashes(data: np.ndarray, lengths: np.ndarray, span: int) -> np.ndarray:
+    """A hash of every string of ``span`` bytes of the passages in ``data``, in order."""
+    found = [np.empty(0, np.uint64)]
+    ends = np.cumsum(lengths)
+    first = 0
+    while first < len(lengths):
+        begin = ends[first] - lengths[first]
+        last = max(int(np.searchsorted(ends, begin + HASHED_BYTES)), first + 1)
+        own = lengths[first:last]
+        starts = gathered(np.cumsum(own) - own, own - span + 1)
+        found.append(span_hashes(data[begin : ends[last - 1]], starts, starts + span))
+        first = last
+    return np.concatenate(found)
+
+
+def equal_strings(data: np.ndarray, one: np.ndarray, other: np.ndarray, span: int) -> np.ndarray:
+    """Whether the strings at two lists of starts are the same, byte by byte."""
+    equal = np.ones(len(one), bool)
+    for k in range(span):
+        equal &= data[one + k] == data[other + k]
+    return equal
 
 
 def later_strings(data: np.ndarray, lengths: np.ndarray, ids: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,17 +129,15 @@ def later_strings(data: np.ndarray, lengths: np.ndarray, ids: np.ndarray, span:
     counts = lengths - span + 1
     starts = gathered(begins, counts)
     owner = np.repeat(np.arange(len(lengths)), counts)
-    one, other = string_hashes(data, starts, span)
-    order = np.argsort(one, kind="stable")
-    same = one[order][1:] == one[order][:-1]
-    twice = np.flatnonzero(np.r_[False, same] | np.r_[same, False])
-    order = order[twice]
-    order = order[np.lexsort((ids[owner[order]], other[order], one[order]))]
+    hashes = string_hashes(data, lengths, span)
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    order = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
     if not len(order):
         return (np.empty(0, np.int64),) * 3
-    edge = np.r_[True, (one[order][1:] != one[order][:-1]) | (other[order][1:] != other[order][:-1])]
-    least = ids[owner[order]][np.flatnonzero(edge)][np.cumsum(edge) - 1]
-    later = np.sort(order[ids[owner[order]] > least])
+    edge = np.r_[True, ~equal_strings(data, starts[order[1:]], starts[order[:-1]], span)]
+    group, own = np.cumsum(edge) - 1, ids[owner[order]]
+    later = np.sort(order[own > np.minimum.reduceat(own, np.flatnonzero(edge))[group]])
     new = np.flatnonzero(np.r_[True, (np.diff(later) != 1) | (np.diff(owner[later]) != 0)]) if len(later) else np.empty(0, int)
     last = np.r_[new[1:], len(later)][: len(new)] - 1
     passage = owner[later[new]]
@@ -154,20 +159,23 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = total // BUCKET_BYTES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             texts = [t.as_py().encode() for t in batch.column(2)]
-            held: dict[str, list] = {"bucket": [], "passages": []}
-            for bucket, owners, starts, lengths, data in passages(texts, span, buckets):
-                head = np.array([len(owners)], "<i8").tobytes()
-                places = np.concatenate([ids[owners], versions[owners]]).tobytes() + np.concatenate([starts, lengths]).astype("<i4").tobytes()
-                held["bucket"].append(bucket)
-                held["passages"].append(packer.compress(head + places + data))
-                if len(held["bucket"]) == 1000:
-                    yield pa.RecordBatch.from_pydict(held)
-                    held = {"bucket": [], "passages": []}
-            yield pa.RecordBatch.from_pydict(held, pa.schema({"bucket": pa.int64(), "passages": pa.binary()}))
+            for low, high in blocks(texts, DEALT_BYTES):
+                held = defaultdict(list)
+                for bucket, owners, *found in passages(texts[low:high], span, buckets):
+                    held[bucket].append((ids[low + owners], versions[low + owners], *found))
+                packs = []
+                for own in held.values():
+                    *places, data = zip(*own)
+                    longs, ints = np.concatenate([*places[0], *places[1]]), np.concatenate([*places[2], *places[3]])
+                    head = np.array([len(longs) // 2], "<i8").tobytes()
+                    packs.append(packer.compress(head + longs.tobytes() + ints.astype("<i4").tobytes() + b"".join(data)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held.keys(), pa.int64()), pa.array(packs, pa.binary())], names=["bucket", "passages"]
+                )
 
     def judge(blobs: list[bytes]) -> pa.RecordBatch:
         unpacker = zstandard.ZstdDecompressor()
