@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -161,3 +162,20 @@ def score_documents(docs: DataFrame, model: QualityModel, id_col: str = "doc_id"
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(scores, f"id {kind}, score double")
+
+
+def filter_documents(docs: DataFrame, model: QualityModel, threshold: float, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose score is below ``threshold``, with all their columns.
+
+    The score is computed beside each row, so nothing is joined or shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        measures = shared.value.compressors.open()
+        for texts in batches:
+            found = np.array([measures(text or "") for text in texts], float)
+            yield pd.Series(shared.value.probability(found))
+
+    return docs.filter(score(F.col(text_col)) >= threshold)
