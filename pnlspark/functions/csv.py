@@ -17,15 +17,23 @@ def _class_escape(ch: str) -> str:
     return "\\" + ch if not ch.isalnum() else ch
 
 
+# A quoted field. Its repeats give nothing back, so long fields need no deep recursion.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+
 def field_pattern(delimiter: str) -> str:
-    """Regex whose group 1 captures each raw field of a record split by ``delimiter``."""
+    """Regex whose group 1 captures each raw field that follows a ``delimiter``."""
     d = _class_escape(delimiter)
-    return rf'(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)'
+    return rf"{d}({QUOTED}|[^{d}]*)"
 
 
 def raw_fields(line: Column, delimiter: str) -> Column:
-    """Array of the record's raw fields, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(field_pattern(delimiter)), 1)
+    """Array of the record's raw fields, quotes still on.
+
+    A delimiter is put in front of the record, so that every field, an empty first one
+    too, is matched with the delimiter before it.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field_pattern(delimiter)), 1)
 
 
 def raw_fields_by(line: Column, delimiter: Column, delimiters=(";", ",")) -> Column:
@@ -39,8 +47,8 @@ def raw_fields_by(line: Column, delimiter: Column, delimiters=(";", ",")) -> Col
 
 def unquote(field: Column) -> Column:
     """Text of a raw field: outer quotes removed and doubled quotes collapsed."""
-    quoted = field.rlike(r'^"(?:[^"]|"")*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    quoted = field.rlike(rf"\A{QUOTED}\z")
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 

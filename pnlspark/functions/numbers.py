@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point and fraction,
 # optional exponent. No thousands separator, decimal comma or surrounding space.
-PLAIN_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
+PLAIN_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 # 'nan' in any case with an optional sign: the text a missing profit is displayed as.
 NAN_TEXT = r"^\s*[+-]?(?i:nan)\s*$"

@@ -22,7 +22,7 @@ def strip_ws(col: Column) -> Column:
 
 def is_all_decimal_digits(col: Column) -> Column:
     """True when the text is one or more decimal digits of any script (Unicode Nd)."""
-    return col.rlike(r"^\p{Nd}+$")
+    return col.rlike(r"\A\p{Nd}+\z")
 
 
 def slot_number_pattern(slot: int) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 # optionally followed by a space or 'T' and HH:mm, optionally :ss and a fraction.
 YEAR_FIRST = (
     r"^(\d{4})([-./])(\d{1,2})\2(\d{1,2})"
-    r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+    r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?\z"
 )
 
 

@@ -462,7 +462,7 @@ FROM f JOIN b USING (batch_id) WHERE carries
 
 
 def _fields(d: str) -> str:
-    return f"""regexp_extract_all(h.line, '(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)', 1)"""
+    return f"""regexp_extract_all('{d}' || h.line, '{d}("[^"]*(?:""[^"]*)*"|[^{d}]*)', 1)"""
 
 
 # Header of each raw export (first line with text), its delimiter and column names.
@@ -508,8 +508,8 @@ SELECT y.file_id, count(l.line_no) AS data_lines,
 FROM layout y LEFT JOIN (
   SELECT lines.file_id, lines.line_no,
          CASE WHEN y2.delimiter = ';'
-              THEN len(regexp_extract_all(lines.line, '(?:^|;)("(?:[^"]|"")*"|[^;]*)', 1))
-              ELSE len(regexp_extract_all(lines.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) END AS n
+              THEN len(regexp_extract_all(';' || lines.line, ';("[^"]*(?:""[^"]*)*"|[^;]*)', 1))
+              ELSE len(regexp_extract_all(',' || lines.line, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1)) END AS n
   FROM lines JOIN layout y2 USING (file_id)
   WHERE lines.line_no > y2.header_no AND regexp_matches(lines.line, '[^ \\t]')
 ) l USING (file_id)
@@ -529,8 +529,8 @@ _PARSED_CTE = f"""
 split AS (
   SELECT lines.file_id, lines.line_no, y.columns,
          CASE WHEN y.delimiter = ';'
-              THEN regexp_extract_all(lines.line, '(?:^|;)("(?:[^"]|"")*"|[^;]*)', 1)
-              ELSE regexp_extract_all(lines.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END AS fs
+              THEN regexp_extract_all(';' || lines.line, ';("[^"]*(?:""[^"]*)*"|[^;]*)', 1)
+              ELSE regexp_extract_all(',' || lines.line, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1) END AS fs
   FROM lines JOIN layout y USING (file_id)
   WHERE lines.line_no > y.header_no AND regexp_matches(lines.line, '[^ \\t]')
 ),

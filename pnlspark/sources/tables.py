@@ -25,8 +25,8 @@ class JournalTables:
     - ``trade_edits``: table-grid edits, one row per edited trade row.
     - ``accounts``: the broker accounts.
 
-    Line and export tables may repeat a row (same file_id and line_no); those copies are
-    collapsed here with ``distinct``, a hash aggregate with map-side combining.
+    Line and export tables hold every (file_id, line_no) once, so they are read as they
+    are and steps that look at single rows scan only the columns they need.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -65,12 +65,12 @@ class JournalTables:
 
     @cached_property
     def export_lines(self) -> DataFrame:
-        return self._read("export_lines").distinct()
+        return self._read("export_lines")
 
     @cached_property
     def trade_exports(self) -> DataFrame:
-        """Export rows with copies collapsed (one row per file_id and line_no)."""
-        return self._read("trade_exports").distinct()
+        """Export rows, one per file_id and line_no."""
+        return self._read("trade_exports")
 
     @cached_property
     def trade_exports_raw(self) -> DataFrame:
