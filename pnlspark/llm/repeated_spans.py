@@ -4,8 +4,12 @@ Every string of ``SPAN_BYTES`` bytes is judged: a document loses the bytes of ea
 that also starts in a document with a smaller id. Sorting all suffixes would move fifty
 bytes for every byte of text. Instead, the strings are dealt out by a short substring
 that their content alone picks, the one with the least hash. Neighbouring strings mostly
-pick the same one, so they travel as one passage, and equal strings always meet. There
-they are sorted by a hash, and neighbours are compared byte by byte.
+pick the same one, so they travel as one passage, and equal strings always meet.
+
+Of equal texts only the one with the smallest id is judged; the others lose everything.
+Two exchanges follow. The first moves only four bytes for every picked substring and
+finds those that different texts hold. The second moves the passages around these; they
+are sorted by a hash, and neighbours are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -21,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlspark.llm.shingles import LETTERS, POWERS, blocks, mixed, span_hashes
+from pnlspark.sources.snapshot import materialize
 
 SPAN_BYTES = 50
-PICK_BYTES = 12
-BUCKET_BYTES = 4 << 20
+PICK_BYTES = 16
+PICKED_TEXT_BYTES = 32 << 20  # of text whose picked substrings meet in one bucket
+PASSAGE_BYTES = 12 << 20  # of passages in one bucket
 PLACE_BITS = 24  # of a position within a block
 HASHED_BYTES = 2 << 20  # of passages at once
 DEALT_BYTES = 8 << 20  # of texts whose passages are compressed together
@@ -53,47 +59,65 @@ def gathered(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def passages(texts: list[bytes], span: int, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, bytes]]:
-    """The strings of ``span`` bytes of ``texts`` as passages dealt to buckets.
+def picked_passages(texts: list[bytes], span: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The strings of ``span`` bytes of ``texts``, in passages that pick the same substring.
 
-    Gives (bucket, owners, starts, lengths, bytes): each passage's text, its place in that
-    text, its length and the passages' bytes.
+    Gives (data, firsts, lengths, owners, starts, picks): where each passage lies in
+    ``data``, its text and its place in that text, and a hash of the picked substring.
     """
     for low, high in blocks(texts):
         joined = b"".join(texts[low:high])
-        if len(joined) < span:
-            continue
         data = np.frombuffer(joined, np.uint8)
+        begins = np.cumsum([0, *map(len, texts[low:high])])
         for cut in range(0, len(data) - span + 1, (1 << PLACE_BITS) - span):
             part = data[cut : cut + (1 << PLACE_BITS) - 1]
-            if len(part) < span:
-                break
             places = picked_places(part, span)[: (1 << PLACE_BITS) - span]
-            begins = np.cumsum([0, *map(len, texts[low:high])])
             at = np.arange(cut, cut + len(places))
-            owner = np.searchsorted(begins, at, side="right") - 1
+            owner = np.repeat(np.arange(high - low), np.diff(np.clip(begins, cut, cut + len(places))))
             whole = at + span <= begins[owner + 1]
             new = np.flatnonzero(np.diff(np.where(whole, places, -1), prepend=-2) | np.diff(owner, prepend=-1))
             lengths = np.diff(np.append(new, len(places))) + span - 1
             keep = whole[new]
             new, lengths = new[keep], lengths[keep]
-            if not len(new):
-                continue
-            pick = part[places[new][:, None] + np.arange(PICK_BYTES)]
-            pick = np.ascontiguousarray(np.pad(pick, ((0, 0), (0, 16 - PICK_BYTES)))).view(np.uint64)
-            bucket = (mixed(mixed(pick[:, 0]) + pick[:, 1]) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-            for a, b in zip(edges, [*edges[1:], len(order)]):
-                own = order[a:b]
-                first = new[own]
-                yield (
-                    int(bucket[own[0]]),
-                    low + owner[first],
-                    at[first] - begins[owner[first]],
-                    lengths[own],
-                    part[gathered(first, lengths[own])].tobytes(),
-                )
+            if len(new):
+                pick = part[places[new][:, None] + np.arange(PICK_BYTES)].view(np.uint64)
+                yield part, new, lengths, low + owner[new], at[new] - begins[owner[new]], mixed(mixed(pick[:, 0]) + pick[:, 1])
+
+
+def short(picks: np.ndarray) -> np.ndarray:
+    """The half of the hashes that does not choose their bucket."""
+    return (picks >> np.uint64(32)).astype(np.uint32)
+
+
+def bucket_of(picks: np.ndarray, buckets: int) -> np.ndarray:
+    return (picks & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+
+
+def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(bucket, its positions in order) of every bucket that occurs."""
+    order = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0]) if len(order) else order
+    for a, b in zip(edges, [*edges[1:], len(order)]):
+        yield int(bucket[order[a]]), order[a:b]
+
+
+def packed_picks(texts: np.ndarray, picks: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """Short picks and the hashes of their texts as one row for each bucket. The picks of a
+    text stand together."""
+    packs = []
+    for number, own in by_bucket(bucket):
+        edges = np.flatnonzero(np.r_[True, np.diff(texts[own]) != 0])
+        counts = np.diff(np.append(edges, len(own))).astype(np.int32)
+        packs.append((number, texts[own[edges]].tobytes(), counts.tobytes(), picks[own].tobytes()))
+    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    columns = zip(*packs) if packs else [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["bucket", "texts", "counts", "picks"])
+
+
+def unpacked_picks(blobs: list[tuple[bytes, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """(texts, picks) of the rows of one bucket."""
+    texts, counts, picks = (np.frombuffer(b"".join(c), kind) for c, kind in zip(zip(*blobs), (np.int64, np.int32, np.uint32)))
+    return np.repeat(texts, counts), picks
 
 
 def string_hashes(data: np.ndarray, lengths: np.ndarray, span: int) -> np.ndarray:
@@ -145,6 +169,63 @@ def later_strings(data: np.ndarray, lengths: np.ndarray, ids: np.ndarray, span:
     return passage, later[new] - before[passage], later[last] - before[passage]
 
 
+def shared_picks(rows: DataFrame, buckets: int, span: int) -> DataFrame:
+    """(version, picks): the picked substrings of each text that a different one holds too,
+    as the signed halves of their hashes. A rare false one only sends a passage in vain."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            versions, texts = batch.column(0).to_numpy(), [t.as_py().encode() for t in batch.column(1)]
+            for low, high in blocks(texts, DEALT_BYTES):
+                found = [(owners, picks) for *_, owners, _, picks in picked_passages(texts[low:high], span)]
+                if found:
+                    owners, picks = map(np.concatenate, zip(*found))
+                    yield packed_picks(versions[low + owners], short(picks), bucket_of(picks, buckets))
+
+    def shared(blobs: list[tuple[bytes, ...]]) -> pa.RecordBatch:
+        texts, picks = unpacked_picks(blobs)
+        order = np.argsort(picks)
+        edges = np.flatnonzero(np.r_[True, np.diff(picks[order]) != 0])
+        held = texts[order]
+        several = np.minimum.reduceat(held, edges) < np.maximum.reduceat(held, edges)
+        own = order[np.repeat(several, np.diff(np.append(edges, len(order))))]
+        own = own[np.argsort(texts[own], kind="stable")]
+        return packed_picks(texts[own], picks[own], texts[own].view(np.uint64) % np.uint64(buckets))
+
+    def by_text(blobs: list[tuple[bytes, ...]]) -> pa.RecordBatch:
+        texts, picks = unpacked_picks(blobs)
+        order = np.lexsort((picks, texts))
+        texts, picks = texts[order], picks[order]
+        new = np.r_[True, np.diff(texts) != 0]
+        once = new | np.r_[True, np.diff(picks) != 0]
+        texts, picks, new = texts[once], picks[once], np.flatnonzero(new[once])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(picks)), pa.int32()), pa.array(picks.view(np.int32)))
+        return pa.RecordBatch.from_arrays([pa.array(texts[new]), lists], names=["version", "picks"])
+
+    packed = "bucket bigint, texts binary, counts binary, picks binary"
+    dealt = rows.select("version", "text").mapInArrow(deal, packed)
+    found = met_in_buckets(dealt, buckets).mapInArrow(lambda batches: map(shared, bucket_blobs(batches)), packed)
+    return met_in_buckets(found, buckets).mapInArrow(lambda batches: map(by_text, bucket_blobs(batches)), "version bigint, picks array<int>")
+
+
+def met_in_buckets(dealt: DataFrame, buckets: int) -> DataFrame:
+    return dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+
+
+def bucket_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[bytes, ...]]]:
+    """The rows of every bucket, from batches that are sorted by it, without the bucket."""
+    held, now = [], None
+    for batch in batches:
+        for bucket, *blobs in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+            if held and bucket != now:
+                yield held
+                held = []
+            now = bucket
+            held.append(tuple(blob.as_py() for blob in blobs))
+    if held:
+        yield held
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN_BYTES) -> DataFrame:
     """(id, version, spans) of every document that loses bytes: ranges [start, end) of its
     text in UTF-8, which may overlap. ``version`` is the text's hash, for repeated ids.
@@ -156,7 +237,17 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text")
     )
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
+    seen = rows.select("id", "version", F.octet_length("text").cast("long").alias("end"), F.sha2("text", 256).alias("digest"))
+    firsts = seen.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("version").alias("version"))
+    firsts = materialize(firsts, "first-copies")
+    copies = seen.join(firsts.filter("first < last").select("digest", "first"), "digest").filter("id > first")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), "end")).alias("spans")
+    copies = copies.select("id", "version", "end").distinct().select("id", "version", whole)
+
+    picks = materialize(shared_picks(rows, total // PICKED_TEXT_BYTES + 1, span), "shared-picks")
+    repeats = picks.agg(F.sum(F.size("picks"))).first()[0] or 0
+    picks = firsts.select(F.col("first").alias("id"), "version").join(picks, "version")
+    buckets = repeats * (2 * span - PICK_BYTES) // PASSAGE_BYTES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
@@ -164,9 +255,17 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ids, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             texts = [t.as_py().encode() for t in batch.column(2)]
             for low, high in blocks(texts, DEALT_BYTES):
+                lists = [batch.column(3)[k].values.to_numpy().view(np.uint32) for k in range(low, high)]
+                wanted = np.repeat(np.arange(high - low, dtype=np.uint64) << np.uint64(32), [len(w) for w in lists])
+                wanted = np.unique(wanted | np.concatenate(lists))
                 held = defaultdict(list)
-                for bucket, owners, *found in passages(texts[low:high], span, buckets):
-                    held[bucket].append((ids[low + owners], versions[low + owners], *found))
+                for data, firsts, lengths, owners, starts, hashes in picked_passages(texts[low:high], span):
+                    own = (owners.astype(np.uint64) << np.uint64(32)) | short(hashes)
+                    kept = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own)
+                    for bucket, own in by_bucket(bucket_of(hashes[kept], buckets)):
+                        own = kept[own]
+                        passage = data[gathered(firsts[own], lengths[own])].tobytes()
+                        held[bucket].append((ids[low + owners[own]], versions[low + owners[own]], starts[own], lengths[own], passage))
                 packs = []
                 for own in held.values():
                     *places, data = zip(*own)
@@ -177,10 +276,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     [pa.array(held.keys(), pa.int64()), pa.array(packs, pa.binary())], names=["bucket", "passages"]
                 )
 
-    def judge(blobs: list[bytes]) -> pa.RecordBatch:
+    def judge(blobs: list[tuple[bytes]]) -> pa.RecordBatch:
         unpacker = zstandard.ZstdDecompressor()
         ids, versions, starts, lengths, data = [], [], [], [], []
-        for blob in blobs:
+        for (blob,) in blobs:
             raw = unpacker.decompress(blob)
             n = int(np.frombuffer(raw, "<i8", 1)[0])
             longs, ints = np.frombuffer(raw, "<i8", 2 * n, 8), np.frombuffer(raw, "<i4", 2 * n, 8 + 16 * n)
@@ -198,22 +297,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             }
         )
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, now = [], None
-        for batch in batches:
-            for bucket, blob in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if held and bucket != now:
-                    yield judge(held)
-                    held = []
-                now = bucket
-                held.append(blob.as_py())
-        if held:
-            yield judge(held)
-
-    dealt = rows.mapInArrow(deal, "bucket bigint, passages binary")
-    met = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    found = met.mapInArrow(meet, "id bigint, version bigint, start bigint, end bigint")
-    return found.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    dealt = rows.join(picks, ["id", "version"]).select("id", "version", "text", "picks").mapInArrow(deal, "bucket bigint, passages binary")
+    found = met_in_buckets(dealt, buckets).mapInArrow(lambda batches: map(judge, bucket_blobs(batches)), "id bigint, version bigint, start bigint, end bigint")
+    return found.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")).union(copies)
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
