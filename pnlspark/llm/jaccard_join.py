@@ -9,6 +9,10 @@ that can still follow, and pairs below the needed overlap are pruned there.
 Large groups of near copies would meet in every subtree. So the texts of a subtree are
 first linked to two of them only, the links are checked on the whole sets, and the join
 then only looks at pairs that these links have not joined yet.
+
+A short mark of every set, one bit for each part of the shingles' range that holds an odd
+number of them, tells most other pairs apart before any text is read: two sets differ in
+at least as many shingles as their marks differ in bits.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 COMMON_SHINGLES = 50_000
 COUNTED_AT_ONCE = 3_000_000
-CENTERS = 3
+CENTERS = 2
+MARK_LONGS = 16
 
 
 def least_overlap(a: Column, b: Column, percent: int) -> Column:
@@ -37,6 +42,20 @@ def least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent))
 
 
+def set_mark(shingles: np.ndarray) -> np.ndarray:
+    """For every part of the range of 64-bit numbers, whether the set holds an odd number there."""
+    bits = MARK_LONGS * 64
+    part = (shingles >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=bits) & 1).astype(bool)).view(np.int64)
+
+
+def may_link(x: str, y: str, percent: int) -> Column:
+    """Whether the marks and sizes of the rows ``x`` and ``y`` allow the needed overlap."""
+    n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
+    apart = [F.bit_count(F.col(f"{x}.mark")[k].bitwiseXOR(F.col(f"{y}.mark")[k])) for k in range(MARK_LONGS)]
+    return sum(apart[1:], apart[0]) <= n_x + n_y - 2 * least_overlap(n_x, n_y, percent)
+
+
 def _encoded(column: pa.Array) -> list[bytes]:
     return [(text.as_py() or "").encode() for text in column]
 
@@ -73,8 +92,8 @@ def common_shingles(docs: DataFrame, words: int, text_col: str = "text", most: i
 
 
 def ordered_beginnings(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n, digest, path): every text's set size, a digest of its set and the first
-    shingles of the set in the global order, as many as a similar set must meet."""
+    """(id, n, digest, mark, path): every text's set size, a digest and the mark of its set
+    and its first shingles in the global order, as many as a similar set must meet."""
     common = common_shingles(docs, words, text_col)
     by_value = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[by_value], by_value.astype(np.uint64)))
@@ -85,24 +104,31 @@ def ordered_beginnings(docs: DataFrame, words: int, percent: int, id_col: str =
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
-                sizes, digests, paths = [], [], []
+                sizes, digests, marks, paths = [], [], [], []
                 for found in shingle_lists(_encoded(part.column(1)), words):
                     own = np.unique(found)
                     n = len(own)
                     sizes.append(n)
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
+                    marks.append(set_mark(own))
                     if len(values):
                         at = np.minimum(np.searchsorted(values, own), len(values) - 1)
                         often = values[at] == own
                         own = np.concatenate([own[~often], own[often][np.argsort(ranks[at[often]])]])
                     paths.append(own[: n - -(-percent * n // 100) + 1].view(np.int64) if n else own.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(paths, pa.list_(pa.int64()))],
-                    names=["id", "n", "digest", "path"],
+                    [
+                        part.column(0),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(digests, pa.binary()),
+                        pa.array(marks, pa.list_(pa.int64())),
+                        pa.array(paths, pa.list_(pa.int64())),
+                    ],
+                    names=["id", "n", "digest", "mark", "path"],
                 )
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(beginnings, f"id {kind}, n bigint, digest binary, path array<bigint>")
+    return texts.mapInArrow(beginnings, f"id {kind}, n bigint, digest binary, mark array<bigint>, path array<bigint>")
 
 
 def linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,6 +181,9 @@ def similar_components(
     met = met.filter(fits).groupBy("kind", F.col("center.id").alias("a"), F.col("id").alias("b")).count()
     best = Window.partitionBy("b", "kind").orderBy(F.desc("count"), F.xxhash64("a", "b"))
     near = met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= CENTERS).select("a", "b").distinct()
+    marks = roots.select("id", "n", "mark")
+    near = near.join(marks.alias("x"), F.col("a") == F.col("x.id")).join(marks.alias("y"), F.col("b") == F.col("y.id"))
+    near = near.filter(may_link("x", "y", percent)).select("a", "b")
     links = materialize(linked(near, docs, words, percent, id_col, text_col), "links")
     joined = connected_components(links)
 
@@ -162,14 +191,15 @@ def similar_components(
     labelled = shared.drop("centers", "texts").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     open_rows = labelled.join(apart.select("shingle"), "shingle", "left_semi")
-    open_rows = materialize(open_rows.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("id"))), "open-shingles")
+    open_rows = open_rows.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    open_rows = materialize(open_rows.join(marks.select("id", "mark"), "id"), "open-shingles")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     needed = least_overlap(F.col("x.n"), F.col("y.n"), percent)
     order = (F.col("x.n") < F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.id") < F.col("y.id"))
     enough = (F.col("x.n") - F.col("x.at") >= needed) & (F.col("y.n") - F.col("y.at") >= needed)
     # Of the needed overlap, this much at least lies on both paths.
     on_both = needed - F.ceil(percent * F.col("y.n") / 100) + 1
-    enough &= F.least("x.held", "y.held") >= on_both
+    enough &= (F.least("x.held", "y.held") >= on_both) & may_link("x", "y", percent)
     pairs = (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .filter(order & enough & (F.col("x.component") != F.col("y.component")))
