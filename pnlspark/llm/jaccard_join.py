@@ -202,7 +202,7 @@ def similar_components(
     enough &= (F.least("x.held", "y.held") >= on_both) & may_link("x", "y", percent)
     pairs = (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
-        .filter(order & enough & (F.col("x.component") != F.col("y.component")))
+        .filter((F.col("x.component") != F.col("y.component")) & order & enough)
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .distinct()
     )
