@@ -35,6 +35,7 @@ COMMON_SHINGLES = 50_000
 COUNTED_AT_ONCE = 3_000_000
 CENTERS = 2
 MARK_LONGS = 16
+LOOK_BACK = 8
 
 
 def least_overlap(a: Column, b: Column, percent: int) -> Column:
@@ -191,6 +192,8 @@ def similar_components(
     labelled = shared.drop("centers", "texts").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     open_rows = labelled.join(apart.select("shingle"), "shingle", "left_semi")
+    just_before = Window.partitionBy("id", "n").orderBy("at").rowsBetween(-LOOK_BACK, -1)
+    open_rows = open_rows.withColumn("before", F.collect_list("shingle").over(just_before))
     open_rows = open_rows.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("id")))
     open_rows = materialize(open_rows.join(marks.select("id", "mark"), "id"), "open-shingles")
     x, y = open_rows.alias("x"), open_rows.alias("y")
@@ -200,6 +203,8 @@ def similar_components(
     # Of the needed overlap, this much at least lies on both paths.
     on_both = needed - F.ceil(percent * F.col("y.n") / 100) + 1
     enough &= (F.least("x.held", "y.held") >= on_both) & may_link("x", "y", percent)
+    # Two paths that share a shingle just before this one have met there already.
+    enough &= ~F.arrays_overlap("x.before", "y.before")
     pairs = (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .filter((F.col("x.component") != F.col("y.component")) & order & enough)
