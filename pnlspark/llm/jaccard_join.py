@@ -212,7 +212,7 @@ def similar_components(
         .distinct()
     )
     rest = linked(pairs, docs, words, percent, id_col, text_col)
-    groups = connected_components(links.union(rest))
+    groups = connected_components(joined.toDF("a", "b").union(rest))
 
     named = first.join(groups.withColumnRenamed("id", "root"), "root", "left").select(
         "digest", F.coalesce("component", "root").alias("component")
