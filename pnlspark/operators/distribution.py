@@ -140,3 +140,15 @@ def profit_outliers(timed: DataFrame, box: DataFrame, keys: Sequence[str] = ("fi
         .where((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")))
         .drop("lower_whisker", "upper_whisker")
     )
+
+
+def holding_time_distribution(timed: DataFrame) -> DataFrame:
+    """Box statistics of holding time in hours per file and outcome.
+
+    The statistics are taken of whole microseconds, so a trade exactly on a fence lies
+    within it, and turned into hours at the end.
+    """
+    held = timed.select("file_id", "Result", F.timestamp_diff("MICROSECOND", "OpenTime", "CloseTime").alias("Profit"))
+    box = profit_distribution(held, ("file_id", "Result"))
+    hours = [(F.col(c) / 3_600_000_000.0).alias(c) for c in ("q1", "median", "q3", "lower_whisker", "upper_whisker")]
+    return box.select("file_id", "Result", "n", *hours)

@@ -80,3 +80,38 @@ def strategy_ranking(timed: DataFrame) -> DataFrame:
     return final.select(
         "file_id", F.row_number().over(w).cast("int").alias("rank"), "Strategy", F.col("_final").cast("double").alias("final_pl")
     )
+
+
+def max_drawdown(timed: DataFrame) -> DataFrame:
+    """Per file, the deepest fall of its running profit from an earlier high, the starting
+    0 counted: (file_id, max_drawdown, trough_day, final_pl).
+
+    ``trough_day`` is the earliest day at that depth, null without a fall. Idle days change
+    nothing, so only days with a close are looked at. Amounts compare as exact decimals.
+    """
+    daily = timed.groupBy("file_id", F.to_date("CloseTime").alias("day")).agg(F.coalesce(F.sum("Profit"), F.lit(0)).alias("pnl"))
+    so_far = Window.partitionBy("file_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = daily.withColumn("total", F.sum("pnl").over(so_far).cast("decimal(34,8)"))
+    falls = totals.withColumn("fall", F.greatest(F.max("total").over(so_far), F.lit(0)) - F.col("total"))
+    # Of equal falls the greatest negated day number is the earliest day.
+    deepest = F.max(F.struct("fall", (-F.unix_date("day")).alias("back"))).alias("_d")
+    out = falls.groupBy("file_id").agg(deepest, F.max_by("total", "day").alias("_final"))
+    return out.select(
+        "file_id",
+        F.col("_d.fall").cast("double").alias("max_drawdown"),
+        F.when(F.col("_d.fall") > 0, F.date_from_unix_date(-F.col("_d.back"))).alias("trough_day"),
+        F.col("_final").cast("double").alias("final_pl"),
+    )
+
+
+def symbol_ranking(timed: DataFrame) -> DataFrame:
+    """Symbols of each file ranked by net profit, highest first, with their trade counts;
+    ties by symbol in code-point order. Symbols are compared exactly as stored."""
+    net = timed.groupBy("file_id", "Symbol").agg(
+        F.count(F.lit(1)).alias("trades"), F.coalesce(F.sum("Profit"), F.lit(0)).alias("_net")
+    )
+    w = Window.partitionBy("file_id").orderBy(F.col("_net").desc(), F.col("Symbol").asc())
+    return net.select(
+        "file_id", F.row_number().over(w).cast("int").alias("rank"), "Symbol", "trades",
+        F.col("_net").cast("double").alias("net_pl"),
+    )

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from pnlspark.config import new_run_dir
 from pnlspark.functions.text import digit_label, strip_ws
-from pnlspark.operators import clean, distribution, edits, equity, filters, metrics, periods, statement, tagging
+from pnlspark.operators import changes, clean, distribution, edits, equity, filters, metrics, periods, statement, tagging
 from pnlspark.operators.asof import asof_join
 from pnlspark.plans import incremental
 from pnlspark.plans import ingest as ing
 from pnlspark.plans import report
 from pnlspark.plans.journal import (
+    cleaned_trades,
     export_files,
     file_accounts,
     journal_trades as _journal_trades,
@@ -204,24 +205,40 @@ def journal_versions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _latest_trades(t: JournalTables, journal: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every ticket of an account in the version of its latest upload, as the struct ``_l``."""
+    times = file_accounts(t).select("file_id", "uploaded_at")
+    rows = journal.where(F.col("Ticket").isNotNull()).join(times, "file_id")
+    return rows.groupBy("account_id", "Ticket").agg(
+        F.max(F.struct("uploaded_at", "file_id", "line_no", *columns)).alias("_l"), F.count(F.lit(1)).alias("n_files")
+    )
+
+
 def account_trade_history(spark: SparkSession, root: str) -> DataFrame:
     """One trade history per account: each ticket in the version of its latest upload."""
     t = _tables(spark, root)
-    journal = _journal_trades(t).where(F.col("Ticket").isNotNull())
-    times = file_accounts(t).select("file_id", "uploaded_at")
-    rows = journal.join(times, "file_id")
-    latest = rows.groupBy("account_id", "Ticket").agg(
-        F.max(
-            F.struct("uploaded_at", "file_id", "line_no", "CloseTime", "Profit", "Result", "Strategy")
-        ).alias("_l"),
-        F.count(F.lit(1)).alias("n_files"),
-    )
+    latest = _latest_trades(t, _journal_trades(t), ("CloseTime", "Profit", "Result", "Strategy"))
     return latest.select(
         "account_id", "Ticket", "_l.file_id", "_l.line_no", "_l.CloseTime", "_l.Profit", "_l.Result", "_l.Strategy",
         F.col("n_files").cast("long"),
     )
 
 
+def upload_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that each upload added, removed or changed against the journal it replaced."""
+    t = _tables(spark, root)
+    uploads = changes.previous_uploads(ing.loaded_uploads(t))
+    return changes.journal_changes(ing.all_journals(t), uploads)
+
+
+def trader_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts ranked within their currency by lifetime profit after commission and swap;
+    a trade in several uploads counts once, and accounts without trades are listed too."""
+    t = _tables(spark, root)
+    trades = _latest_trades(t, cleaned_trades(t), ("Profit", "Result", "Commission", "Swap")).select("account_id", "_l.*")
+    return metrics.leaderboard(t.accounts, trades)
+
+
 def retag_current_journals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Re-tag every account's current journal with its latest saved strategy names and
     write the result as a new snapshot."""
@@ -239,10 +256,9 @@ def retag_current_journals(spark: SparkSession, root: str, out_dir: str | None =
         F.coalesce(F.col("_saved"), F.lit(False)),
         tagging.assigned_strategy(F.col("Comment"), F.col("Strategy"), names),
     ).otherwise(F.col("Strategy"))
-    out = joined.select("account_id", "file_id", "line_no", "Ticket", retagged.alias("Strategy"))
     target = out_dir or new_run_dir(spark, "retag")
-    out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    joined.withColumn("Strategy", retagged).select(*JOURNAL_COLUMNS).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("account_id", "file_id", "line_no", "Ticket", "Strategy")
 
 
 def equity_entry_slice(spark: SparkSession, root: str) -> DataFrame:
@@ -308,13 +324,13 @@ def _journal_columns(df: DataFrame) -> DataFrame:
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """Headline KPIs of every journal; files without surviving rows get zeros."""
     t = _tables(spark, root)
-    return metrics.kpi_summary(_journal_trades(t), groups=export_files(t))
+    return metrics.kpi_summary(cleaned_trades(t), groups=export_files(t))
 
 
 def win_loss_split(spark: SparkSession, root: str) -> DataFrame:
     """Wins and losses of every journal as shares of decided trades."""
     t = _tables(spark, root)
-    return metrics.win_loss_split(_journal_trades(t), groups=export_files(t))
+    return metrics.win_loss_split(cleaned_trades(t), groups=export_files(t))
 
 
 def filter_outcome(spark: SparkSession, root: str, outcome: str = "wins") -> DataFrame:
@@ -349,7 +365,7 @@ def filtered_kpis(
 def kpis_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     """KPIs of every journal per symbol."""
     t = _tables(spark, root)
-    return metrics.kpi_summary(_journal_trades(t), keys=("file_id", "Symbol"))
+    return metrics.kpi_summary(cleaned_trades(t), keys=("file_id", "Symbol"))
 
 
 def kpis_by_strategy(spark: SparkSession, root: str) -> DataFrame:
@@ -396,7 +412,7 @@ def account_monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
 def symbol_options(spark: SparkSession, root: str) -> DataFrame:
     """Symbol choices of every journal's filter."""
     t = _tables(spark, root)
-    return metrics.symbol_options(_journal_trades(t))
+    return metrics.symbol_options(cleaned_trades(t))
 
 
 def strategy_options(spark: SparkSession, root: str) -> DataFrame:
@@ -447,17 +463,17 @@ def period_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def pnl_daily(spark: SparkSession, root: str) -> DataFrame:
     """Win and loss profit of every journal per day."""
-    return periods.pnl_by_period(filters.timed_trades(_journal_trades(_tables(spark, root))), "D")
+    return periods.pnl_by_period(filters.timed_trades(cleaned_trades(_tables(spark, root))), "D")
 
 
 def pnl_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Win and loss profit of every journal per Tuesday-to-Monday week."""
-    return periods.pnl_by_period(filters.timed_trades(_journal_trades(_tables(spark, root))), "W")
+    return periods.pnl_by_period(filters.timed_trades(cleaned_trades(_tables(spark, root))), "W")
 
 
 def pnl_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Win and loss profit of every journal per month."""
-    return periods.pnl_by_period(filters.timed_trades(_journal_trades(_tables(spark, root))), "M")
+    return periods.pnl_by_period(filters.timed_trades(cleaned_trades(_tables(spark, root))), "M")
 
 
 def profit_evolution_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -509,9 +525,24 @@ def strategy_ranking(spark: SparkSession, root: str) -> DataFrame:
     return equity.strategy_ranking(filters.timed_trades(_journal_trades(_tables(spark, root))))
 
 
+def symbol_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols of every journal ranked by net profit."""
+    return equity.symbol_ranking(filters.timed_trades(cleaned_trades(_tables(spark, root))))
+
+
+def journal_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Maximum drawdown of every journal's total equity curve, next to its final profit."""
+    return equity.max_drawdown(filters.timed_trades(cleaned_trades(_tables(spark, root))))
+
+
 # ---------------------------------------------------------------- box plot
 
 
+def holding_time_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of holding time per journal and outcome."""
+    return distribution.holding_time_distribution(filters.timed_trades(cleaned_trades(_tables(spark, root))))
+
+
 def profit_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Exact box-plot statistics of profit per journal and strategy."""
     return distribution.profit_distribution(_timed(_tables(spark, root)))
@@ -606,11 +637,26 @@ def apply_edit_batches(spark: SparkSession, root: str, out_dir: str | None = Non
     t = _tables(spark, root)
     journals, restored, targets = _edit_context(t)
     targets = reuse(targets)
-    out = edits.apply_edit_batches(journals, restored, targets, _edit_bound(t))
+    others = tuple(c for c in JOURNAL_COLUMNS if c not in edits.MERGED_COLUMNS)
+    out = edits.apply_edit_batches(journals, restored, targets, _edit_bound(t), extra=others)
     target = out_dir or new_run_dir(spark, "edited")
     targets.where(F.col("status") != "applied").write.mode("overwrite").parquet(f"{target}/rejected")
     out.write.mode("overwrite").parquet(f"{target}/journal")
-    return spark.read.parquet(f"{target}/journal")
+    return spark.read.parquet(f"{target}/journal").select(*edits.MERGED_COLUMNS)
+
+
+def carry_edits_forward(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every account's current journal with its earlier applied edits of strategies and
+    comments put back, written with all columns as a new snapshot."""
+    t = _tables(spark, root)
+    journals, _, targets = _edit_context(t)
+    current = ing.current_uploads(ing.loaded_uploads(t))
+    out = edits.carry_forward(ing.current_journal_rows(t, journals, current), t.trade_edits, targets)
+    target = out_dir or new_run_dir(spark, "carried")
+    out.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(
+        "account_id", "file_id", "line_no", "Ticket", "Strategy", "Comment", "edit_id"
+    )
 
 
 def replace_with_edits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

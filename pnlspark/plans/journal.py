@@ -39,6 +39,12 @@ def journal_trades(t: JournalTables) -> DataFrame:
     return t.memo("journal_trades", lambda: build_journal(t.trade_exports_raw, upload_slots(t)))
 
 
+def cleaned_trades(t: JournalTables) -> DataFrame:
+    """The rows of :func:`journal_trades` before strategies are assigned, for figures that
+    do not read Strategy: no join by file, so a large file stays spread over its tickets."""
+    return t.memo("cleaned_trades", lambda: process_trades(t.trade_exports_raw).drop("Strategy"))
+
+
 def timed_journal(t: JournalTables) -> DataFrame:
     return timed_trades(journal_trades(t))
 

@@ -405,6 +405,43 @@ WHERE t.Profit IS NOT NULL AND (t.Profit::DOUBLE < b.lower_whisker OR t.Profit::
     JOURNAL_CTES + "," + _BOX,
 )
 
+_HELD = "date_diff('microsecond', OpenTime, CloseTime)"
+
+HOLDING_TIME_DISTRIBUTION = _q(
+    """
+SELECT file_id, Result, n, q1 / 3.6e9 AS q1, median / 3.6e9 AS median, q3 / 3.6e9 AS q3,
+       lower_whisker / 3.6e9 AS lower_whisker, upper_whisker / 3.6e9 AS upper_whisker
+FROM box
+""",
+    JOURNAL_CTES + "," + _BOX.replace("Strategy", "Result").replace("Profit", _HELD),
+)
+
+SYMBOL_RANKING = _q(
+    """
+SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY net DESC, Symbol)::INTEGER AS rank,
+       Symbol, trades, net::DOUBLE AS net_pl
+FROM (SELECT file_id, Symbol, count(*) AS trades, coalesce(sum(Profit), 0) AS net FROM timed GROUP BY file_id, Symbol)
+"""
+)
+
+JOURNAL_DRAWDOWN = _q(
+    """
+SELECT file_id, max(fall)::DOUBLE AS max_drawdown,
+       CASE WHEN max(fall) > 0 THEN min(day) FILTER (fall = deepest) END AS trough_day,
+       max(total) FILTER (day = last)::DOUBLE AS final_pl
+FROM (
+  SELECT *, max(fall) OVER (PARTITION BY file_id) AS deepest, max(day) OVER (PARTITION BY file_id) AS last
+  FROM (SELECT a.file_id, a.day, a.total, greatest(max(b.total), 0) - a.total AS fall
+        FROM totals a JOIN totals b ON b.file_id = a.file_id AND b.day <= a.day GROUP BY a.file_id, a.day, a.total))
+GROUP BY file_id
+""",
+    JOURNAL_CTES + """,
+totals AS (
+  SELECT file_id, day, (sum(pnl) OVER (PARTITION BY file_id ORDER BY day))::DECIMAL(38,8) AS total
+  FROM (SELECT file_id, CloseTime::DATE AS day, coalesce(sum(Profit), 0) AS pnl FROM timed GROUP BY ALL)
+)""",
+)
+
 TRADE_TABLE = _q(
     """
 SELECT file_id, line_no, Ticket, Symbol, Type, Lots, OpenPrice, ClosePrice, Profit, Commission, Swap, Result,
@@ -443,6 +480,24 @@ WHERE rk = 1
 """
 )
 
+TRADER_LEADERBOARD = _q(
+    """
+SELECT currency, row_number() OVER (PARTITION BY currency ORDER BY gross + costs DESC, account_id)::INTEGER AS rank,
+       account_id, handle, trades, wins, losses, gross::DOUBLE AS gross_pl, costs::DOUBLE AS costs,
+       (gross + costs)::DOUBLE AS net_pl
+FROM (
+  SELECT a.currency, a.account_id, a.handle, count(l.Ticket) AS trades,
+         count(*) FILTER (l.Result = 'Win') AS wins, count(*) FILTER (l.Result = 'Loss') AS losses,
+         coalesce(sum(l.Profit), 0) AS gross,
+         coalesce(sum(l.Commission::DECIMAL(24,8)), 0) + coalesce(sum(l.Swap::DECIMAL(24,8)), 0) AS costs
+  FROM accounts a LEFT JOIN (
+    SELECT j.* FROM journal j JOIN uploads u USING (file_id) WHERE j.Ticket IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY j.account_id, j.Ticket ORDER BY u.uploaded_at DESC, j.file_id DESC) = 1
+  ) l ON l.account_id = a.account_id
+  GROUP BY a.currency, a.account_id, a.handle)
+"""
+)
+
 RESTORE_PROFIT = """
 WITH e AS (
   SELECT *, regexp_replace(ProfitStr, '[$,]', '', 'g') AS txt FROM trade_edits
@@ -636,6 +691,10 @@ REFERENCE_SQL = {
     "profit_evolution_weekly": PROFIT_EVOLUTION_WEEKLY,
     "profit_evolution_monthly": PROFIT_EVOLUTION_MONTHLY,
     "profit_evolution_unclipped": PROFIT_EVOLUTION_UNCLIPPED,
+    "symbol_ranking": SYMBOL_RANKING,
+    "holding_time_distribution": HOLDING_TIME_DISTRIBUTION,
+    "journal_drawdown": JOURNAL_DRAWDOWN,
+    "trader_leaderboard": TRADER_LEADERBOARD,
     "strategy_daily_pnl": STRATEGY_DAILY_PNL,
     "strategy_cumulative_pnl": STRATEGY_CUMULATIVE_PNL,
     "strategy_equity_curves": STRATEGY_EQUITY_CURVES,
