@@ -2,9 +2,8 @@
 
 Notices are short and stand anywhere in a text, so a text is cut into overlapping windows
 about as long as a template. A window's word shingles are min-hashed; a band of minima
-that equals one of a template's retrieves the template. The window's surroundings are
-then searched for the template's shingles, and a match is reported when enough of them
-stand there together. ``BANDS`` bands of ``ROWS`` rows retrieve a window that shares half
+that equals one of a template's retrieves the template. The text is then searched for the
+template's shingles, and a match is reported wherever enough of them stand together. ``BANDS`` bands of ``ROWS`` rows retrieve a window that shares half
 its shingles with the template with a probability of 1 - (1 - 0.5**ROWS)**BANDS, which is
 over 0.9999, and one that shares 0.8 nearly always.
 """
@@ -105,7 +104,7 @@ class TemplateIndex:
         known = np.flatnonzero(np.isin(shingles, self.known))
         if not len(known):
             return []
-        matches = []
+        retrieved: set[int] = set()
         for size in self.sizes:
             # Windows start at every ``step`` shingles; only those where shingles of templates
             # are dense can hold enough of one.
@@ -118,34 +117,49 @@ class TemplateIndex:
             for at in range(0, len(starts), 1000):
                 some = starts[at : at + 1000]
                 windows = shingles[np.minimum(some[:, None] + np.arange(width), len(shingles) - 1)]
-                signature = self.signature(windows)
-                for k, n in {(k, n // BANDS) for n, band in enumerate(signature) for k in self.bands.get(band, ())}:
-                    matches += self.verify(k, int(some[n]), width, shingles, known, spans)
+                retrieved.update(k for band in self.signature(windows) for k in self.bands.get(band, ()))
+        matches = []
+        for k in retrieved:
+            for first, last, share in self.places(k, shingles, known):
+                matches.append((self.templates[k][0], spans[first][0], spans[last + SHINGLE_WORDS - 1][1], share))
         kept: list[tuple[str, int, int, float]] = []
-        for found in sorted(set(matches), key=lambda m: (-m[3], m[1] - m[2], m)):
+        for found in sorted(matches, key=lambda m: (-m[3], m[1] - m[2], m)):
             if all(found[2] <= other[1] or other[2] <= found[1] for other in kept):
                 kept.append(found)
         return sorted(kept, key=lambda m: m[1])
 
-    def verify(
-        self, k: int, start: int, width: int, shingles: np.ndarray, known: np.ndarray, spans: list
-    ) -> list[tuple[str, int, int, float]]:
-        """The template ``k`` near a window, if enough of its shingles stand there."""
-        name, size, wanted = self.templates[k]
-        low = max(start - size, 0)
-        near = shingles[low : start + width + size]
-        distinct = len(set(wanted.tolist()))
-        if np.diff(np.searchsorted(known, [low, low + len(near)]))[0] < self.min_containment * distinct:
-            return []
-        at = np.flatnonzero(np.isin(near, wanted))
-        best = None
-        for first in at:
-            inside = at[(at >= first) & (at < first + len(wanted) + size // 4 + 1)]
-            share = len(np.unique(near[inside])) / distinct
-            if share >= self.min_containment and (best is None or share > best[3]):
-                last = low + int(inside[-1]) + SHINGLE_WORDS - 1
-                best = (name, spans[low + int(first)][0], spans[last][1], float(share))
-        return [best] if best else []
+    def places(self, k: int, shingles: np.ndarray, known: np.ndarray) -> list[tuple[int, int, float]]:
+        """(first shingle, last shingle, containment) of every notice like template ``k``.
+
+        A notice reaches as far as its shingles stand close together: further ones count only
+        if they outweigh the foreign ones before them, so that the common words of a next
+        notice stay with that one. Of overlapping places the closest match stays.
+        """
+        _, size, wanted = self.templates[k]
+        distinct = len(np.unique(wanted))
+        places = known[np.isin(shingles[known], wanted)]
+        at, held = places.tolist(), shingles[places].tolist()
+        found = []
+        for i, first in enumerate(at):
+            seen: set[int] = set()
+            best = None
+            for j in range(i, len(at)):
+                if at[j] >= first + len(wanted) + size // 4 + 1:
+                    break
+                if held[j] not in seen:
+                    seen.add(held[j])
+                    closeness = 3 * len(seen) - (at[j] - first + 1)
+                    if len(seen) >= self.min_containment * distinct and (best is None or closeness > best[0]):
+                        best = (closeness, first, at[j], len(seen) / distinct)
+            if best:
+                found.append(best)
+        taken = bytearray(len(shingles) + 1)
+        kept = []
+        for _, first, last, share in sorted(found, key=lambda f: (-f[0], f[1])):
+            if taken.find(1, first, last + 1) < 0:
+                taken[first : last + 1] = b"\1" * (last + 1 - first)
+                kept.append((first, last, share))
+        return kept
 
 
 def find_licenses(

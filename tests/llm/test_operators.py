@@ -151,6 +151,22 @@ def test_license_notices():
     assert index.find("") == index.find("the license of the car is under the seat") == []
 
 
+def test_adjacent_license_notices():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    gpl, apache, mit = (licenses.TEMPLATES[name][0] for name in ("GPL-3.0", "Apache-2.0", "MIT"))
+    for notices, names in [
+        ([gpl, mit], ["GPL-3.0", "MIT"]),
+        ([apache, "Licensed under the MIT License."], ["Apache-2.0", "MIT"]),
+        ([mit] * 3, ["MIT"] * 3),
+        ([gpl, gpl, apache], ["GPL-3.0", "GPL-3.0", "Apache-2.0"]),
+        ([gpl.replace("This work is", "It is"), mit], ["GPL-3.0", "MIT"]),
+    ]:
+        text = " ".join(notices)
+        found = index.find(text)
+        assert [f[0] for f in found] == names
+        assert [text[f[1] : f[2]] for f in found][-1] == notices[-1].rstrip(".")
+
+
 def brute_spans(rows, span: int) -> dict:
     first: dict[bytes, int] = {}
     for i, text, *_ in rows:
