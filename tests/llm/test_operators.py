@@ -167,6 +167,44 @@ def test_adjacent_license_notices():
         assert [text[f[1] : f[2]] for f in found][-1] == notices[-1].rstrip(".")
 
 
+def test_whole_licenses_and_headers():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    for name, texts in licenses.TEMPLATES.items():
+        for text in texts:
+            assert [f[0] for f in index.find(f"Some words before. {text} And some after.")] == [name]
+
+
+@pytest.mark.parametrize(
+    "name,kind,version,work",
+    [
+        ("GPL-2.0", "", "2", "program"),
+        ("GPL-3.0", "", "3", "program"),
+        ("LGPL-2.1", "Lesser ", "2.1", "library"),
+        ("LGPL-3.0", "Lesser ", "3", "program"),
+        ("AGPL-3.0", "Affero ", "3", "program"),
+    ],
+)
+def test_headers_that_share_their_sentences(name, kind, version, work):
+    header = f"""
+ * Example, Copyright (C) 2020 A. Author
+ * This {work} is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {kind}General Public License as published by
+ * the Free Software Foundation, either version {version} of the License, or
+ * (at your option) any later version.
+ *
+ * This {work} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {kind}General Public License for more details.
+ *
+ * You should have received a copy of the GNU {kind}General Public License
+ * along with this {work}.  If not, see <https://www.gnu.org/licenses/>.
+"""
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    assert [f[0] for f in index.find(header)] == [name]
+    assert index.find("either version 3 of the License, or (at your option) any later version.") == []
+
+
 def brute_spans(rows, span: int) -> dict:
     first: dict[bytes, int] = {}
     for i, text, *_ in rows:
