@@ -23,16 +23,18 @@ from pnlspark.sources.snapshot import materialize
 PATHS_PER_HOST = 5
 # Elements whose text is never part of an article.
 LEFT_OUT = frozenset(
-    "head nav header footer aside form script style noscript template button select option textarea svg iframe object "
+    "head nav header footer aside script style noscript template button select option textarea svg iframe object "
     "dialog menu".split()
 )
 # Words in a class, an id or a role that mark what surrounds an article.
 SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)(?<!\bwithout)[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"nav|navigation|navbar|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|replies|share|sharing|"
     r"social|related|recommended|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
+# Such elements often hold articles or more text than the page's own article does.
+OTHER_TEXTS = re.compile(r"comment|disqus|replies|related|recommended", re.I)
 CONTAINERS = frozenset("article main section div td body".split())
 PREFERENCE = {"article": 1.5, "main": 1.3, "body": 0.9, "html": 0.9}
 BLOCKS = frozenset(
@@ -51,25 +53,43 @@ NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 class Node:
     """An element: its path, whether its text is left out, and the text it holds."""
 
-    __slots__ = ("tag", "path", "skip", "linked", "parent", "first", "last", "letters", "in_links")
+    __slots__ = ("tag", "path", "names", "marked", "left_out", "skip", "linked", "parent", "first", "last", "letters", "in_links", "unlinked", "holds")
 
-    def __init__(self, tag: str, names: str, parent: Node | None, first: int):
+    def __init__(self, tag: str, names: str, parent: Node | None, first: int, spared: bool = False):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
         label = re.sub(r"\d+", "0", ".".join([tag, *sorted(set(names.split()))]))
         self.path = f"{parent.path}/{label}" if parent else label
-        surrounds = tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(names)
-        self.skip = bool(parent and parent.skip or tag in LEFT_OUT or surrounds)
+        self.names = names
+        self.marked = tag == "form" or tag not in ("html", "body", "article", "main") and bool(SURROUNDINGS.search(names))
+        self.left_out = bool(parent and parent.left_out or tag in LEFT_OUT)
+        self.skip = bool(parent and parent.skip or self.left_out or self.marked and not spared)
         self.linked = tag == "a" or bool(parent and parent.linked)
-        self.letters = self.in_links = 0
+        self.letters = self.in_links = self.unlinked = 0
+        self.holds = {tag}
 
 
-def read_page(page: str) -> tuple[list[Node], list[str | None]]:
-    """The containers of a page and its kept texts in order; None stands between blocks."""
+def encloses_article(node: Node, page: Node) -> bool:
+    """Whether an element that looks like surroundings holds the page's main text instead."""
+    if "main" in node.holds or 10 * node.unlinked > 9 * page.unlinked:
+        return node.unlinked > 0
+    signs = {"h1"} if OTHER_TEXTS.search(node.names) else {"h1", "article"}
+    return 2 * node.unlinked > page.unlinked and not signs.isdisjoint(node.holds)
+
+
+def read_page(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[Node], list[str | None]]:
+    """The containers of a page and its kept texts in order; None stands between blocks.
+
+    A form, or an element whose names mark surroundings, is left out unless it encloses the
+    main text; the page is then read again with the places of such elements in ``spared``.
+    """
     root = top = Node("html", "", None, 0)
+    marked: dict[int, Node] = {}
     containers: list[Node] = []
     texts: list[str | None] = []
 
     def add(text: str) -> None:
+        if text and not top.left_out and not top.linked:
+            top.unlinked += len(text.strip())
         if text and not top.skip:
             texts.append(text)
             n = len(text)
@@ -82,6 +102,9 @@ def read_page(page: str) -> tuple[list[Node], list[str | None]]:
         if node.parent:
             node.parent.letters += node.letters
             node.parent.in_links += node.in_links
+            node.parent.unlinked += node.unlinked
+            if not node.left_out:
+                node.parent.holds |= node.holds
         return node.parent or node
 
     at = 0
@@ -119,7 +142,9 @@ def read_page(page: str) -> tuple[list[Node], list[str | None]]:
                     top = close(top)
                 top = close(top)
         names = " ".join(a or b or c for k, a, b, c in NAMES.findall(found[3])) if found[3] else ""
-        top = Node(tag, names, top, len(texts))
+        top = Node(tag, names, top, len(texts), at in spared)
+        if top.marked and not top.left_out:
+            marked[at] = top
         if tag in CONTAINERS and not top.skip:
             containers.append(top)
         if tag in TEXT_ONLY:
@@ -132,6 +157,10 @@ def read_page(page: str) -> tuple[list[Node], list[str | None]]:
     while top is not root:
         top = close(top)
     close(root)
+    if marked and not spared:
+        spared = frozenset(place for place, node in marked.items() if encloses_article(node, root))
+        if spared:
+            return read_page(page, spared)
     return [root, *containers], texts
 
 

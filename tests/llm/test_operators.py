@@ -263,6 +263,21 @@ def test_main_text_of_pages(spark):
     assert (got[7], got[8], got[9]) == ("", "", "plain")
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><form id=aspnetForm><div class=nav><a href=/>menu</a></div><div><h1>Head</h1><p>{}</p></div></form></body>",
+        "<body><div class='has-sidebar'><article><h1>Head</h1><p>{}</p></article><div class=sidebar>side</div></div></body>",
+        "<body><div class='header-fixed'><main><h1>Head</h1><p>{}</p></main></div><form>Your name</form></body>",
+        "<body><div><h1>Head</h1><p>{}</p></div><div class=comments><article>" + "I like it. " * 50 + "</article></div></body>",
+    ],
+)
+def test_main_text_within_forms_and_marked_elements(page):
+    text = " ".join(["The river runs past old houses."] * 9)
+    assert html_text.extract(page.format(text)) == f"Head\n{text}"
+    assert html_text.vote(page.format(text))[1] > 0
+
+
 def test_packing_places_every_token_once(docs, rows):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
