@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pnlspark.sources.snapshot import materialize
@@ -222,8 +222,10 @@ def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     with_host = pages.select(host_of(url_col).alias("host"), F.col(html_col).alias("html"))
     cast = with_host.filter("host is not null and html <> ''").mapInArrow(votes, "host string, path string, score double")
     summed = cast.filter("score > 0").groupBy("host", "path").agg(F.sum("score").alias("score"))
-    ranked = F.slice(F.reverse(F.array_sort(F.collect_list(F.struct("score", "path")))), 1, PATHS_PER_HOST)
-    return summed.groupBy("host").agg(ranked["path"].alias("paths"))
+    # Each task passes on only its best rows of a host, so no host's paths all meet.
+    order = Window.partitionBy("host").orderBy(F.desc("score"), F.desc("path"))
+    best = summed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= PATHS_PER_HOST)
+    return best.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
 
 
 def host_of(url_col: str):

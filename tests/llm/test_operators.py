@@ -278,6 +278,14 @@ def test_main_text_within_forms_and_marked_elements(page):
     assert html_text.vote(page.format(text))[1] > 0
 
 
+def test_best_paths_of_a_host_without_collecting_all(spark, capsys):
+    rows = [("https://a.example/", f"<body><div class={name}>{name * (k + 1)}</div></body>") for k, name in enumerate("abcdefgh")]
+    paths = html_text.host_paths(spark.createDataFrame(rows, "url string, html string"))
+    assert [p[-1] for p in paths.first().paths] == list("hgfed")
+    paths.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out
+
+
 def test_packing_places_every_token_once(docs, rows):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
