@@ -2,11 +2,11 @@
 
 The shingles of every text are put into one global order, rare ones first. Two sets that
 are similar enough must share a shingle among the first few of both, so these beginnings
-form the paths of a prefix tree that Spark deals out by shingle: a shingle's task holds
-the subtrees that pass through it. A path's position and the set's size bound the overlap
-that can still follow, and pairs below the needed overlap are pruned there.
+form an inverted index: Spark joins the texts that have a shingle in common there. The
+shingle's positions and the sizes of the sets bound the overlap that can still follow, and
+pairs below the needed overlap are pruned there.
 
-Large groups of near copies would meet in every subtree. So the texts of a subtree are
+Large groups of near copies would meet at every shingle. So the texts of a shingle are
 first linked to two of them only, the links are checked on the whole sets, and the join
 then only looks at pairs that these links have not joined yet.
 
@@ -175,7 +175,7 @@ def similar_components(
         "shared-shingles",
     )
 
-    # Links to two texts of each subtree, its first and any one; of these the most frequent of each kind.
+    # Links to two texts of each shingle, its first and any one; of these the most frequent of each kind.
     met = shared.select("id", "n", F.posexplode("centers").alias("kind", "center"))
     fits = F.col("center.id") != F.col("id")
     fits &= percent * F.greatest("n", "center.n") <= 100 * F.least("n", "center.n")
