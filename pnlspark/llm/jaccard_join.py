@@ -6,13 +6,8 @@ form an inverted index: Spark joins the texts that have a shingle in common ther
 shingle's positions and the sizes of the sets bound the overlap that can still follow, and
 pairs below the needed overlap are pruned there.
 
-Large groups of near copies would meet at every shingle. So the texts of a shingle are
-first linked to two of them only, the links are checked on the whole sets, and the join
-then only looks at pairs that these links have not joined yet.
-
-A short mark of every set, one bit for each part of the shingles' range that holds an odd
-number of them, tells most other pairs apart before any text is read: two sets differ in
-at least as many shingles as their marks differ in bits.
+Texts that meet are not compared in all pairs but grouped step by step (see
+:mod:`pnlspark.llm.linked_groups`).
 """
 
 from __future__ import annotations
@@ -22,10 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pnlspark.llm.components import connected_components
+from pnlspark.llm.linked_groups import (
+    distinct_sets,
+    encoded,
+    held_by_several,
+    least_overlap,
+    linked_groups,
+    name_groups,
+    set_mark,
+)
 from pnlspark.llm.shingles import shingle_lists
 from pnlspark.sources.snapshot import materialize
 
@@ -33,32 +36,6 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 COMMON_SHINGLES = 50_000
 COUNTED_AT_ONCE = 3_000_000
-CENTERS = 2
-MARK_LONGS = 16
-LOOK_BACK = 8
-
-
-def least_overlap(a: Column, b: Column, percent: int) -> Column:
-    """The smallest intersection of two sets of these sizes that links them."""
-    return F.ceil(percent * (a + b) / (100 + percent))
-
-
-def set_mark(shingles: np.ndarray) -> np.ndarray:
-    """For every part of the range of 64-bit numbers, whether the set holds an odd number there."""
-    bits = MARK_LONGS * 64
-    part = (shingles >> np.uint64(65 - bits.bit_length())).astype(np.int64)
-    return np.packbits((np.bincount(part, minlength=bits) & 1).astype(bool)).view(np.int64)
-
-
-def may_link(x: str, y: str, percent: int) -> Column:
-    """Whether the marks and sizes of the rows ``x`` and ``y`` allow the needed overlap."""
-    n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
-    apart = [F.bit_count(F.col(f"{x}.mark")[k].bitwiseXOR(F.col(f"{y}.mark")[k])) for k in range(MARK_LONGS)]
-    return sum(apart[1:], apart[0]) <= n_x + n_y - 2 * least_overlap(n_x, n_y, percent)
-
-
-def _encoded(column: pa.Array) -> list[bytes]:
-    return [(text.as_py() or "").encode() for text in column]
 
 
 def common_shingles(docs: DataFrame, words: int, text_col: str = "text", most: int = COMMON_SHINGLES) -> np.ndarray:
@@ -79,7 +56,7 @@ def common_shingles(docs: DataFrame, words: int, text_col: str = "text", most: i
 
         size = 0
         for batch in batches:
-            for found in shingle_lists(_encoded(batch.column(0)), words):
+            for found in shingle_lists(encoded(batch.column(0)), words):
                 held.append(np.unique(found))
                 size += len(held[-1])
                 if size >= COUNTED_AT_ONCE:
@@ -106,7 +83,7 @@ def ordered_beginnings(docs: DataFrame, words: int, percent: int, id_col: str =
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
                 sizes, digests, marks, paths = [], [], [], []
-                for found in shingle_lists(_encoded(part.column(1)), words):
+                for found in shingle_lists(encoded(part.column(1)), words):
                     own = np.unique(found)
                     n = len(own)
                     sizes.append(n)
@@ -132,28 +109,6 @@ def ordered_beginnings(docs: DataFrame, words: int, percent: int, id_col: str =
     return texts.mapInArrow(beginnings, f"id {kind}, n bigint, digest binary, mark array<bigint>, path array<bigint>")
 
 
-def linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-    kind = docs.schema[id_col].dataType.simpleString()
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                keep = []
-                for one, other in zip(
-                    shingle_lists(_encoded(part.column(2)), words), shingle_lists(_encoded(part.column(3)), words)
-                ):
-                    one, other = np.unique(one), np.unique(other)
-                    common = len(np.intersect1d(one, other, assume_unique=True))
-                    keep.append(common > 0 and 100 * common >= percent * (len(one) + len(other) - common))
-                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return both.mapInArrow(similar, f"a {kind}, b {kind}")
-
-
 def similar_components(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -164,62 +119,17 @@ def similar_components(
     id is null can belong to a component but never names one; alone it has a null one.
     """
     sets = materialize(ordered_beginnings(docs, words, percent, id_col, text_col), "shingle-paths")
-    first = sets.filter("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("root"))
-    roots = sets.filter("n > 0").join(first, "digest").filter("id = root").dropDuplicates(["digest"])
-    steps = roots.select("id", "n", F.posexplode("path").alias("at", "shingle"))
-    on_path = Window.partitionBy("shingle")
-    text = F.struct("id", "n")
-    centers = F.array(F.min(text).over(on_path), F.min_by(text, F.xxhash64("id", "shingle")).over(on_path))
-    shared = materialize(
-        steps.select("*", F.count(F.lit(1)).over(on_path).alias("texts"), centers.alias("centers")).filter("texts > 1"),
-        "shared-shingles",
-    )
-
-    # Links to two texts of each shingle, its first and any one; of these the most frequent of each kind.
-    met = shared.select("id", "n", F.posexplode("centers").alias("kind", "center"))
-    fits = F.col("center.id") != F.col("id")
-    fits &= percent * F.greatest("n", "center.n") <= 100 * F.least("n", "center.n")
-    met = met.filter(fits).groupBy("kind", F.col("center.id").alias("a"), F.col("id").alias("b")).count()
-    best = Window.partitionBy("b", "kind").orderBy(F.desc("count"), F.xxhash64("a", "b"))
-    near = met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= CENTERS).select("a", "b").distinct()
-    marks = roots.select("id", "n", "mark")
-    near = near.join(marks.alias("x"), F.col("a") == F.col("x.id")).join(marks.alias("y"), F.col("b") == F.col("y.id"))
-    near = near.filter(may_link("x", "y", percent)).select("a", "b")
-    links = materialize(linked(near, docs, words, percent, id_col, text_col), "links")
-    joined = connected_components(links)
-
-    # Pairs that are still apart and can have the needed overlap from a common shingle on.
-    labelled = shared.drop("centers", "texts").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_rows = labelled.join(apart.select("shingle"), "shingle", "left_semi")
-    just_before = Window.partitionBy("id", "n").orderBy("at").rowsBetween(-LOOK_BACK, -1)
-    open_rows = open_rows.withColumn("before", F.collect_list("shingle").over(just_before))
-    open_rows = open_rows.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("id")))
-    open_rows = materialize(open_rows.join(marks.select("id", "mark"), "id"), "open-shingles")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    needed = least_overlap(F.col("x.n"), F.col("y.n"), percent)
-    order = (F.col("x.n") < F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.id") < F.col("y.id"))
-    enough = (F.col("x.n") - F.col("x.at") >= needed) & (F.col("y.n") - F.col("y.at") >= needed)
-    # Of the needed overlap, this much at least lies on both paths.
-    on_both = needed - F.ceil(percent * F.col("y.n") / 100) + 1
-    enough &= (F.least("x.held", "y.held") >= on_both) & may_link("x", "y", percent)
-    # Two paths that share a shingle just before this one have met there already.
-    enough &= ~F.arrays_overlap("x.before", "y.before")
-    pairs = (
-        x.join(y, F.col("x.shingle") == F.col("y.shingle"))
-        .filter((F.col("x.component") != F.col("y.component")) & order & enough)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
-    rest = linked(pairs, docs, words, percent, id_col, text_col)
-    groups = connected_components(joined.toDF("a", "b").union(rest))
-
-    named = first.join(groups.withColumnRenamed("id", "root"), "root", "left").select(
-        "digest", F.coalesce("component", "root").alias("component")
-    )
-    return sets.join(named, "digest", "left").select(
-        "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component")
-    )
+    first, roots = distinct_sets(sets)
+    steps = roots.select("id", "n", F.posexplode("path").alias("at", "key"))
+    held = materialize(held_by_several(steps, "key"), "shared-shingles")
+
+    def possible(x: str, y: str) -> Column:
+        """Whether the needed overlap can follow from the common shingle on."""
+        needed = least_overlap(F.col(f"{x}.n"), F.col(f"{y}.n"), percent)
+        return (F.col(f"{x}.n") - F.col(f"{x}.at") >= needed) & (F.col(f"{y}.n") - F.col(f"{y}.at") >= needed)
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return name_groups(sets, first, linked_groups(held, sets, texts, words, percent, possible))
 
 
 def drop_similar(

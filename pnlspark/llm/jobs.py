@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlspark.llm import bpe, compression_quality, exact_dedup, host_quality, html_text, jaccard_join, licenses, packing, repeated_spans, warc
+from pnlspark.llm import (
+    bpe,
+    collocations,
+    compression_quality,
+    exact_dedup,
+    hard_negatives,
+    host_quality,
+    html_text,
+    jaccard_join,
+    licenses,
+    minhash_dedup,
+    packing,
+    repeated_spans,
+    warc,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -117,3 +131,26 @@ def similar_document_report(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_span_report(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document repeats fifty bytes or more of an earlier one."""
     return repeated_spans.span_digests(_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates of each document, by five-word shingles and a
+    similarity of 0.85, and whether it is the one that stays."""
+    rows = minhash_dedup.near_duplicates(_table(spark, tables, "documents"), words=5, percent=85)
+    return rows.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )
+
+
+def hard_negative_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, for its five best positives each.
+
+    A seventh of the labels is moved on by one, so that the classes overlap."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = hard_negatives.whole_vectors(_table(spark, tables, "embeddings"), label=label)
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def collocation_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, tables, "documents"))
