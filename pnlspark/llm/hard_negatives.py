@@ -143,9 +143,6 @@ class CoverTree:
             ends.append(end[leaf])
             least.append(low[:, leaf])
             most.append(high[:, leaf])
-            low, high = low[:, ~leaf], high[:, ~leaf]
-            if not low.shape[1]:
-                break
         return np.concatenate(starts), np.concatenate(ends), np.hstack(least), np.hstack(most)
 
     def best(self, anchors: Vectors, low: np.ndarray, high: np.ndarray, same_label: bool, most: int) -> pa.RecordBatch:

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,17 @@ def test_hard_negatives_equal_all_products(spark, monkeypatch, count, block, spr
 def test_no_vectors_give_no_negatives(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert hard_negatives.hard_negatives(hard_negatives.whole_vectors(table), F.col("id") % 10 == 0).collect() == []
+
+
+def test_bounds_of_an_uneven_tree_hold_for_every_row():
+    rng = np.random.default_rng(8)
+    dense, loose = rng.normal(0, 1, (5000, 6)), rng.normal(900, 300, (40, 6))
+    values = np.floor(np.concatenate([dense, loose, np.zeros((700, 6))])).astype(np.int64)
+    tree = hard_negatives.CoverTree(hard_negatives.Vectors(np.arange(len(values)), np.zeros(len(values)), values))
+    assert len(tree.levels) > 2
+    anchors = values[::97].astype(float)
+    starts, ends, least, most = tree.leaves(anchors)
+    assert sorted(i for a, b in zip(starts, ends) for i in tree.order[a:b]) == list(range(len(values)))
+    for k, (a, b) in enumerate(zip(starts, ends)):
+        scores = anchors @ values[tree.order[a:b]].T
+        assert (scores >= least[:, k, None]).all() and (scores <= most[:, k, None]).all()
