@@ -14,6 +14,7 @@ table of fixed size; when the table fills up, more suffixes stay long, with equa
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,31 +32,42 @@ MOST_PER_LANGUAGE = 2_000
 NO_LANGUAGE = "und"
 GROUP_SUFFIXES = 500_000
 TABLE_LONGS = 1 << 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+HASHED_WORDS = 1 << 17
 
 ENDS = np.zeros(256, bool)
 ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
-BLANK = np.zeros(256, bool)
-BLANK[[0x20, 0x09]] = True
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of every word, some at a time, as each byte between them takes 16 bytes of memory."""
+    out = np.empty(len(starts), np.uint64)
+    for k in range(0, len(starts), HASHED_WORDS):
+        part = slice(k, k + HASHED_WORDS)
+        low = starts[k]
+        out[part] = span_hashes(data[low : ends[part][-1]], starts[part] - low, ends[part] - low)
+    return out
 
 
 class Words:
     """The words of a block of texts: where they lie, which text each is in, and ``pair``,
-    whether the next word follows in the same part of a sentence."""
+    whether the next word follows in the same part of a sentence, after one space."""
 
     def __init__(self, texts: list[bytes], languages: list[str]):
-        self.data = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
-        ends = ENDS[self.data]
-        edges = np.flatnonzero(np.diff(ends | BLANK[self.data], prepend=True))
+        texts = [re.sub(rb"[ \t]+", b" ", text) for text in texts]
+        self.text = b"\n".join([*texts, b""]).lower()
+        data = np.frombuffer(self.text, np.uint8)
+        ends = ENDS[data]
+        edges = np.flatnonzero(np.diff(ends | (data == 0x20), prepend=True))
         self.starts, self.ends = edges[::2], edges[1::2]
-        part = np.cumsum(ends)[self.starts]
+        part = np.cumsum(ends, dtype=np.int32)[self.starts]
         self.pair = np.diff(part, append=-1) == 0
-        self.text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.starts, side="right")
+        self.row = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.starts, side="right")
         names = [lang.encode() for lang in languages]
         joined = np.frombuffer(b"".join(names) or b" ", np.uint8)
         sizes = np.cumsum([0, *(len(name) for name in names)])
-        self.word = span_hashes(self.data, self.starts, self.ends)
-        self.first = mixed(self.word ^ span_hashes(joined, sizes[:-1], sizes[1:])[self.text])
+        self.word = word_hashes(data, self.starts, self.ends)
+        self.first = mixed(self.word ^ span_hashes(joined, sizes[:-1], sizes[1:])[self.row])
 
     def longer(self, hashes: np.ndarray, by: int) -> np.ndarray:
         """The hashes of phrases from the hashes of these without their last word, ``by`` words on."""
@@ -95,10 +107,9 @@ def _in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def suffixes(texts: DataFrame, least: int, longest: int) -> DataFrame:
-    """(lang, first, rest, seen): the suffixes with how often each was seen by a task.
+    """(lang, suffix, seen): the suffixes with how often each was seen in a block of texts.
 
-    ``first`` is the first word, ``rest`` the others, each after a space. Words that are
-    too rare are counted together, as a suffix with a null first word.
+    Words that are too rare are counted together, as a null suffix.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
 
@@ -107,7 +118,7 @@ def suffixes(texts: DataFrame, least: int, longest: int) -> DataFrame:
         for words, languages in _word_blocks(batches):
             known = _in_table(table, words.first)
             goes_on = words.pair & _in_table(table, words.longer(words.first, 1))
-            phrase, size = words.first, np.ones(len(known), np.int64)
+            phrase, size = words.first, np.zeros(len(known), np.int64)
             alive = known
             for k in range(1, longest):
                 alive = alive & np.r_[goes_on[k - 1 :], np.zeros(min(k - 1, len(alive)), bool)]
@@ -116,74 +127,70 @@ def suffixes(texts: DataFrame, least: int, longest: int) -> DataFrame:
             at = np.flatnonzero(known)
             _, one, seen = np.unique(phrase[at], return_index=True, return_counts=True)
             at = at[one]
-            data = words.data.tobytes()
-            ends = words.ends[at].tolist()
-            last = words.ends[at + size[at] - 1].tolist()
-            first = [data[a:b] for a, b in zip(words.starts[at].tolist(), ends)]
-            rest = [b"".join(b" " + w for w in data[a:b].split()) if a < b else b"" for a, b in zip(ends, last)]
-            rare = np.bincount(words.text[~known], minlength=len(languages))
+            found = [words.text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at + size[at]].tolist())]
+            rare = np.bincount(words.row[~known], minlength=len(languages))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([languages[k] for k in words.text[at].tolist()] + languages, pa.string()),
-                    pa.array(first + [None] * len(languages), pa.binary()).cast(pa.string()),
-                    pa.array(rest + [b""] * len(languages), pa.binary()).cast(pa.string()),
+                    pa.array(languages, pa.string()).take(pa.array(np.r_[words.row[at], np.arange(len(languages))])),
+                    pa.array(found + [None] * len(languages), pa.binary()).cast(pa.string()),
                     pa.array(np.concatenate([seen, rare]), pa.int64()),
                 ],
-                names=["lang", "first", "rest", "seen"],
+                names=["lang", "suffix", "seen"],
             )
 
-    return texts.mapInArrow(cut, "lang string, first string, rest string, seen bigint")
+    return texts.mapInArrow(cut, "lang string, suffix string, seen bigint")
 
 
 def grouped_by_budget(rows: DataFrame, budget: int) -> DataFrame:
     """``rows`` with the group whose subtree each suffix belongs to."""
-    sizes = rows.groupBy("lang", "first").agg(F.count(F.lit(1)).alias("rows"))
-    before = Window.partitionBy("lang", F.pmod(F.xxhash64("first"), F.lit(64))).orderBy("first")
-    sizes = materialize(
-        sizes.select(
-            "lang",
-            "first",
-            F.ceil(F.col("rows") / budget).alias("parts"),
-            F.floor(F.sum("rows").over(before) / budget).alias("bin"),
-            F.pmod(F.xxhash64("first"), F.lit(64)).alias("spread"),
-        ),
-        "prefix-groups",
-    )
-    same = rows["lang"].eqNullSafe(sizes["lang"]) & rows["first"].eqNullSafe(sizes["first"])
-    second = F.substring_index(F.substring(rows["rest"], 2, 1 << 30), " ", 1)
-    group = F.xxhash64(rows["lang"], "spread", "bin", F.when(F.col("parts") > 1, F.struct(rows["first"], F.pmod(F.xxhash64(second), "parts"))))
-    return rows.join(sizes, same).select(group.alias("group"), rows["lang"], rows["first"], "rest", "seen")
-
-
-def subtree_totals(leaves: list[tuple], least: int) -> Iterator[tuple[str, str, int]]:
-    """(lang, phrase, total) of the nodes of a tree from its leaves (lang, words..., seen).
-
-    The leaves are sorted, so that a node's leaves follow each other: a node is open as long
-    as they do, and passes its total on to its parent when it ends. Nodes of more than one
-    word are left out when too rare, and null words stand for no word.
+    word = F.substring_index("suffix", " ", 1)
+    sizes = rows.groupBy("lang", word.alias("first")).agg(F.count(F.lit(1)).alias("rows"))
+    spread = F.pmod(F.xxhash64("first"), F.lit(64))
+    before = Window.partitionBy("lang", spread).orderBy("first")
+    place = F.xxhash64("lang", spread, F.floor(F.sum("rows").over(before) / budget))
+    parts = F.ceil(F.col("rows") / budget)
+    sizes = materialize(sizes.select(F.col("lang").alias("of"), "first", parts.alias("parts"), place.alias("place")), "prefix-groups")
+    second = F.substring_index(F.substring_index("suffix", " ", 2), " ", -1)
+    lengthened = F.when(F.col("parts") > 1, F.xxhash64("first", F.pmod(F.xxhash64(second), "parts")))
+    same = (F.col("lang") == F.col("of")) & (word == F.col("first"))
+    return rows.join(sizes, same).select(F.xxhash64("place", lengthened).alias("group"), "lang", "suffix", "seen")
+
+
+def subtree_totals(leaves: pa.Table, least: int, longest: int) -> pa.RecordBatch:
+    """(lang, phrase, seen) of the nodes of a tree from its leaves (lang, suffix, seen).
+
+    The leaves are sorted by the path that leads to them, so that those below a node follow
+    each other. Nodes of more than one word are left out when too rare.
     """
-    open_words: list[str | None] = []
-    totals: list[int] = []
-
-    def close(depth: int) -> Iterator[tuple[str, str, int]]:
-        while len(open_words) > depth:
-            total = totals.pop()
-            if len(open_words) < 3 or total >= least:
-                yield open_words[0], " ".join(open_words[1:]), total
-            open_words.pop()
-            if totals:
-                totals[-1] += total
-
-    leaves.sort()
-    for words, seen in leaves:
-        depth = 0
-        while depth < min(len(words), len(open_words)) and words[depth] == open_words[depth]:
-            depth += 1
-        yield from close(depth)
-        open_words.extend(words[depth:])
-        totals.extend([0] * (len(words) - depth))
-        totals[-1] += seen
-    yield from close(0)
+    suffix = leaves["suffix"].combine_chunks()
+    offsets = np.frombuffer(suffix.buffers()[1], np.int32)[suffix.offset : suffix.offset + len(suffix) + 1].astype(np.int64)
+    text = suffix.buffers()[2]
+    data = np.frombuffer(text, np.uint8)[: offsets[-1]]
+    spaces = offsets[0] + np.flatnonzero(data[offsets[0] :] == 0x20)
+    starts, ends = np.sort(np.r_[offsets[:-1], spaces + 1]), np.sort(np.r_[spaces, offsets[1:]])
+    first = np.searchsorted(starts, offsets)
+    hashes = word_hashes(data, starts, ends)
+    languages = leaves["lang"].combine_chunks().dictionary_encode()
+    paths = [mixed(languages.indices.to_numpy().astype(np.uint64) + np.uint64(1))]
+    for depth in range(longest):
+        at = np.minimum(first[:-1] + depth, len(starts) - 1)
+        paths.append(np.where(first[:-1] + depth < first[1:], mixed(paths[-1] * np.uint64(BASE) + hashes[at]), np.uint64(0)))
+    order = np.lexsort(paths[:0:-1])
+    seen = leaves["seen"].to_numpy()[order]
+    rows, phrases, totals = [], [], []
+    for depth, path in enumerate(paths[1:]):
+        path = path[order]
+        begins = np.flatnonzero(np.diff(path, prepend=~path[:1]))
+        total = np.add.reduceat(seen, begins)
+        kept = (path[begins] != 0) & ((total >= least) | (depth == 0))
+        row = order[begins[kept]]
+        rows.append(row)
+        totals.append(total[kept])
+        spans = zip(offsets[row].tolist(), ends[first[row] + depth].tolist())
+        phrases.extend(text[a:b].to_pybytes() for a, b in spans)
+    lang = languages.take(pa.array(np.concatenate(rows))).dictionary_decode()
+    found = [lang, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.concatenate(totals), pa.int64())]
+    return pa.RecordBatch.from_arrays(found, names=["lang", "phrase", "seen"])
 
 
 def phrase_counts(texts: DataFrame, least: int = LEAST, longest: int = LONGEST, budget: int = GROUP_SUFFIXES) -> DataFrame:
@@ -191,27 +198,27 @@ def phrase_counts(texts: DataFrame, least: int = LEAST, longest: int = LONGEST,
     least ``least`` times in its language; the phrase "" has the number of all words."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def totals() -> pa.RecordBatch:
-            found = list(zip(*subtree_totals(leaves, least))) or [[], [], []]
-            leaves.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found[0], pa.string()), pa.array(found[1], pa.string()), pa.array(found[2], pa.int64())],
-                names=["lang", "phrase", "seen"],
-            )
-
-        leaves: list[tuple] = []
+        leaves: list[pa.RecordBatch] = []
         group = None
         for batch in batches:
-            for g, lang, first, rest, seen in zip(*(c.to_pylist() for c in batch.columns)):
-                if g != group and leaves:
-                    yield totals()
-                group = g
-                leaves.append(((lang,) if first is None else (lang, first, *rest.split(" ")[1:]), seen))
-        yield totals()
-
-    dealt = grouped_by_budget(materialize(suffixes(texts, least, longest), "suffixes"), budget)
+            groups = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+            for a, b in zip(edges, edges[1:]):
+                if leaves and a < b and groups[a] != group:
+                    yield subtree_totals(pa.Table.from_batches(leaves), least, longest)
+                    leaves = []
+                if a < b:
+                    group = groups[a]
+                    leaves.append(batch.slice(a, b - a))
+        if leaves:
+            yield subtree_totals(pa.Table.from_batches(leaves), least, longest)
+
+    found = materialize(suffixes(texts, least, longest), "suffixes")
+    dealt = grouped_by_budget(found.filter("suffix is not null"), budget)
     nodes = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(build, "lang string, phrase string, seen bigint")
-    counts = nodes.groupBy("lang", "phrase").agg(F.sum("seen").alias("seen")).filter((F.col("seen") >= least) | (F.col("phrase") == ""))
+    counts = nodes.groupBy("lang", "phrase").agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= least)
+    # Every word begins one suffix, so their number is that of all words.
+    counts = counts.union(found.groupBy("lang").agg(F.sum("seen").alias("seen")).select("lang", F.lit(""), "seen"))
     n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return counts.select("lang", "phrase", n_words.alias("n_words"), "seen")
 
