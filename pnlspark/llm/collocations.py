@@ -2,14 +2,16 @@
 
 Every word begins a suffix of at most four words, cut off where its sentence part ends.
 Together the suffixes form a tree: each phrase is a node, and it occurs as often as the
-leaves below it in sum. The tree is built in parts. The first words of the suffixes are put
-into groups by a budget of suffixes; a word with more of them than the budget is
-lengthened by its second word and dealt over several groups. Each group's subtree is built
-on its own, and where a word was dealt over several groups their totals are added up.
+leaves below it in sum. The tree is built in parts: the first words of the suffixes are
+dealt into groups that fit a memory budget, and a word that is too frequent for one group
+is lengthened by its second word and dealt over several. Each group's subtree is built on
+its own, and where a word was dealt over several groups their totals are added up.
 
 Suffixes are cut before the first pair of words that is too rare to be part of a result.
 The pairs that are frequent enough are known from a first count, and told apart by a bit
 table of fixed size; when the table fills up, more suffixes stay long, with equal results.
+
+What a block of texts has for a group travels as one row.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ LEAST = 30
 PERCENT_WITHIN = 80
 MOST_PER_LANGUAGE = 2_000
 NO_LANGUAGE = "und"
-GROUP_SUFFIXES = 500_000
+GROUP_BYTES = 4 << 20
 TABLE_LONGS = 1 << 20
 BLOCK_BYTES = 4 << 20
 HASHED_WORDS = 1 << 17
@@ -82,20 +84,27 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, lis
             yield Words(texts[low:high], languages[low:high]), languages[low:high]
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A table with a bit for the hash of every word and pair of words found often enough;
-    few others share a bit with one."""
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _ in _word_blocks(batches):
-            pairs = words.longer(words.first, 1)[words.pair]
-            phrase, seen = np.unique(np.concatenate([words.first, pairs]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"phrase": phrase.view(np.int64), "seen": seen.astype(np.int64)})
-
-    seen = texts.mapInArrow(counts, "phrase bigint, seen bigint").groupBy("phrase").agg(F.sum("seen").alias("seen"))
+def _by_group(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list, list[list[bytes]]]]:
+    """The first ``keys`` columns and the pieces in the others of rows that follow each other
+    with equal keys."""
+    key, pieces = None, []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[:keys] != key:
+                if pieces:
+                    yield key, pieces
+                key, pieces = row[:keys], [[] for _ in row[keys:]]
+            for held, piece in zip(pieces, row[keys:]):
+                held.append(piece)
+    if pieces:
+        yield key, pieces
+
+
+def _bit_table(phrases: DataFrame) -> np.ndarray:
+    """A table of fixed size with a bit for each ``phrase``; few others share a bit with one."""
     slot = F.shiftrightunsigned("phrase", 64 - (TABLE_LONGS.bit_length() - 1)).alias("slot")
     bit = F.expr("shiftleft(1L, cast(phrase & 63 as int))")
-    filled = seen.filter(F.col("seen") >= least).groupBy(slot).agg(F.bit_or(bit).alias("bits")).toArrow()
+    filled = phrases.groupBy(slot).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(TABLE_LONGS, np.int64)
     table[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
     return table.view(np.uint64)
@@ -106,18 +115,52 @@ def _in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[slot.astype(np.int64)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def suffixes(texts: DataFrame, least: int, longest: int) -> DataFrame:
-    """(lang, suffix, seen): the suffixes with how often each was seen in a block of texts.
+def frequent_phrases(texts: DataFrame, least: int, groups: int) -> DataFrame:
+    """(phrase, seen): the hashes of all words and pairs of words found often enough."""
 
-    Words that are too rare are counted together, as a null suffix.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(k << 64) // groups for k in range(1, groups)], np.uint64)
+        for words, _ in _word_blocks(batches):
+            pairs = words.longer(words.first, 1)[words.pair]
+            phrase, seen = np.unique(np.concatenate([words.first, pairs]), return_counts=True)
+            cuts = np.searchsorted(phrase, edges)
+            parts = [[piece.tobytes() for piece in np.split(column, cuts)] for column in (phrase, seen)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(groups), pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], names=["group", "phrases", "seen"]
+            )
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in _by_group(batches, 1):
+            phrases, seen = (np.frombuffer(b"".join(column), np.int64) for column in pieces)
+            order = np.argsort(phrases)
+            phrases = phrases[order]
+            begins = np.flatnonzero(np.diff(phrases, prepend=~phrases[:1]))
+            if len(begins):
+                total = np.add.reduceat(seen[order], begins)
+                often = total >= least
+                yield pa.RecordBatch.from_pydict({"phrase": phrases[begins[often]], "seen": total[often]})
+
+    counted = texts.mapInArrow(count, "group bigint, phrases binary, seen binary")
+    dealt = counted.repartition(groups, "group").sortWithinPartitions("group")
+    return materialize(dealt.mapInArrow(add_up, "phrase bigint, seen bigint"), "frequent-phrases")
+
+
+def suffixes(texts: DataFrame, least: int, longest: int, groups: int) -> DataFrame:
+    """(group, lang, suffixes, seen, rare): the suffixes that a block of texts has for a group,
+    one per line, how often it has each, and the number of its words that are too rare."""
+    frequent = frequent_phrases(texts, least, groups)
+    sc = texts.sparkSession.sparkContext
+    shared = sc.broadcast(_bit_table(frequent))
+    too_large = sc.broadcast(_bit_table(frequent.filter(F.col("seen") > GROUP_BYTES // 8)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for words, languages in _word_blocks(batches):
+            names, lang = np.unique(np.array(languages, object), return_inverse=True)
             known = _in_table(table, words.first)
-            goes_on = words.pair & _in_table(table, words.longer(words.first, 1))
+            pair = words.longer(words.first, 1)
+            goes_on = words.pair & _in_table(table, pair)
+            group = np.where(known & goes_on & _in_table(too_large.value, words.first), pair, words.first) % np.uint64(groups)
             phrase, size = words.first, np.zeros(len(known), np.int64)
             alive = known
             for k in range(1, longest):
@@ -127,98 +170,78 @@ def suffixes(texts: DataFrame, least: int, longest: int) -> DataFrame:
             at = np.flatnonzero(known)
             _, one, seen = np.unique(phrase[at], return_index=True, return_counts=True)
             at = at[one]
+            place = lang[words.row[at]] * groups + group[at].astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            at, seen, place = at[order], seen[order], place[order]
             found = [words.text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at + size[at]].tolist())]
-            rare = np.bincount(words.row[~known], minlength=len(languages))
+            edges = np.r_[np.flatnonzero(np.diff(place, prepend=-1)), len(place)].tolist()
+            places = place[edges[:-1]]
+            spans = list(zip(edges, edges[1:]))
+            rare = np.bincount(lang[words.row[~known]], minlength=len(names))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(languages, pa.string()).take(pa.array(np.r_[words.row[at], np.arange(len(languages))])),
-                    pa.array(found + [None] * len(languages), pa.binary()).cast(pa.string()),
-                    pa.array(np.concatenate([seen, rare]), pa.int64()),
+                    pa.array(np.r_[places % groups, np.zeros(len(names), np.int64)]),
+                    pa.array([*names[places // groups], *names], pa.string()),
+                    pa.array([b"\n".join(found[a:b]) for a, b in spans] + [None] * len(names), pa.binary()),
+                    pa.array([seen[a:b].tobytes() for a, b in spans] + [None] * len(names), pa.binary()),
+                    pa.array(np.r_[np.zeros(len(places), np.int64), rare]),
                 ],
-                names=["lang", "suffix", "seen"],
+                names=["group", "lang", "suffixes", "seen", "rare"],
             )
 
-    return texts.mapInArrow(cut, "lang string, suffix string, seen bigint")
-
-
-def grouped_by_budget(rows: DataFrame, budget: int) -> DataFrame:
-    """``rows`` with the group whose subtree each suffix belongs to."""
-    word = F.substring_index("suffix", " ", 1)
-    sizes = rows.groupBy("lang", word.alias("first")).agg(F.count(F.lit(1)).alias("rows"))
-    spread = F.pmod(F.xxhash64("first"), F.lit(64))
-    before = Window.partitionBy("lang", spread).orderBy("first")
-    place = F.xxhash64("lang", spread, F.floor(F.sum("rows").over(before) / budget))
-    parts = F.ceil(F.col("rows") / budget)
-    sizes = materialize(sizes.select(F.col("lang").alias("of"), "first", parts.alias("parts"), place.alias("place")), "prefix-groups")
-    second = F.substring_index(F.substring_index("suffix", " ", 2), " ", -1)
-    lengthened = F.when(F.col("parts") > 1, F.xxhash64("first", F.pmod(F.xxhash64(second), "parts")))
-    same = (F.col("lang") == F.col("of")) & (word == F.col("first"))
-    return rows.join(sizes, same).select(F.xxhash64("place", lengthened).alias("group"), "lang", "suffix", "seen")
+    return texts.mapInArrow(cut, "group bigint, lang string, suffixes binary, seen binary, rare bigint")
 
 
-def subtree_totals(leaves: pa.Table, least: int, longest: int) -> pa.RecordBatch:
-    """(lang, phrase, seen) of the nodes of a tree from its leaves (lang, suffix, seen).
+def subtree_totals(text: bytes, seen: np.ndarray, least: int, longest: int) -> tuple[list[bytes], np.ndarray]:
+    """The phrases and totals of the nodes of a tree from its leaves, one suffix per line.
 
     The leaves are sorted by the path that leads to them, so that those below a node follow
     each other. Nodes of more than one word are left out when too rare.
     """
-    suffix = leaves["suffix"].combine_chunks()
-    offsets = np.frombuffer(suffix.buffers()[1], np.int32)[suffix.offset : suffix.offset + len(suffix) + 1].astype(np.int64)
-    text = suffix.buffers()[2]
-    data = np.frombuffer(text, np.uint8)[: offsets[-1]]
-    spaces = offsets[0] + np.flatnonzero(data[offsets[0] :] == 0x20)
-    starts, ends = np.sort(np.r_[offsets[:-1], spaces + 1]), np.sort(np.r_[spaces, offsets[1:]])
-    first = np.searchsorted(starts, offsets)
+    data = np.frombuffer(text, np.uint8)
+    ends = np.r_[np.flatnonzero((data == 0x20) | (data == 0x0A)), len(data)]
+    starts = np.r_[0, ends[:-1] + 1]
+    first = np.r_[0, np.flatnonzero(data[ends[:-1]] == 0x0A) + 1, len(starts)]
     hashes = word_hashes(data, starts, ends)
-    languages = leaves["lang"].combine_chunks().dictionary_encode()
-    paths = [mixed(languages.indices.to_numpy().astype(np.uint64) + np.uint64(1))]
+    paths = [np.ones(len(seen), np.uint64)]
     for depth in range(longest):
         at = np.minimum(first[:-1] + depth, len(starts) - 1)
-        paths.append(np.where(first[:-1] + depth < first[1:], mixed(paths[-1] * np.uint64(BASE) + hashes[at]), np.uint64(0)))
+        longer = mixed(paths[-1] * np.uint64(BASE) + hashes[at])
+        paths.append(np.where(first[:-1] + depth < first[1:], longer, np.uint64(0)))
     order = np.lexsort(paths[:0:-1])
-    seen = leaves["seen"].to_numpy()[order]
-    rows, phrases, totals = [], [], []
+    seen = seen[order]
+    phrases, totals = [], []
     for depth, path in enumerate(paths[1:]):
         path = path[order]
         begins = np.flatnonzero(np.diff(path, prepend=~path[:1]))
         total = np.add.reduceat(seen, begins)
         kept = (path[begins] != 0) & ((total >= least) | (depth == 0))
-        row = order[begins[kept]]
-        rows.append(row)
+        word = first[order[begins[kept]]]
+        phrases.extend(text[a:b] for a, b in zip(starts[word].tolist(), ends[word + depth].tolist()))
         totals.append(total[kept])
-        spans = zip(offsets[row].tolist(), ends[first[row] + depth].tolist())
-        phrases.extend(text[a:b].to_pybytes() for a, b in spans)
-    lang = languages.take(pa.array(np.concatenate(rows))).dictionary_decode()
-    found = [lang, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.concatenate(totals), pa.int64())]
-    return pa.RecordBatch.from_arrays(found, names=["lang", "phrase", "seen"])
+    return phrases, np.concatenate(totals)
 
 
-def phrase_counts(texts: DataFrame, least: int = LEAST, longest: int = LONGEST, budget: int = GROUP_SUFFIXES) -> DataFrame:
+def phrase_counts(texts: DataFrame, least: int = LEAST, longest: int = LONGEST, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(lang, phrase, n_words, seen) of every phrase of up to ``longest`` words that occurs at
     least ``least`` times in its language; the phrase "" has the number of all words."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaves: list[pa.RecordBatch] = []
-        group = None
-        for batch in batches:
-            groups = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
-            for a, b in zip(edges, edges[1:]):
-                if leaves and a < b and groups[a] != group:
-                    yield subtree_totals(pa.Table.from_batches(leaves), least, longest)
-                    leaves = []
-                if a < b:
-                    group = groups[a]
-                    leaves.append(batch.slice(a, b - a))
-        if leaves:
-            yield subtree_totals(pa.Table.from_batches(leaves), least, longest)
-
-    found = materialize(suffixes(texts, least, longest), "suffixes")
-    dealt = grouped_by_budget(found.filter("suffix is not null"), budget)
-    nodes = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(build, "lang string, phrase string, seen bigint")
+        for (_, lang), (leaves, seen) in _by_group(batches, 2):
+            phrases, totals = subtree_totals(b"\n".join(leaves), np.frombuffer(b"".join(seen), np.int64), least, longest)
+            found = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(totals)]
+            yield pa.RecordBatch.from_arrays(found, names=["lang", "phrase", "seen"])
+
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = 1 + size // group_bytes
+    found = materialize(suffixes(texts, least, longest, groups), "suffixes")
+    dealt = found.filter("suffixes is not null").select("group", "lang", "suffixes", "seen")
+    dealt = dealt.repartition(groups, "group", "lang").sortWithinPartitions("group", "lang")
+    nodes = materialize(dealt.mapInArrow(build, "lang string, phrase string, seen bigint"), "subtree-nodes")
     counts = nodes.groupBy("lang", "phrase").agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= least)
-    # Every word begins one suffix, so their number is that of all words.
-    counts = counts.union(found.groupBy("lang").agg(F.sum("seen").alias("seen")).select("lang", F.lit(""), "seen"))
+    # Words that are too rare for the table of phrases still count as words of their language.
+    words = nodes.filter(~F.contains("phrase", F.lit(" "))).select("lang", "seen").union(found.select("lang", F.col("rare").alias("seen")))
+    counts = counts.union(words.groupBy("lang").agg(F.sum("seen").alias("seen")).select("lang", F.lit(""), "seen"))
     n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return counts.select("lang", "phrase", n_words.alias("n_words"), "seen")
 
@@ -228,7 +251,7 @@ def collocations(
     least: int = LEAST,
     most: int = MOST_PER_LANGUAGE,
     percent_within: int = PERCENT_WITHIN,
-    budget: int = GROUP_SUFFIXES,
+    group_bytes: int = GROUP_BYTES,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
@@ -241,7 +264,7 @@ def collocations(
     language counts as "und", a null text as empty.
     """
     texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    counts = materialize(phrase_counts(texts, least, budget=budget), "phrase-counts")
+    counts = materialize(phrase_counts(texts, least, group_bytes=group_bytes), "phrase-counts")
     words = F.split("phrase", " ")
     candidates = counts.filter("n_words >= 2").select("lang", "phrase", "n_words", words.alias("words"), F.col("seen").alias("a"))
 

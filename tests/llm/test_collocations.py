@@ -52,10 +52,10 @@ def rows() -> list[tuple]:
     return rows + [(None, "en"), ("", "fr"), ("only once", "it"), ("of " * 3000, "en"), (" . ", None)]
 
 
-@pytest.mark.parametrize(("least", "most", "budget"), [(30, 2000, 500_000), (5, 40, 50)])
-def test_collocations_equal_plain_counts(spark, rows, least, most, budget):
+@pytest.mark.parametrize(("least", "most", "group_bytes"), [(30, 2000, 4 << 20), (5, 40, 2000)])
+def test_collocations_equal_plain_counts(spark, rows, least, most, group_bytes):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, phrase int").repartition(6)
-    got = collocations.collocations(docs, least=least, most=most, budget=budget).collect()
+    got = collocations.collocations(docs, least=least, most=most, group_bytes=group_bytes).collect()
     assert sorted(map(tuple, got)) == sorted(brute_force(rows, least, most))
 
 
