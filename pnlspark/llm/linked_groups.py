@@ -4,8 +4,8 @@ Two texts are linked when the intersection of their shingle sets is at least a g
 of their union. Texts that share no key are never compared, so the keys must be such that
 linked texts share one. A key may belong to a third of all texts: instead of all pairs of
 its texts, every text is compared with a few others of a different group, the groups that
-this links are merged, and so on until nothing more is linked. Only then are all pairs
-looked at that share a key, are still apart and may have the needed overlap.
+this links are merged, and so on until few of the compared texts are linked. Only then are
+all pairs looked at that share a key, are still apart and may have the needed overlap.
 
 A short mark of every set, one bit for each part of the shingles' range that holds an odd
 number of them, tells most other pairs apart before any text is read: two sets differ in
@@ -27,6 +27,7 @@ from pnlspark.sources.snapshot import materialize
 
 MARK_LONGS = 16
 PARTNERS = 2
+FEW_LINKS = 0.1
 
 
 def encoded(column: pa.Array) -> list[bytes]:
@@ -140,17 +141,16 @@ def linked_groups(
     marks = materialize(sets.select("id", "n", "mark").join(with_partners, "id", "left_semi"), "partner-marks")
     rows = held.withColumn("component", F.col("id"))
     merged = []
-    turn = 0
     while True:
-        rows = materialize(_open_keys(rows, turn), "open-keys")
-        links = materialize(linked(materialize(_partners(rows, marks, percent), "pairs"), texts, words, percent), "links")
-        if links.isEmpty():
-            break
+        rows = materialize(_open_keys(rows, len(merged)), "open-keys")
+        pairs = materialize(_partners(rows, marks, percent), "pairs")
+        links = materialize(linked(pairs, texts, words, percent), "links")
         rows, moved = _merge(rows, links)
         merged.append(moved)
-        turn += 1
+        if links.count() <= FEW_LINKS * pairs.count():
+            break
 
-    rows = materialize(rows.join(marks.select("id", "mark"), "id"), "open-keys")
+    rows = materialize(_open_keys(rows, len(merged)).join(marks.select("id", "mark"), "id"), "open-keys")
     x, y = rows.alias("x"), rows.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.id") < F.col("y.id")) & may_link("x", "y", percent)
     if possible is not None:
