@@ -1,12 +1 @@
 """Column expressions shared by the operators."""
-
-from pnlspark.functions.csv import field_value, header_names, raw_fields, raw_fields_by, unquote
-from pnlspark.functions.numbers import dollars, hours_text, is_plain_number
-from pnlspark.functions.text import contains_slot_number, digit_label, is_all_decimal_digits, strip_ws
-from pnlspark.functions.times import hours_between, parse_year_first
-
-__all__ = [
-    "contains_slot_number", "digit_label", "dollars", "field_value", "header_names",
-    "hours_between", "hours_text", "is_all_decimal_digits", "is_plain_number",
-    "parse_year_first", "raw_fields", "raw_fields_by", "strip_ws", "unquote",
-]

@@ -22,10 +22,18 @@ def dollars(amount: Column) -> Column:
     """'$' then the amount with thousands separators and two decimals, sign after the '$'
     ('$-1,234.50'); a null amount prints '$nan'.
 
-    ``format_number`` rounds the exact double value half to even, like Python's format.
+    The exact value of the double is rounded, half to even, like Python's format. From 2**43
+    on a double is a whole number of 1/512 at most, so its decimal text would lose digits:
+    the whole part and the fraction are then written separately.
     """
     value = amount.cast("double")
-    return F.when(value.isNull(), F.lit("$nan")).otherwise(F.concat(F.lit("$"), F.format_number(value, 2)))
+    size = F.abs(value)
+    whole = F.floor(size)
+    cents = F.rint((size - whole) * 100).cast("long")
+    units = whole.cast("decimal(20,0)") + F.floor(cents / 100)
+    split = F.concat(F.when(value < 0, "-").otherwise(""), F.format_number(units, 0), F.lit("."), F.lpad((cents % 100).cast("string"), 2, "0"))
+    text = F.when((size >= 2.0**43) & (size < 2.0**62), split).otherwise(F.format_number(value, 2))
+    return F.when(value.isNull(), F.lit("$nan")).otherwise(F.concat(F.lit("$"), text))
 
 
 def hours_text(hours: Column) -> Column:

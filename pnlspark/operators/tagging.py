@@ -108,6 +108,28 @@ def tag_with_slots(df: DataFrame, slots_wide: DataFrame, out: str = "Strategy")
     return joined.withColumn(out, assigned_strategy(F.col("Comment"), supplied, names)).drop(*SLOT_NAME_COLUMNS)
 
 
+def slots_in_comment(comment: Column) -> Column:
+    """The slot numbers that stand as words in ``comment``, one bit each; 0 for null."""
+    bits = [F.when(contains_slot_number(comment, k), 1 << (k - 1)).otherwise(0) for k in range(1, SLOT_COUNT + 1)]
+    return F.coalesce(sum(bits[1:], bits[0]), F.lit(0)).cast("int")
+
+
+def aggregate_by_strategy(df: DataFrame, slots_wide: DataFrame, keys: list[Column | str], *aggs: Column) -> DataFrame:
+    """``aggs`` per file_id, ``keys`` and Strategy, but with several rows for a Strategy that
+    different slot numbers or supplied values lead to.
+
+    The rows of ``df`` have the Strategy as supplied. They are first aggregated by slot
+    numbers, and only then joined with their file's slot names, so a large file is never
+    gathered by the join.
+    """
+    parts = df.groupBy("file_id", *keys, F.col("Strategy").alias("_supplied"), slots_in_comment(F.col("Comment")).alias("_slots")).agg(*aggs)
+    joined = with_slots(parts, slots_wide)
+    names = [F.coalesce(F.col(c), F.lit("")) for c in SLOT_NAME_COLUMNS]
+    detected = F.coalesce(*[F.when((name != "") & (F.col("_slots").bitwiseAND(1 << k) != 0), name) for k, name in enumerate(names)], F.lit(UNLABELED))
+    strategy = F.when(any_named(names), detected).otherwise(F.coalesce("_supplied", F.lit(UNLABELED)))
+    return joined.withColumn("Strategy", strategy).drop("_supplied", "_slots", *SLOT_NAME_COLUMNS)
+
+
 def detect_strategy(df: DataFrame, strategies: Mapping[int, str], out: str = "Strategy") -> DataFrame:
     """Tag every row from one fixed set of slot names, e.g. ``{1: "Trend", 2: "Breakout"}``.
 

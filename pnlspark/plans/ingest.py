@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pnlspark.operators.clean import drop_incomplete
 from pnlspark.plans.journal import build_journal, export_files, file_accounts, journal_trades, per_upload, upload_slots
 from pnlspark.sources import export_lines as el
 from pnlspark.sources.snapshot import materialize
@@ -34,13 +35,13 @@ def ingest_raw(t: JournalTables, lines: DataFrame | None = None) -> RawIngest:
     ``export_lines``, once per run).
 
     The per-file layout and outcomes have one row per upload and are broadcast when
-    uploads are few. Parsed lines feed both the per-file outcome check and the conformed
-    rows; splitting a line is cheaper than storing and rereading it, so it is not stored.
+    uploads are few. Lines are split once: the parsed lines are stored, and feed both the
+    per-file outcome check and the conformed rows.
     """
     if lines is None:
         return t.memo("ingest_raw", lambda: ingest_raw(t, t.export_lines))
     layout = per_upload(t, el.detect_layout(lines))
-    parsed = el.parse_lines(lines, layout, keep_layout=True)
+    parsed = materialize(el.parse_lines(lines, layout, keep_layout=True), "parsed-lines")
     outcomes = per_upload(t, materialize(el.upload_outcomes(lines, t.uploads, layout, parsed), "outcomes"))
     accepted = outcomes.where(F.col("accepted")).select("file_id")
     kept = parsed.join(accepted, "file_id", "left_semi")
@@ -61,6 +62,14 @@ def all_journals(t: JournalTables, raw: RawIngest | None = None) -> DataFrame:
     return journal_trades(t).unionByName(raw.journal)
 
 
+def journal_keys(t: JournalTables, raw: RawIngest | None = None) -> DataFrame:
+    """(file_id, Ticket) of every journal row, without building the rows: every ticket of a
+    file's complete export rows is one row of its journal."""
+    raw = raw or ingest_raw(t)
+    parts = [drop_incomplete(rows).select("file_id", "Ticket") for rows in (t.trade_exports_raw, raw.conformed)]
+    return parts[0].unionByName(parts[1]).distinct()
+
+
 def loaded_uploads(t: JournalTables, raw: RawIngest | None = None) -> DataFrame:
     """Uploads that became journals: files of ``trade_exports`` plus accepted raw files,
     with ``account_id``, ``file_name`` and ``uploaded_at``."""
@@ -78,13 +87,12 @@ def current_uploads(loaded: DataFrame) -> DataFrame:
     )
 
 
-def current_journals(t: JournalTables, raw: RawIngest | None = None, journals: DataFrame | None = None) -> DataFrame:
+def current_journals(t: JournalTables, raw: RawIngest | None = None) -> DataFrame:
     """Each account's current journal with its source file name and its row count."""
-    if journals is None:
-        journals = all_journals(t) if raw is None else all_journals(t, raw)
     raw = raw or ingest_raw(t)
     current = current_uploads(loaded_uploads(t, raw))
-    counts = journals.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_trades"))
+    keys = current_journal_rows(t, journal_keys(t, raw), current)
+    counts = keys.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_trades"))
     return current.join(counts, "file_id", "left").select(
         "account_id", "file_id", "source_file", "uploaded_at", F.coalesce("n_trades", F.lit(0)).cast("long").alias("n_trades")
     )

@@ -22,16 +22,18 @@ from pnlspark.plans import ingest as ing
 from pnlspark.plans import report
 from pnlspark.plans.journal import (
     cleaned_trades,
+    daily_strategy_profit,
     export_files,
     file_accounts,
+    first_strategy_lines,
     journal_trades as _journal_trades,
     per_upload,
     upload_slots,
     with_source_file,
 )
-from pnlspark.plans.materialize import reuse
 from pnlspark.schema import JOURNAL_COLUMNS, SLOT_COUNT
 from pnlspark.sources import export_lines as el
+from pnlspark.sources.snapshot import materialize as reuse
 from pnlspark.sources.snapshot import ordered_for_write
 from pnlspark.sources.tables import JournalTables
 
@@ -418,14 +420,14 @@ def symbol_options(spark: SparkSession, root: str) -> DataFrame:
 def strategy_options(spark: SparkSession, root: str) -> DataFrame:
     """Strategy choices of every journal's filter."""
     t = _tables(spark, root)
-    return metrics.strategy_options(_journal_trades(t))
+    return metrics.strategy_options(first_strategy_lines(t))
 
 
 def strategy_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Strategy dropdown of every journal's table: stripped strategies in first-seen
     order, else the file's named slots in slot order, else '1' to '4'."""
     t = _tables(spark, root)
-    journal = _journal_trades(t)
+    journal = first_strategy_lines(t)
     value = strip_ws(F.col("Strategy"))
     tier1 = (
         journal.where(F.col("Strategy").isNotNull())
@@ -501,18 +503,18 @@ def profit_evolution_unclipped(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_daily_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Profit of every journal per close day and strategy."""
-    daily = equity.strategy_daily_pnl(filters.timed_trades(_journal_trades(_tables(spark, root))))
+    daily = equity.strategy_daily_pnl(daily_strategy_profit(_tables(spark, root)))
     return daily.select("file_id", "day", "Strategy", F.col("pnl").cast("double").alias("pnl"))
 
 
 def strategy_cumulative_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Running profit of every strategy on the days it traded."""
-    return equity.strategy_cumulative_pnl(filters.timed_trades(_journal_trades(_tables(spark, root))))
+    return equity.strategy_cumulative_pnl(daily_strategy_profit(_tables(spark, root)))
 
 
 def strategy_equity_curves(spark: SparkSession, root: str) -> DataFrame:
     """Equity curve of every strategy on every day of its journal's close span."""
-    return equity.strategy_equity_curves(_timed(_tables(spark, root)))
+    return equity.strategy_equity_curves(reuse(daily_strategy_profit(_tables(spark, root))))
 
 
 def total_equity_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -522,7 +524,7 @@ def total_equity_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Strategies of every journal ranked by final cumulative profit."""
-    return equity.strategy_ranking(filters.timed_trades(_journal_trades(_tables(spark, root))))
+    return equity.strategy_ranking(daily_strategy_profit(_tables(spark, root)))
 
 
 def symbol_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -556,8 +558,7 @@ def approx_profit_distribution(spark: SparkSession, root: str, accuracy: int = 1
 def profit_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Trades drawn as outlier points in every journal's box plot."""
     timed = _timed(_tables(spark, root))
-    box = distribution.profit_distribution(timed)
-    return distribution.profit_outliers(timed, box).select("file_id", "line_no", "Ticket", "Strategy", "Profit")
+    return distribution.profit_outliers(timed, distribution.boxes(timed)).select("file_id", "line_no", "Ticket", "Strategy", "Profit")
 
 
 # ---------------------------------------------------------------- trade table
@@ -604,14 +605,14 @@ def _edit_bound(t: JournalTables) -> int:
     return t.memo("edit_count", lambda: t.trade_edits.count())
 
 
-def _edit_context(t: JournalTables):
-    """Journals (stored once per run), restored edit rows and batch targets."""
+def _edit_targets(t: JournalTables) -> DataFrame:
+    """The batches' targets, found from the keys of journals alone."""
     raw = ing.ingest_raw(t)
-    journals = ing.all_journals(t)
-    loaded = ing.loaded_uploads(t, raw)
-    restored = edits.restore_profit(t.trade_edits, _edit_bound(t))
-    targets = edits.edit_targets(t.trade_edits, loaded, journals)
-    return journals, restored, targets
+    return t.memo("edit_targets", lambda: reuse(edits.edit_targets(t.trade_edits, ing.loaded_uploads(t, raw), ing.journal_keys(t, raw))))
+
+
+def _restored(t: JournalTables) -> DataFrame:
+    return edits.restore_profit(t.trade_edits, _edit_bound(t))
 
 
 def restore_profit(spark: SparkSession, root: str) -> DataFrame:
@@ -626,32 +627,36 @@ def restore_profit(spark: SparkSession, root: str) -> DataFrame:
 
 def edit_targets(spark: SparkSession, root: str) -> DataFrame:
     """The journal each edit batch updates, and whether it applies."""
-    t = _tables(spark, root)
-    _, _, targets = _edit_context(t)
-    return targets
+    return _edit_targets(_tables(spark, root))
 
 
-def apply_edit_batches(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge applied edit batches into the journals; write the edited journals as a new
-    snapshot and the rejected batches with their reason beside it."""
-    t = _tables(spark, root)
-    journals, restored, targets = _edit_context(t)
-    targets = reuse(targets)
+def _write_edited(t: JournalTables, out_dir: str | None = None) -> DataFrame:
+    """Every journal with its applied edits and all columns, written as a new snapshot; the
+    rejected batches are written beside it with their reason."""
+    targets = _edit_targets(t)
     others = tuple(c for c in JOURNAL_COLUMNS if c not in edits.MERGED_COLUMNS)
-    out = edits.apply_edit_batches(journals, restored, targets, _edit_bound(t), extra=others)
-    target = out_dir or new_run_dir(spark, "edited")
+    journals = ing.all_journals(t, ing.ingest_raw(t))
+    out = edits.apply_edit_batches(journals, _restored(t), targets, _edit_bound(t), extra=others)
+    target = out_dir or new_run_dir(t.spark, "edited")
     targets.where(F.col("status") != "applied").write.mode("overwrite").parquet(f"{target}/rejected")
     out.write.mode("overwrite").parquet(f"{target}/journal")
-    return spark.read.parquet(f"{target}/journal").select(*edits.MERGED_COLUMNS)
+    return t.spark.read.schema(out.schema).parquet(f"{target}/journal")
+
+
+def apply_edit_batches(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge applied edit batches into the journals; write the edited journals as a new
+    snapshot and the rejected batches with their reason beside it."""
+    return _write_edited(_tables(spark, root), out_dir).select(*edits.MERGED_COLUMNS)
 
 
 def carry_edits_forward(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every account's current journal with its earlier applied edits of strategies and
     comments put back, written with all columns as a new snapshot."""
     t = _tables(spark, root)
-    journals, _, targets = _edit_context(t)
-    current = ing.current_uploads(ing.loaded_uploads(t))
-    out = edits.carry_forward(ing.current_journal_rows(t, journals, current), t.trade_edits, targets)
+    raw = ing.ingest_raw(t)
+    current = ing.current_uploads(ing.loaded_uploads(t, raw))
+    rows = ing.current_journal_rows(t, ing.all_journals(t, raw), current)
+    out = edits.carry_forward(rows, t.trade_edits, _edit_targets(t))
     target = out_dir or new_run_dir(spark, "carried")
     out.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(
@@ -659,27 +664,28 @@ def carry_edits_forward(spark: SparkSession, root: str, out_dir: str | None = No
     )
 
 
+def _write_replacements(t: JournalTables, out_dir: str | None = None) -> DataFrame:
+    """Batches with no journal to update, written as journals of their own: the rows as sent
+    and, as ``Amount``, ``Result`` and ``Symbol``, the columns that a report needs."""
+    rows = edits.replacement_rows(_restored(t), _edit_targets(t), _edit_bound(t))
+    amount = F.when(F.col("carries"), F.col("Profit").try_cast("decimal(24,8)")).otherwise(F.lit(0))
+    out = clean.fill_missing_columns(rows.withColumn("Amount", amount).withColumn("Result", clean.sign_outcome(F.col("Amount"))))
+    target = out_dir or new_run_dir(t.spark, "replaced")
+    out.write.mode("overwrite").parquet(target)
+    return t.spark.read.schema(out.schema).parquet(target)
+
+
 def replace_with_edits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Batches with no journal to update become the account's journal; written as such."""
-    t = _tables(spark, root)
-    _, restored, targets = _edit_context(t)
-    out = edits.replacement_rows(restored, targets, _edit_bound(t)).drop("carries")
-    target = out_dir or new_run_dir(spark, "replaced")
-    out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return _write_replacements(_tables(spark, root), out_dir).drop("carries", "Amount", "Result", "Symbol")
 
 
 def fill_missing_columns(spark: SparkSession, root: str) -> DataFrame:
     """Replacement journals completed as the report does: default Profit, outcome from
     sign, Strategy as sent, Symbol 'Unknown'."""
-    t = _tables(spark, root)
-    _, restored, targets = _edit_context(t)
-    rows = edits.replacement_rows(restored, targets, _edit_bound(t))
+    rows = _write_replacements(_tables(spark, root))
     profit = F.when(F.col("carries"), F.col("Profit")).otherwise(F.lit(0.0))
-    return rows.select(
-        "edit_id", "Ticket", profit.alias("Profit"), clean.sign_outcome(profit).alias("Result"), "Strategy",
-        F.lit("Unknown").alias("Symbol"),
-    )
+    return rows.select("edit_id", "Ticket", profit.alias("Profit"), clean.sign_outcome(profit).alias("Result"), "Strategy", "Symbol")
 
 
 # ---------------------------------------------------------------- report
@@ -692,12 +698,31 @@ def dashboard_report(
     mode: str = "none",
     selection: Sequence[str] = (),
     period: str = "D",
+    file_id: int | None = None,
 ) -> DataFrame:
-    """The dashboard refresh of every journal under one set of controls, as one long
-    table of figures (file_id, section, bucket, label, value)."""
+    """The dashboard refresh of every journal, or of one, under one set of controls, as one
+    long table of figures (file_id, section, bucket, label, value)."""
     t = _tables(spark, root)
-    journal = reuse(_journal_trades(t))
-    return report.report_lines(report.dashboard_report(journal, outcome, mode, list(selection), period))
+    journal, files = _journal_trades(t), export_files(t)
+    if file_id is not None:
+        journal, files = (df.where(F.col("file_id") == file_id) for df in (journal, files))
+    return report.journal_report(reuse(journal), files, outcome, mode, list(selection), period)
+
+
+def edited_journal_report(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard refresh of every journal after its table edits, from the stored edited
+    journals."""
+    edited = _write_edited(_tables(spark, root))
+    journal = edited.withColumn("Profit", F.col("Amount"))
+    return report.journal_report(journal, journal.select("file_id").distinct())
+
+
+def replacement_journal_report(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard refresh of accounts whose journal is a sent edit batch, from the stored
+    replacement journals. These have no times, so there are no series."""
+    keys = ("batch_id", "account_id")
+    journal = _write_replacements(_tables(spark, root)).withColumn("Profit", F.col("Amount"))
+    return report.journal_report(journal, journal.select(*keys).distinct(), keys=keys, row="edit_id")
 
 
 def ingest_new_uploads_restartable(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pnlspark.operators.clean import process_trades
 from pnlspark.operators.filters import timed_trades
 from pnlspark.operators.sizing import broadcast_within
-from pnlspark.operators.tagging import slots_at, tag_with_slots
+from pnlspark.operators.tagging import aggregate_by_strategy, slots_at, tag_with_slots
 from pnlspark.schema import JOURNAL_COLUMNS
 from pnlspark.sources.tables import JournalTables
 
@@ -45,8 +45,17 @@ def cleaned_trades(t: JournalTables) -> DataFrame:
     return t.memo("cleaned_trades", lambda: process_trades(t.trade_exports_raw).drop("Strategy"))
 
 
-def timed_journal(t: JournalTables) -> DataFrame:
-    return timed_trades(journal_trades(t))
+def daily_strategy_profit(t: JournalTables) -> DataFrame:
+    """(file_id, CloseTime, Strategy, Profit): the timed trades of a journal added up by close
+    day and strategy. A day and strategy can have a few rows."""
+    trades = timed_trades(process_trades(t.trade_exports_raw))
+    day = F.to_date("CloseTime").alias("CloseTime")
+    return aggregate_by_strategy(trades, upload_slots(t), [day], F.sum("Profit").alias("Profit"))
+
+
+def first_strategy_lines(t: JournalTables) -> DataFrame:
+    """(file_id, Strategy, line_no): the first lines of each strategy of a journal."""
+    return aggregate_by_strategy(process_trades(t.trade_exports_raw), upload_slots(t), [], F.min("line_no").alias("line_no"))
 
 
 def export_files(t: JournalTables) -> DataFrame:

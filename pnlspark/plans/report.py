@@ -1,90 +1,91 @@
-"""The dashboard refresh: every figure of the report for a set of controls, as lazy
-DataFrames planned by Catalyst.
+"""The dashboard refresh: every figure of a journal's report under one set of controls.
 
 KPIs and the win/loss split count untimed trades; the period series, equity curves, box
-plot and table use timed trades only, so the net profit can differ from the equity total.
-The report is computed for every journal at once (keyed by ``file_id``); restricting the
-journal rows to one ``file_id`` first gives one user's dashboard, and the filter reaches
-the Parquet scan of a stored journal table.
+plot and trade table use timed trades only, so the net profit can differ from the equity
+total. The report is computed for all given journals at once.
+
+All figures come as one long table (the journal's keys, section, bucket, label, value):
+
+| section | bucket | label | value |
+| --- | --- | --- | --- |
+| kpi | '' | name of the KPI | the KPI |
+| split | '' | wins, losses, win_pct, loss_pct | count or share |
+| period | first day of the bar | win_pl, loss_pl | height of the bar |
+| equity | day | strategy | its cumulative profit |
+| total | day | '' | cumulative profit of all strategies |
+| box | n, q1, median, q3, lower_whisker, upper_whisker | strategy | the statistic |
+| outlier | row of the trade | strategy | its profit |
+| trade | row of the trade | strategy, '' for none | its profit |
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from functools import reduce
 
-from pnlspark.operators import distribution, equity, filters, metrics, periods, statement
-from pnlspark.operators.filters import apply_controls
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-SECTION_SCHEMA = "file_id BIGINT, section STRING, bucket DATE, label STRING, value DOUBLE"
+from pnlspark.operators import distribution, equity, filters, metrics, periods
 
+SPLIT_COLUMNS = ("wins", "losses", "win_pct", "loss_pct")
+BOX_COLUMNS = ("n", *distribution.QUARTILES, *distribution.WHISKERS)
 
-def dashboard_report(
-    journal: DataFrame,
-    outcome: str = "all",
-    mode: str = "none",
-    selection=None,
-    period: str = "D",
-    page: int = 0,
-    page_size: int = 10,
-) -> dict[str, DataFrame]:
-    """All figures of the dashboard under the given controls, keyed by figure name."""
-    kept = apply_controls(journal, outcome, mode, selection)
-    timed = filters.timed_trades(kept)
-    table = statement.trade_table(timed)
-    box = distribution.profit_distribution(timed)
-    return {
-        "kpis": metrics.kpi_summary(kept),
-        "win_loss": metrics.win_loss_split(kept),
-        "profit_evolution": periods.profit_evolution(timed, period, clip_edges=True),
-        "strategy_equity": equity.strategy_equity_curves(timed),
-        "total_equity": equity.total_equity_from_timed(timed),
-        "strategy_ranking": equity.strategy_ranking(timed),
-        "profit_box": box,
-        "profit_outliers": distribution.profit_outliers(timed, box),
-        "trade_page": statement.trade_page(statement.trade_statement(table), page, page_size),
-    }
 
+def _lines(df: DataFrame, keys: Sequence[str], section: str, bucket: Column | str, label: Column | str, value: str) -> DataFrame:
+    """One figure per row of ``df``."""
+    bucket, label = (F.col(c) if isinstance(c, str) else c for c in (bucket, label))
+    return df.select(
+        *keys,
+        F.lit(section).alias("section"),
+        bucket.cast("string").alias("bucket"),
+        label.alias("label"),
+        F.col(value).cast("double").alias("value"),
+    )
 
-def _label(label_col: str | None, value_name: str, many: bool):
-    if label_col is None:
-        return F.lit(value_name)
-    return F.concat_ws(":", F.col(label_col), F.lit(value_name)) if many else F.col(label_col)
 
+def _unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per column, its name in ``name``."""
+    doubles = [F.col(c).cast("double").alias(c) for c in columns]
+    return df.select(*ids, *doubles).unpivot(list(ids), list(columns), "name", "value")
 
-def _stack(df: DataFrame, keys: list[str], section: str, bucket: str | None, label_col: str | None, values: list[str]):
-    many = len(values) > 1
-    parts = F.explode(
-        F.array(
-            *[
-                F.struct(_label(label_col, v, many).alias("label"), F.col(v).cast("double").alias("value"))
-                for v in values
-            ]
-        )
-    )
-    b = F.col(bucket) if bucket else F.lit(None).cast("date")
-    return df.select(*keys, F.lit(section).alias("section"), b.alias("bucket"), parts.alias("_p")).select(
-        *keys, "section", "bucket", F.col("_p.label").alias("label"), F.col("_p.value").alias("value")
-    )
 
+def journal_report(
+    journal: DataFrame,
+    groups: DataFrame,
+    outcome: str = "all",
+    mode: str = "none",
+    selection: Sequence[str] = (),
+    period: str = "D",
+    keys: Sequence[str] = ("file_id",),
+    row: str = "line_no",
+) -> DataFrame:
+    """The report of every journal in ``groups`` (its keys); one without rows under these
+    controls has KPIs and shares of zero.
 
-def report_lines(report: dict[str, DataFrame]) -> DataFrame:
-    """The numeric figures of a report as one long table
-    (file_id, section, bucket, label, value), e.g. for export or display."""
-    k = ["file_id"]
+    ``row`` names the column that tells the rows of a journal apart. A journal without a
+    CloseTime column has no series, and all its rows count as trades of the table. Rows
+    with a null Strategy are left out of curves and boxes.
+    """
+    keys = list(keys)
+    none = F.lit("")
+    kept = filters.apply_controls(journal, outcome, mode, selection)
     parts = [
-        _stack(report["kpis"], k, "kpis", None, None, list(metrics.KPI_COLUMNS)),
-        _stack(report["win_loss"], k, "win_loss", None, None, ["wins", "losses", "win_pct", "loss_pct"]),
-        _stack(report["profit_evolution"], k, "profit_evolution", "bucket", None, ["win_pl", "loss_pl"]),
-        _stack(report["strategy_equity"], k, "strategy_equity", "day", "Strategy", ["cum_pl"]),
-        _stack(report["total_equity"], k, "total_equity", "day", None, ["total_pl"]),
-        _stack(report["strategy_ranking"], k, "strategy_ranking", None, "Strategy", ["final_pl"]),
-        _stack(
-            report["profit_box"], k, "profit_box", None, "Strategy",
-            ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker"],
-        ),
+        _lines(_unpivot(metrics.kpi_summary(kept, keys, groups), keys, metrics.KPI_COLUMNS), keys, "kpi", none, "name", "value"),
+        _lines(_unpivot(metrics.win_loss_split(kept, keys, groups), keys, SPLIT_COLUMNS), keys, "split", none, "name", "value"),
+    ]
+    if "CloseTime" in journal.columns:
+        kept = filters.timed_trades(kept)
+        bars = _unpivot(periods.profit_evolution(kept, period), [*keys, "bucket"], ("win_pl", "loss_pl"))
+        parts += [
+            _lines(bars, keys, "period", "bucket", "name", "value"),
+            _lines(equity.strategy_equity_curves(kept), keys, "equity", "day", "Strategy", "cum_pl"),
+            _lines(equity.total_equity_from_timed(kept), keys, "total", "day", none, "total_pl"),
+        ]
+    found = distribution.boxes(kept, [*keys, "Strategy"])
+    parts += [
+        _lines(_unpivot(found.box, [*keys, "Strategy"], BOX_COLUMNS), keys, "box", "name", "Strategy", "value"),
+        _lines(distribution.profit_outliers(kept, found), keys, "outlier", row, "Strategy", "Profit"),
+        _lines(kept, keys, "trade", row, F.coalesce("Strategy", none), "Profit"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -106,11 +106,11 @@ def test_quartiles_and_whiskers(spark, approx):
     if not approx:
         assert (box.q1, box.median, box.q3) == (2.5, 4.5, 6.5)
         assert (box.lower_whisker, box.upper_whisker) == (1.0, 12.0)
-    assert distribution.profit_outliers(timed, fn(timed)).count() == 0
+    assert distribution.profit_outliers(timed, distribution.boxes(timed)).count() == 0
     timed13 = _timed(spark, closes, [1, 2, 3, 4, 5, 6, 7, 13])
     box13 = distribution.profit_distribution(timed13).first()
     assert box13.upper_whisker == 7.0
-    assert [float(r.Profit) for r in distribution.profit_outliers(timed13, distribution.profit_distribution(timed13)).collect()] == [13.0]
+    assert [float(r.Profit) for r in distribution.profit_outliers(timed13, distribution.boxes(timed13)).collect()] == [13.0]
 
 
 def test_type5_quartiles_against_brute_force(spark):
@@ -160,10 +160,11 @@ def test_strategy_options_and_catalog_order(spark):
 
 def test_statement_strings(spark):
     df = spark.createDataFrame(
-        [(-1234.5, 0.25), (None, None), (0.125, -1.0), (2.675, 2.5)], "Profit DOUBLE, Duration_Hours DOUBLE"
+        [(-1234.5, 0.25), (None, None), (0.125, -1.0), (2.675, 2.5), (-1000000000000000.25, 0.0), (8796093022208.998, 0.0)], "Profit DOUBLE, Duration_Hours DOUBLE"
     )
     got = [(r.ProfitStr, r.Duration_HoursStr) for r in statement.trade_statement(df).collect()]
-    assert got == [("$-1,234.50", "0.2h"), ("$nan", ""), ("$0.12", "-1.0h"), ("$2.67", "2.5h")]
+    assert got == [("$-1,234.50", "0.2h"), ("$nan", ""), ("$0.12", "-1.0h"), ("$2.67", "2.5h"),
+                   ("$-1,000,000,000,000,000.25", "0.0h"), ("$8,796,093,022,209.00", "0.0h")]
 
 
 def test_restore_profit(spark):
@@ -220,14 +221,16 @@ def test_asof_join_against_brute_force(spark):
                 assert got[i] == want, (i, forward, strict)
 
 
-def test_trade_page_uses_group_limit(spark):
+def test_trade_page(spark):
     df = spark.createDataFrame([(f, n) for f in (1, 2) for n in range(1, 30)], "file_id BIGINT, line_no INT")
     page = statement.trade_page(df, page=1, size=10)
     assert sorted((r.file_id, r.position, r.line_no) for r in page.collect()) == [
         (f, p, p) for f in (1, 2) for p in range(11, 21)
     ]
-    plan = page._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    lines = spark.range(1, 60_001).selectExpr("if(id % 5 = 0, 2L, 1L) as file_id", "cast(2 * id as int) as line_no")
+    deep = statement.trade_page(lines, page=4000, size=10).collect()
+    assert sorted((r.file_id, r.position) for r in deep) == [(1, p) for p in range(40_001, 40_011)]
+    assert min(r.line_no for r in deep) == 2 * 50_001
 
 
 def test_timed_columns_cover_reports():
@@ -285,7 +288,7 @@ def test_snapshot_round_trip(spark):
     assert read_snapshot(spark, path).count() == 1
 
 
-def test_exact_quartiles_of_large_groups_use_brackets(spark):
+def test_exact_quartiles_of_large_groups(spark):
     rng = random.Random(23)
     rows, want = [], {}
     for g in range(3):
@@ -305,6 +308,31 @@ def test_exact_quartiles_of_large_groups_use_brackets(spark):
     df = spark.createDataFrame(rows, TIMED_SCHEMA.replace("DECIMAL(24,8)", "INT")).withColumn(
         "Profit", F.col("Profit").cast("decimal(24,8)")
     )
-    got = {r.file_id: (r.q1, r.median, r.q3) for r in distribution.profit_distribution(df, accuracy=20).collect()}
+    got = {r.file_id: (r.q1, r.median, r.q3) for r in distribution.profit_distribution(df).collect()}
     for g, w in want.items():
         assert got[g] == pytest.approx(w)
+
+
+def test_values_on_a_fence_are_inside(spark):
+    profits = ["-0.2", "0.1", "0.1", "0.2", "0.2", "0.3", "0.3", "0.3"]
+    timed = _timed(spark, [dt.datetime(2024, 1, 2)] * 8, profits)
+    found = distribution.boxes(timed)
+    assert distribution.as_doubles(found.box).first().lower_whisker == -0.2
+    assert distribution.profit_outliers(timed, found).count() == 0
+
+
+def test_a_group_with_most_rows_is_split_into_ranges(spark):
+    rows = spark.range(20_000).selectExpr(
+        "if(id % 5 = 0, 2L, 1L) as file_id", "'S' as Strategy", "cast(id * 7919 % 20011 as decimal(24,8)) as Profit"
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # keep the small ranges of this table apart
+    try:
+        found = distribution.boxes(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [r["count"] for r in found.values.where("file_id = 1").groupBy("range").count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 8_000
+    for file_id, n in ((1, 16_000), (2, 4_000)):
+        values = sorted(i * 7919 % 20011 for i in range(20_000) if (i % 5 == 0) == (file_id == 2))
+        box = found.box.where(F.col("file_id") == file_id).first()
+        assert (box.n, float(box.median)) == (n, (values[n // 2 - 1] + values[n // 2]) / 2)
