@@ -28,9 +28,11 @@ LEFT_OUT = frozenset(
 )
 # Words in a class, an id or a role that mark what surrounds an article.
 SURROUNDINGS = re.compile(
-    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)(?<!\bwithout)[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav|navigation|navbar|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|replies|share|sharing|"
-    r"social|related|recommended|complementary|contentinfo|search)(?:$|[\s_-])",
+    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)(?<!\bwithout)[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|"
+    r"nav|navigation|navbar|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|replies|"
+    r"related|recommended|complementary|contentinfo|"
+    r"(?:notice|search|share|sharing|social)(?=$|\s|[_-](?:area|bar|block|box|buttons?|container|form|icons?|inner|links?|list|menu|message|"
+    r"panel|section|text|tools?|widget|wrap|wrapper)(?:$|[\s_-])))(?:$|[\s_-])",
     re.I,
 )
 # Such elements often hold articles or more text than the page's own article does.
@@ -45,7 +47,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 TEXT_ONLY = frozenset("script style textarea title noscript iframe".split())
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)", re.S
 )
 NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I | re.S)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,7 @@ from pnlspark.sources.snapshot import materialize
 
 SEQUENCE_TOKENS = 2048
 UNIT = 64
+LONG_BLANK = 100_000
 END_OF_DOCUMENT = 1
 # How byte-level tokenizers split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,7 +40,8 @@ class TextEncoder:
 
     The file's vocabulary, whose ids follow the order of its merges, runs in the tiktoken
     library, which gives the same ids in a fraction of the time. Texts that hold a special
-    token's string go to the tokenizer itself.
+    token's string or very much white space in a row, where that library gives up, go to the
+    tokenizer itself.
     """
 
     def __init__(self, spec: str):
@@ -51,11 +54,16 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self.specials):
+        if any(s in text for s in self.specials) or longest_blank(text) >= LONG_BLANK:
             return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return packed(self.fast.encode_ordinary(text))
 
 
+def longest_blank(text: str) -> int:
+    """The length of the longest run of white space, or 0 where it can't be a long one."""
+    return max((len(m[0]) for m in re.finditer(r"\s+", text)), default=0) if len(text) >= LONG_BLANK else 0
+
+
 def byte_letters() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for: printable Latin-1
     characters for themselves, those from 256 on for the other bytes in order."""
