@@ -134,4 +134,4 @@ def apply_edits_stream(source: DataFrame, t: JournalTables, state_dir: str) -> D
     }
     seed(spark, state_dir, start, "account_id")
     run_stream(source, state_dir, "account_id", refresh)
-    return read_output(spark, state_dir, "journal").drop("account_id")
+    return read_output(spark, state_dir, "journal").drop("account_id", "Amount")
