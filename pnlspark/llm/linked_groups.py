@@ -77,7 +77,13 @@ def name_groups(sets: DataFrame, first: DataFrame, groups: DataFrame) -> DataFra
 
 
 def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (a, b, ...) whose whole sets of shingles are similar enough."""
+    """The rows of ``pairs`` (a, b, ...) whose whole sets of shingles are similar enough.
+
+    Only the texts that a pair names are moved. Their ids are few beside the texts, so
+    that Spark can mostly send these around instead of the texts.
+    """
+    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = materialize(texts.join(named, "id", "left_semi"), "paired-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     columns = pairs.columns
     both = both.select(*columns, "text_a", "text_b")
@@ -137,14 +143,13 @@ def linked_groups(
     from two rows of ``held`` with one key whether their texts can be linked.
     """
     with_partners = materialize(held.select("id").distinct(), "partner-ids")
-    texts = materialize(docs.join(with_partners, "id", "left_semi"), "partner-texts")
     marks = materialize(sets.select("id", "n", "mark").join(with_partners, "id", "left_semi"), "partner-marks")
     rows = held.withColumn("component", F.col("id"))
     merged = []
     while True:
         rows = materialize(_open_keys(rows, len(merged)), "open-keys")
         pairs = materialize(_partners(rows, marks, percent), "pairs")
-        links = materialize(linked(pairs, texts, words, percent), "links")
+        links = materialize(linked(pairs, docs, words, percent), "links")
         rows, moved = _merge(rows, links)
         merged.append(moved)
         if links.count() <= FEW_LINKS * pairs.count():
@@ -161,7 +166,7 @@ def linked_groups(
         F.col("x.component").alias("group_a"),
         F.col("y.component").alias("group_b"),
     )
-    links = linked(materialize(pairs.distinct(), "pairs"), texts, words, percent)
+    links = linked(materialize(pairs.distinct(), "pairs"), docs, words, percent)
     steps = links.select("group_a", "group_b").distinct().toDF("a", "b")
     for moved in merged:
         steps = steps.union(moved.toDF("a", "b"))
