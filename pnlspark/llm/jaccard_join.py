@@ -28,6 +28,7 @@ from pnlspark.llm.linked_groups import (
     linked_groups,
     name_groups,
     set_mark,
+    set_outline,
 )
 from pnlspark.llm.shingles import shingle_lists
 from pnlspark.sources.snapshot import materialize
@@ -70,7 +71,7 @@ def common_shingles(docs: DataFrame, words: int, text_col: str = "text", most: i
 
 
 def ordered_beginnings(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n, digest, mark, path): every text's set size, a digest and the mark of its set
+    """(id, n, digest, mark, outline, path): every text's set size, a digest and the mark of its set
     and its first shingles in the global order, as many as a similar set must meet."""
     common = common_shingles(docs, words, text_col)
     by_value = np.argsort(common)
@@ -82,13 +83,14 @@ def ordered_beginnings(docs: DataFrame, words: int, percent: int, id_col: str =
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
-                sizes, digests, marks, paths = [], [], [], []
+                sizes, digests, marks, outlines, paths = [], [], [], [], []
                 for found in shingle_lists(encoded(part.column(1)), words):
                     own = np.unique(found)
                     n = len(own)
                     sizes.append(n)
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                     marks.append(set_mark(own))
+                    outlines.append(set_outline(own))
                     if len(values):
                         at = np.minimum(np.searchsorted(values, own), len(values) - 1)
                         often = values[at] == own
@@ -100,13 +102,14 @@ def ordered_beginnings(docs: DataFrame, words: int, percent: int, id_col: str =
                         pa.array(sizes, pa.int64()),
                         pa.array(digests, pa.binary()),
                         pa.array(marks, pa.list_(pa.int64())),
+                        pa.array(outlines, pa.binary()),
                         pa.array(paths, pa.list_(pa.int64())),
                     ],
-                    names=["id", "n", "digest", "mark", "path"],
+                    names=["id", "n", "digest", "mark", "outline", "path"],
                 )
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(beginnings, f"id {kind}, n bigint, digest binary, mark array<bigint>, path array<bigint>")
+    return texts.mapInArrow(beginnings, f"id {kind}, n bigint, digest binary, mark array<bigint>, outline binary, path array<bigint>")
 
 
 def similar_components(

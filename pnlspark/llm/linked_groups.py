@@ -9,7 +9,9 @@ all pairs looked at that share a key, are still apart and may have the needed ov
 
 A short mark of every set, one bit for each part of the shingles' range that holds an odd
 number of them, tells most other pairs apart before any text is read: two sets differ in
-at least as many shingles as their marks differ in bits.
+at least as many shingles as their marks differ in bits. A second mark, the outline, has
+more parts the larger the set is. It is too long to go with every key, but leaves few pairs
+of long texts to be read that are not linked.
 """
 
 from __future__ import annotations
@@ -41,6 +43,21 @@ def set_mark(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(part, minlength=bits) & 1).astype(bool)).view(np.int64)
 
 
+def set_outline(shingles: np.ndarray) -> bytes:
+    """As :func:`set_mark`, with one to two parts for every shingle, told by their low bits."""
+    parts = 1 << max(3, len(shingles).bit_length())
+    held = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.packbits((held & 1).astype(bool)).tobytes()
+
+
+def outlines_differ(one: bytes, other: bytes) -> int:
+    """The least number of shingles that only one of two sets with these outlines has."""
+    long, short = (np.frombuffer(x, np.uint8) for x in sorted((one, other), key=len, reverse=True))
+    while len(long) > len(short):
+        long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+    return int(np.bitwise_count(long ^ short).sum())
+
+
 def least_overlap(a: Column, b: Column, percent: int) -> Column:
     """The smallest intersection of two sets of these sizes that links them."""
     return F.ceil(percent * (a + b) / (100 + percent))
@@ -55,9 +72,10 @@ def may_link(x: str, y: str, percent: int) -> Column:
 
 def distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(digest, root) of every set of shingles, with the smallest id that has it, and the
-    rows of ``sets`` (id, n, digest, ...) with these ids."""
+    rows of ``sets`` (id, n, digest, ...) with these ids, written without digest and marks."""
     first = sets.filter("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("root"))
-    return first, sets.filter("n > 0").join(first, "digest").filter("id = root").dropDuplicates(["digest"])
+    roots = sets.filter("n > 0").join(first, "digest").filter("id = root").dropDuplicates(["digest"])
+    return first, materialize(roots.drop("digest", "mark", "outline", "root"), "distinct-sets")
 
 
 def held_by_several(rows: DataFrame, *key: str) -> DataFrame:
@@ -76,6 +94,23 @@ def name_groups(sets: DataFrame, first: DataFrame, groups: DataFrame) -> DataFra
     )
 
 
+def near_outlines(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (a, b, ...) whose outlines allow the needed overlap."""
+    sides = sets.select("id", "n", "outline")
+    both = pairs.join(sides.toDF("a", "n_a", "outline_a"), "a").join(sides.toDF("b", "n_b", "outline_b"), "b")
+    most = F.col("n_a") + F.col("n_b") - 2 * least_overlap(F.col("n_a"), F.col("n_b"), percent)
+    columns = pairs.columns
+    both = both.select(*columns, "outline_a", "outline_b", most.alias("most"))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(*(batch.column(name).to_pylist() for name in ("outline_a", "outline_b", "most")))
+            keep = [outlines_differ(one, other) <= most for one, other, most in sides]
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
+
+    return both.mapInArrow(near, pairs.schema)
+
+
 def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b, ...) whose whole sets of shingles are similar enough.
 
@@ -138,24 +173,26 @@ def linked_groups(
 ) -> DataFrame:
     """(id, component) of the texts with links: the smallest id that links lead to.
 
-    ``held`` (key, id, n, ...) has the keys that several texts share, ``sets`` (id, n, mark)
-    the size and mark of every text and ``docs`` (id, text) the texts. ``possible`` tells
+    ``held`` (key, id, n, ...) has the keys that several texts share, ``sets`` (id, n, mark,
+    outline) the size and marks of every text and ``docs`` (id, text) the texts. ``possible`` tells
     from two rows of ``held`` with one key whether their texts can be linked.
     """
     with_partners = materialize(held.select("id").distinct(), "partner-ids")
-    marks = materialize(sets.select("id", "n", "mark").join(with_partners, "id", "left_semi"), "partner-marks")
+    marks = materialize(sets.select("id", "n", "mark", "outline").join(with_partners, "id", "left_semi"), "partner-marks")
     rows = held.withColumn("component", F.col("id"))
     merged = []
     while True:
         rows = materialize(_open_keys(rows, len(merged)), "open-keys")
         pairs = materialize(_partners(rows, marks, percent), "pairs")
-        links = materialize(linked(pairs, docs, words, percent), "links")
+        near = materialize(near_outlines(pairs, marks, percent), "near-pairs")
+        links = materialize(linked(near, docs, words, percent), "links")
         rows, moved = _merge(rows, links)
         merged.append(moved)
         if links.count() <= FEW_LINKS * pairs.count():
             break
 
-    rows = materialize(_open_keys(rows, len(merged)).join(marks.select("id", "mark"), "id"), "open-keys")
+    rows = _open_keys(rows, len(merged)).drop("low", "high", "some")
+    rows = materialize(rows.join(marks.select("id", "mark"), "id"), "open-keys")
     x, y = rows.alias("x"), rows.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.id") < F.col("y.id")) & may_link("x", "y", percent)
     if possible is not None:
@@ -166,7 +203,8 @@ def linked_groups(
         F.col("x.component").alias("group_a"),
         F.col("y.component").alias("group_b"),
     )
-    links = linked(materialize(pairs.distinct(), "pairs"), docs, words, percent)
+    near = materialize(near_outlines(materialize(pairs.distinct(), "pairs"), marks, percent), "near-pairs")
+    links = linked(near, docs, words, percent)
     steps = links.select("group_a", "group_b").distinct().toDF("a", "b")
     for moved in merged:
         steps = steps.union(moved.toDF("a", "b"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlspark.llm.linked_groups import distinct_sets, encoded, held_by_several, linked_groups, name_groups, set_mark
+from pnlspark.llm.linked_groups import distinct_sets, encoded, held_by_several, linked_groups, name_groups, set_mark, set_outline
 from pnlspark.llm.shingles import BASE, mixed, shingle_lists
 from pnlspark.sources.snapshot import materialize
 
@@ -49,7 +49,7 @@ def minimal_hashes(sets: list[np.ndarray], hashes: int) -> np.ndarray:
 
 
 def hash_collections(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n, digest, mark, entries): every text's set size, digest and mark and the
+    """(id, n, digest, mark, outline, entries): every text's set size, digest and mark and the
     entries of both collections, one after the other. Texts without words have none."""
     count = 2 * entries_needed(percent)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -73,13 +73,14 @@ def hash_collections(docs: DataFrame, words: int, percent: int, id_col: str = "d
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                         pa.array([set_mark(s) for s in sets], pa.list_(pa.int64())),
+                        pa.array([set_outline(s) for s in sets], pa.binary()),
                         pa.array([next(entries) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                     ],
-                    names=["id", "n", "digest", "mark", "entries"],
+                    names=["id", "n", "digest", "mark", "outline", "entries"],
                 )
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(collections, f"id {kind}, n bigint, digest binary, mark array<bigint>, entries array<bigint>")
+    return texts.mapInArrow(collections, f"id {kind}, n bigint, digest binary, mark array<bigint>, outline binary, entries array<bigint>")
 
 
 def table_keys(sets: DataFrame, per_collection: int) -> DataFrame:
