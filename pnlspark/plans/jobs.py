@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from pnlspark.config import new_run_dir
 from pnlspark.functions.text import digit_label, strip_ws
-from pnlspark.operators import changes, clean, distribution, edits, equity, filters, metrics, periods, statement, tagging
+from pnlspark.operators import changes, clean, distribution, edits, equity, filters, metrics, periods, risk, statement, suggestions, tagging
 from pnlspark.operators.asof import asof_join
+from pnlspark.operators.tag_history import tag_history
 from pnlspark.plans import incremental
 from pnlspark.plans import ingest as ing
 from pnlspark.plans import report
@@ -194,7 +195,10 @@ def current_journals(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def journal_versions(spark: SparkSession, root: str) -> DataFrame:
     """Which loaded upload was each account's journal over which interval."""
-    t = _tables(spark, root)
+    return _journal_versions(_tables(spark, root))
+
+
+def _journal_versions(t: JournalTables) -> DataFrame:
     loaded = ing.loaded_uploads(t)
     key = F.struct(F.col("uploaded_at").alias("t"), F.col("file_id").alias("f"))
     nxt = asof_join(
@@ -241,6 +245,33 @@ def trader_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return metrics.leaderboard(t.accounts, trades)
 
 
+def peak_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """The most trades and the most lots that each trader held open at one moment."""
+    t = _tables(spark, root)
+    return risk.peak_exposure(_latest_trades(t, cleaned_trades(t), ("OpenTime", "CloseTime", "Lots")).select("account_id", "_l.*"))
+
+
+def drawdown_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Every trader's deepest fall beside the one that 95 % of random orders of the same
+    trades stay within."""
+    t = _tables(spark, root)
+    latest = _latest_trades(t, cleaned_trades(t), ("CloseTime", "Profit"))
+    return risk.drawdown_risk(reuse(latest.select("account_id", "Ticket", "_l.CloseTime", "_l.Profit"), "latest-trades"))
+
+
+def suggest_strategies(spark: SparkSession, root: str) -> DataFrame:
+    """A strategy for every unlabelled trade, from the trades that the trader has labelled."""
+    t = _tables(spark, root)
+    latest = _latest_trades(t, _journal_trades(t), ("Symbol", "Type", "Comment", "Strategy"))
+    return suggestions.suggest_strategies(reuse(latest.select("account_id", "Ticket", "_l.*"), "latest-trades"))
+
+
+def trade_tag_history(spark: SparkSession, root: str) -> DataFrame:
+    """What every trade's strategy and comment said through all uploads and table edits."""
+    t = _tables(spark, root)
+    return tag_history(ing.all_journals(t), per_upload(t, _journal_versions(t)), t.trade_edits, _edit_targets(t))
+
+
 def retag_current_journals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Re-tag every account's current journal with its latest saved strategy names and
     write the result as a new snapshot."""
