@@ -656,6 +656,63 @@ INGEST_EXPORT_FILES = _q(
     ),
 )
 
+# Journals of both kinds of uploads, and the uploads that became journals.
+_ACCOUNT_CTES = f"""
+journal AS (SELECT * FROM ({JOURNAL_TRADES}) UNION ALL BY NAME SELECT * FROM ({INGEST_EXPORT_FILES})),
+loaded AS (
+  SELECT * FROM uploads WHERE file_id IN (SELECT file_id FROM trade_exports)
+     OR file_id IN (SELECT file_id FROM ({UPLOAD_OUTCOMES}) WHERE accepted)
+),
+versions AS (
+  SELECT *, lead(uploaded_at) OVER w AS valid_to, lead(file_id) OVER w IS NULL AS is_current
+  FROM loaded WINDOW w AS (PARTITION BY account_id ORDER BY uploaded_at, file_id)
+),
+owned AS (SELECT account_id, file_id, file_name, uploaded_at FROM versions WHERE is_current)
+"""
+
+JOURNAL_VERSIONS = _q(
+    "SELECT account_id, file_id, file_name, uploaded_at AS valid_from, valid_to, is_current FROM versions", _ACCOUNT_CTES
+)
+
+CURRENT_JOURNALS = _q(
+    """
+SELECT o.account_id, o.file_id, o.file_name AS source_file, o.uploaded_at, count(j.file_id) AS n_trades
+FROM owned o LEFT JOIN journal j USING (file_id) GROUP BY ALL
+""",
+    _ACCOUNT_CTES,
+)
+
+ACCOUNT_KPIS = _q(
+    f"SELECT o.account_id, o.file_id, {_KPI_SELECT} FROM owned o LEFT JOIN journal j USING (file_id) GROUP BY o.account_id, o.file_id",
+    _ACCOUNT_CTES,
+)
+
+ACCOUNT_MONTHLY_PNL = _q(
+    """
+SELECT o.account_id, date_trunc('month', CloseTime)::DATE AS month, count(*) AS trades,
+       count(*) FILTER (Result = 'Win') AS wins, count(*) FILTER (Result = 'Loss') AS losses,
+       coalesce(sum(Profit), 0)::DOUBLE AS net_pl
+FROM owned o JOIN journal j USING (file_id) WHERE CloseTime IS NOT NULL GROUP BY 1, 2
+""",
+    _ACCOUNT_CTES,
+)
+
+PEAK_EXPOSURE = _q(
+    """
+, trades AS (
+  SELECT j.account_id, OpenTime, CloseTime, CASE WHEN isnan(Lots) THEN 0 ELSE coalesce(Lots, 0) END::DECIMAL(24,8) AS lots
+  FROM journal j JOIN uploads u USING (file_id) WHERE Ticket IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY j.account_id, Ticket ORDER BY u.uploaded_at DESC, j.file_id DESC) = 1
+), held AS (
+  SELECT a.account_id, a.OpenTime AS moment, count(*) AS n, sum(b.lots) AS lots
+  FROM (SELECT DISTINCT account_id, OpenTime FROM trades WHERE CloseTime > OpenTime) a
+  JOIN trades b ON a.account_id = b.account_id AND b.OpenTime <= a.OpenTime AND b.CloseTime > a.OpenTime
+  GROUP BY 1, 2
+)
+SELECT account_id, max(n) AS max_trades, first(moment ORDER BY n DESC, moment) AS max_trades_at, max(lots)::DOUBLE AS max_lots FROM held GROUP BY account_id
+"""
+)
+
 # Query name -> SQL, for the jobs with a statement above.
 REFERENCE_SQL = {
     "journal_trades": JOURNAL_TRADES,
@@ -707,6 +764,11 @@ REFERENCE_SQL = {
     "trade_statement": TRADE_STATEMENT,
     "trade_page": TRADE_PAGE,
     "account_trade_history": ACCOUNT_TRADE_HISTORY,
+    "journal_versions": JOURNAL_VERSIONS,
+    "current_journals": CURRENT_JOURNALS,
+    "account_kpis": ACCOUNT_KPIS,
+    "account_monthly_pnl": ACCOUNT_MONTHLY_PNL,
+    "peak_exposure": PEAK_EXPOSURE,
     "restore_profit": RESTORE_PROFIT,
     "detect_export_layout": DETECT_EXPORT_LAYOUT,
     "validate_export_columns": VALIDATE_EXPORT_COLUMNS,

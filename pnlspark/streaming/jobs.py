@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pnlspark.operators import edits, equity, filters, metrics, periods
 from pnlspark.operators.tagging import slots_at
 from pnlspark.plans.ingest import all_journals, ingest_raw, loaded_uploads
-from pnlspark.plans.journal import build_journal
+from pnlspark.plans.journal import build_journal, per_upload
 from pnlspark.schema import JOURNAL_COLUMNS
 from pnlspark.sources.snapshot import materialize
 from pnlspark.sources.tables import JournalTables
@@ -29,10 +29,10 @@ UPLOAD_EVENT_SCHEMA = (
 
 
 def _journal_refresh(t: JournalTables, build):
-    slots = materialize(slots_at(t.uploads, t.strategy_slots), "stream_slots")
+    slots = per_upload(t, materialize(slots_at(t.uploads, t.strategy_slots), "stream_slots"))
 
     def refresh(rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
-        return build(build_journal(rows, F.broadcast(slots)), keys)
+        return build(build_journal(rows, slots), keys)
 
     return refresh
 
@@ -117,8 +117,8 @@ def apply_edits_stream(source: DataFrame, t: JournalTables, state_dir: str) -> D
     accounts = journals.select("file_id", "account_id").distinct()
 
     def refresh(rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
-        journal_k = journals.join(F.broadcast(keys), "account_id", "left_semi")
-        loaded_k = loaded.join(F.broadcast(keys), "account_id", "left_semi")
+        journal_k = journals.join(keys, "account_id", "left_semi")
+        loaded_k = loaded.join(keys, "account_id", "left_semi")
         restored = edits.restore_profit(rows)
         targets = edits.edit_targets(rows, loaded_k, journal_k)
         merged = edits.apply_edit_batches(journal_k, restored, targets, extra=("account_id",))

@@ -78,14 +78,14 @@ def keyed_refresh(state_dir: str, key: str, refresh: Refresh, log_schema) -> Cal
         batch.write.mode("overwrite").parquet(f"{state_dir}/log/batch={batch_id}")
         keys = batch.select(key).distinct()
         log = spark.read.schema(log_schema).parquet(f"{state_dir}/log").where(F.col("batch") <= batch_id)
-        rows = log.join(F.broadcast(keys), key, "left_semi").drop("batch")
+        rows = log.join(keys, key, "left_semi").drop("batch")
         fresh = refresh(rows, keys)
         prev_v = latest_version(spark, state_dir, batch_id)
         for name, df in fresh.items():
             out = df
             if prev_v is not None:
                 prev = spark.read.parquet(f"{state_dir}/out/{name}/v={prev_v}")
-                out = prev.join(F.broadcast(keys), key, "left_anti").unionByName(df.select(*prev.columns))
+                out = prev.join(keys, key, "left_anti").unionByName(df.select(*prev.columns))
             out.write.mode("overwrite").parquet(f"{state_dir}/out/{name}/v={batch_id}")
         spark.createDataFrame([(batch_id,)], "v INT").write.mode("overwrite").parquet(
             f"{state_dir}/committed/v={batch_id}"
