@@ -69,7 +69,8 @@ class Words:
         joined = np.frombuffer(b"".join(names) or b" ", np.uint8)
         sizes = np.cumsum([0, *(len(name) for name in names)])
         self.word = word_hashes(data, self.starts, self.ends)
-        self.first = mixed(self.word ^ span_hashes(joined, sizes[:-1], sizes[1:])[self.row])
+        spoken = span_hashes(joined, sizes[:-1], sizes[1:])[self.row]
+        self.first = mixed(spoken * np.uint64(BASE) + self.word)
 
     def longer(self, hashes: np.ndarray, by: int) -> np.ndarray:
         """The hashes of phrases from the hashes of these without their last word, ``by`` words on."""

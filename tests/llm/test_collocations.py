@@ -59,5 +59,11 @@ def test_collocations_equal_plain_counts(spark, rows, least, most, group_bytes):
     assert sorted(map(tuple, got)) == sorted(brute_force(rows, least, most))
 
 
+def test_words_that_are_language_names_stay_in_their_language(spark):
+    rows = [("de la, de las. " * 40, "es"), ("es la, es las. " * 70, "de"), ("en la! " * 50, "en"), ("de la! " * 60, "de")]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    assert sorted(map(tuple, collocations.collocations(docs).collect())) == sorted(brute_force(rows, 30, 2000))
+
+
 def test_no_documents_give_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
