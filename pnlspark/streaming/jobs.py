@@ -8,17 +8,19 @@ as batch tables and stored once when the stream starts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlspark.operators import edits, equity, filters, metrics, periods
+from pnlspark.operators import clean, edits, equity, filters, metrics, periods
 from pnlspark.operators.tagging import slots_at
 from pnlspark.plans.ingest import all_journals, ingest_raw, loaded_uploads
-from pnlspark.plans.journal import build_journal, per_upload
+from pnlspark.plans.journal import daily_profit, per_upload
 from pnlspark.schema import JOURNAL_COLUMNS
 from pnlspark.sources.snapshot import materialize
 from pnlspark.sources.tables import JournalTables
-from pnlspark.streaming.microbatch import read_output, run_stream, seed
+from pnlspark.streaming.microbatch import Refresh, read_output, run_stream, seed
 
 # Fields of an upload-stream event: a line of a raw export ('line') or the upload's
 # commit record ('upload'), sent once all the file's lines have been sent.
@@ -28,23 +30,28 @@ UPLOAD_EVENT_SCHEMA = (
 )
 
 
-def _journal_refresh(t: JournalTables, build):
-    slots = per_upload(t, materialize(slots_at(t.uploads, t.strategy_slots), "stream_slots"))
+def _run(source: DataFrame, t: JournalTables, state_dir: str, key: str, refresh: Refresh) -> None:
+    nothing = t.spark.createDataFrame([], source.schema)
+    seed(t.spark, state_dir, refresh(nothing, nothing.select(key)), nothing.select(key))
+    run_stream(t.spark, source, state_dir, key, refresh)
 
-    def refresh(rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
-        return build(build_journal(rows, slots), keys)
 
-    return refresh
+def _run_export_stream(
+    source: DataFrame, t: JournalTables, state_dir: str, name: str, build: Callable[[DataFrame, DataFrame], DataFrame], extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """``build(trades, keys)`` over the cleaned trades of a stream of export rows.
+
+    What a row says by itself is derived as it arrives, and only that is logged. Which row
+    of a ticket counts is decided anew whenever its journal is touched.
+    """
+    typed = clean.classify_outcome(clean.parse_trade_times(source)).withColumn("complete", clean.is_complete())
+    arriving = typed.select("file_id", "line_no", "Ticket", "complete", "CloseTime", "Profit", "Result", *extra)
 
+    def refresh(rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
+        return {name: build(clean.dedupe_tickets(rows.where("complete").drop("complete")), keys)}
 
-def _run_export_stream(source: DataFrame, t: JournalTables, state_dir: str, name: str, build) -> DataFrame:
-    refresh = _journal_refresh(t, build)
-    spark = t.spark
-    empty_rows = spark.createDataFrame([], source.schema)
-    empty_keys = empty_rows.select("file_id")
-    seed(spark, state_dir, refresh(empty_rows, empty_keys), "file_id")
-    run_stream(source, state_dir, "file_id", refresh)
-    return read_output(spark, state_dir, name)
+    _run(arriving, t, state_dir, "file_id", refresh)
+    return read_output(t.spark, state_dir, name)
 
 
 def journal_kpis_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
@@ -53,27 +60,25 @@ def journal_kpis_stream(source: DataFrame, t: JournalTables, state_dir: str) ->
     A row counted early leaves the result when a lower-line row of the same ticket
     arrives later, since every touched journal is rebuilt from all its logged rows.
     """
-    return _run_export_stream(
-        source, t, state_dir, "kpis",
-        lambda journal, keys: {"kpis": metrics.kpi_summary(journal, groups=keys)},
-    )
+    return _run_export_stream(source, t, state_dir, "kpis", lambda trades, keys: metrics.kpi_summary(trades, groups=keys))
 
 
 def daily_pnl_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
     """Daily win and loss profit per journal from a stream of export rows; late rows
     update the days they belong to."""
     return _run_export_stream(
-        source, t, state_dir, "daily",
-        lambda journal, keys: {"daily": periods.pnl_by_period(filters.timed_trades(journal), "D")},
+        source, t, state_dir, "daily", lambda trades, keys: periods.pnl_by_period(filters.timed_trades(trades), "D")
     )
 
 
 def strategy_equity_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
     """Running per-strategy profit of every journal from a stream of export rows."""
-    return _run_export_stream(
-        source, t, state_dir, "equity",
-        lambda journal, keys: {"equity": equity.strategy_cumulative_pnl(filters.timed_trades(journal))},
-    )
+    slots = per_upload(t, materialize(slots_at(t.uploads, t.strategy_slots), "stream_slots"))
+
+    def build(trades: DataFrame, keys: DataFrame) -> DataFrame:
+        return equity.strategy_cumulative_pnl(daily_profit(trades, slots))
+
+    return _run_export_stream(source, t, state_dir, "equity", build, extra=("Strategy", "Comment"))
 
 
 def ingest_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
@@ -87,51 +92,41 @@ def ingest_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFr
 
     def refresh(rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
         commits = rows.where(F.col("kind") == "upload").select("file_id", "account_id", "file_name", "uploaded_at")
-        commits = commits.dropDuplicates(["file_id"])
+        commits = materialize(commits.dropDuplicates(["file_id"]), "stream_commits")
         lines = (
             rows.where(F.col("kind") == "line")
             .join(commits.select("file_id"), "file_id", "left_semi")
             .select("file_id", "line_no", "line")
             .dropDuplicates(["file_id", "line_no"])
         )
+        lines = materialize(lines, "stream_lines")
         batch_tables = JournalTables.from_frames(spark, uploads=commits, strategy_slots=strategy_slots, export_lines=lines)
         raw = ingest_raw(batch_tables)
         return {"journal": raw.journal.select(*JOURNAL_COLUMNS), "outcomes": raw.outcomes}
 
-    empty_rows = spark.createDataFrame([], UPLOAD_EVENT_SCHEMA)
-    seed(spark, state_dir, refresh(empty_rows, empty_rows.select("file_id")), "file_id")
-    run_stream(source, state_dir, "file_id", refresh)
+    _run(source, t, state_dir, "file_id", refresh)
     return read_output(spark, state_dir, "journal")
 
 
 def apply_edits_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
     """Edit batches applied to the journals as they arrive (trade_edits' schema).
 
-    Results are refreshed per account from all its logged edits, in (edited_at, batch_id)
-    order, so batches arriving out of order or split over micro-batches end up as if
-    applied in order, and a replayed micro-batch changes nothing.
+    The edits that count are refreshed per account from all its logged edits, in
+    (edited_at, batch_id) order, so batches arriving out of order or split over micro-batches
+    end up as if applied in order, and a replayed micro-batch changes nothing. They are kept
+    by file and ticket and merged into the journals' rows when these are read, so no
+    micro-batch writes the journals again.
     """
-    spark = t.spark
     journals = all_journals(t)
     loaded = materialize(loaded_uploads(t), "stream_loaded")
-    accounts = journals.select("file_id", "account_id").distinct()
 
     def refresh(rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
-        journal_k = journals.join(keys, "account_id", "left_semi")
-        loaded_k = loaded.join(keys, "account_id", "left_semi")
-        restored = edits.restore_profit(rows)
-        targets = edits.edit_targets(rows, loaded_k, journal_k)
-        merged = edits.apply_edit_batches(journal_k, restored, targets, extra=("account_id",))
-        rejected = targets.where(F.col("status") != "applied")
-        return {"journal": merged, "rejected": rejected}
-
-    start = {
-        "journal": edits.apply_edit_batches(
-            journals, edits.restore_profit(spark.createDataFrame([], t.trade_edits.schema)),
-            spark.createDataFrame([], "batch_id BIGINT, status STRING, file_id BIGINT"), extra=("account_id",),
-        ),
-        "rejected": refresh(spark.createDataFrame([], t.trade_edits.schema), accounts.select("account_id").limit(0))["rejected"],
-    }
-    seed(spark, state_dir, start, "account_id")
-    run_stream(source, state_dir, "account_id", refresh)
-    return read_output(spark, state_dir, "journal").drop("account_id", "Amount")
+        rows = materialize(rows, "stream_edit_rows")
+        targets = materialize(edits.edit_targets(rows, loaded, journals), "stream_targets")
+        latest = edits.latest_edits(edits.restore_profit(rows), targets)
+        accounts = targets.where(F.col("status") == "applied").select("file_id", "account_id").distinct()
+        return {"edits": latest.join(accounts, "file_id"), "rejected": targets.where(F.col("status") != "applied")}
+
+    _run(source, t, state_dir, "account_id", refresh)
+    latest = read_output(t.spark, state_dir, "edits").drop("account_id")
+    return edits.merge_edits(journals, latest).drop("Amount")

@@ -7,13 +7,12 @@ Each micro-batch (``foreachBatch``):
 2. finds the keys it touched (e.g. file ids) and reads *all* logged rows of those keys,
    so late rows and rows that replace earlier ones are taken into account;
 3. recomputes each named output for the touched keys with ordinary batch operators;
-4. writes, per output, a new version: the previous version's rows of untouched keys plus
-   the recomputed rows, then a commit marker for the batch id.
+4. writes the recomputed rows and the touched keys as a new version, then a commit marker
+   for the batch id.
 
-The final result is the latest committed version. Work per batch grows with the rows of
-the touched keys, not with the whole stream's history of other keys; the streaming
-checkpoint under ``checkpoint/`` records progress so a restart resumes after the last
-committed batch.
+A reader takes every key's rows from the latest committed version that touched it, so rows
+of other keys are never written again. The streaming checkpoint under ``checkpoint/``
+records progress so a restart resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pnlspark.sources.snapshot import materialize
+
 Refresh = Callable[[DataFrame, DataFrame], dict[str, DataFrame]]
 
 
@@ -35,66 +36,49 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> int | None:
-    """The highest committed batch id (below ``batch_id`` when given), or None."""
-    marks = _read(spark, f"{state_dir}/committed")
-    if marks is None:
-        return None
-    if batch_id is not None:
-        marks = marks.where(F.col("v") < batch_id)
-    row = marks.agg(F.max("v").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def read_output(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """Rows of output ``name``, each key's from the latest committed version that has it."""
+    committed = spark.read.parquet(f"{state_dir}/committed")
+    touched = spark.read.parquet(f"{state_dir}/keys").join(F.broadcast(committed), "v", "left_semi")
+    latest = touched.groupBy(*[c for c in touched.columns if c != "v"]).agg(F.max("v").alias("v"))
+    return spark.read.parquet(f"{state_dir}/out/{name}").join(latest, latest.columns, "left_semi").drop("v")
 
 
-def read_output(spark: SparkSession, state_dir: str, name: str, version: int | None = None) -> DataFrame | None:
-    """Rows of output ``name`` at ``version`` (default: the latest committed one)."""
-    v = latest_version(spark, state_dir) if version is None else version
-    if v is None:
-        return None
-    return spark.read.parquet(f"{state_dir}/out/{name}/v={v}")
+def _write_version(spark: SparkSession, state_dir: str, v: int, outputs: dict[str, DataFrame], keys: DataFrame) -> None:
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{state_dir}/out/{name}/v={v}")
+    keys.write.mode("overwrite").parquet(f"{state_dir}/keys/v={v}")
+    spark.range(1).select(F.lit(v).alias("batch")).write.mode("overwrite").parquet(f"{state_dir}/committed/v={v}")
 
 
-def seed(spark: SparkSession, state_dir: str, outputs: dict[str, DataFrame], key: str) -> None:
+def seed(spark: SparkSession, state_dir: str, outputs: dict[str, DataFrame], keys: DataFrame) -> None:
     """Write version -1 of every output (the state before any batch), if not written yet."""
-    if latest_version(spark, state_dir) is not None:
-        return
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{state_dir}/out/{name}/v=-1")
-    spark.createDataFrame([(-1,)], "v INT").write.mode("overwrite").parquet(f"{state_dir}/committed/v=-1")
+    if _read(spark, f"{state_dir}/committed") is None:
+        _write_version(spark, state_dir, -1, outputs, keys)
 
 
-def keyed_refresh(state_dir: str, key: str, refresh: Refresh, log_schema) -> Callable[[DataFrame, int], None]:
+def keyed_refresh(spark: SparkSession, state_dir: str, key: str, refresh: Refresh, log_schema) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of a keyed refresh.
 
     ``refresh(rows, keys)`` gets every logged row of the touched keys and the touched keys
     (one column ``key``) and returns the recomputed rows of each output; every output
     carries the ``key`` column.
+
+    Only the log is written in the stream's own session, which plans without adaptive
+    execution; all else runs in ``spark``.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
         batch.write.mode("overwrite").parquet(f"{state_dir}/log/batch={batch_id}")
-        keys = batch.select(key).distinct()
-        log = spark.read.schema(log_schema).parquet(f"{state_dir}/log").where(F.col("batch") <= batch_id)
-        rows = log.join(keys, key, "left_semi").drop("batch")
-        fresh = refresh(rows, keys)
-        prev_v = latest_version(spark, state_dir, batch_id)
-        for name, df in fresh.items():
-            out = df
-            if prev_v is not None:
-                prev = spark.read.parquet(f"{state_dir}/out/{name}/v={prev_v}")
-                out = prev.join(keys, key, "left_anti").unionByName(df.select(*prev.columns))
-            out.write.mode("overwrite").parquet(f"{state_dir}/out/{name}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "v INT").write.mode("overwrite").parquet(
-            f"{state_dir}/committed/v={batch_id}"
-        )
+        log = spark.read.schema(log_schema).parquet(f"{state_dir}/log")
+        keys = materialize(log.where(F.col("batch") == batch_id).select(key).distinct(), "touched-keys")
+        rows = log.where(F.col("batch") <= batch_id).join(keys, key, "left_semi").drop("batch")
+        _write_version(spark, state_dir, batch_id, refresh(rows, keys), keys)
 
     return apply
 
 
-def run_stream(source: DataFrame, state_dir: str, key: str, refresh: Refresh) -> None:
+def run_stream(spark: SparkSession, source: DataFrame, state_dir: str, key: str, refresh: Refresh) -> None:
     """Run ``source`` through a keyed refresh until all available input is processed.
 
     ``availableNow`` processes what has arrived, in as many micro-batches as the source's
@@ -103,7 +87,7 @@ def run_stream(source: DataFrame, state_dir: str, key: str, refresh: Refresh) ->
     """
     log_schema = T.StructType([*source.schema.fields, T.StructField("batch", T.LongType())])
     query = (
-        source.writeStream.foreachBatch(keyed_refresh(state_dir, key, refresh, log_schema))
+        source.writeStream.foreachBatch(keyed_refresh(spark, state_dir, key, refresh, log_schema))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
