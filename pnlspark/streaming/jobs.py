@@ -93,6 +93,8 @@ def ingest_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFr
     def refresh(rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
         commits = rows.where(F.col("kind") == "upload").select("file_id", "account_id", "file_name", "uploaded_at")
         commits = materialize(commits.dropDuplicates(["file_id"]), "stream_commits")
+        if commits.isEmpty() and not rows.isEmpty():
+            return {}  # no file is complete yet
         lines = (
             rows.where(F.col("kind") == "line")
             .join(commits.select("file_id"), "file_id", "left_semi")

@@ -62,7 +62,7 @@ def keyed_refresh(spark: SparkSession, state_dir: str, key: str, refresh: Refres
 
     ``refresh(rows, keys)`` gets every logged row of the touched keys and the touched keys
     (one column ``key``) and returns the recomputed rows of each output; every output
-    carries the ``key`` column.
+    carries the ``key`` column. Touched keys have no rows in an output that is left out.
 
     Only the log is written in the stream's own session, which plans without adaptive
     execution; all else runs in ``spark``.

@@ -38,3 +38,18 @@ def test_the_edit_stream_keeps_edits_and_never_writes_the_journals_again(spark,
     want = jobs.apply_edit_batches(spark, sf0001)
     assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
     assert spark.read.parquet(f"{state}/out/edits").where("v = 1").count() <= t.trade_edits.count() < want.count()
+
+
+def test_uploads_that_are_not_complete_start_no_upload_job(spark, sf0001):
+    line = "'line' as kind, 7L as file_id, null as account_id, null as file_name, null as uploaded_at, {} as line_no, '{}' as line"
+    header = "Ticket,Symbol,Type,OpenPrice,ClosePrice,OpenTime,CloseTime,Profit"
+    trade = "1,EURUSD,BUY,1.1,1.2,2024-01-02 10:00,2024-01-02 12:00,5.5"
+    done = "'upload' as kind, 7L as file_id, 1L as account_id, 'a.csv' as file_name, timestamp_ntz'2024-01-03' as uploaded_at, null as line_no, null as line"
+    events = [spark.sql("select " + line.format(1, header) + " union all select " + line.format(2, trade)), spark.sql("select " + done)]
+    kinds = spark.createDataFrame([], streams.UPLOAD_EVENT_SCHEMA).schema
+    parts = [e.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in kinds]) for e in events]
+    state = new_run_dir(spark, "test-state")
+    got = streams.ingest_stream(_arriving(spark, parts), JournalTables(spark, sf0001), state)
+    assert [(r.file_id, r.Ticket, r.Result) for r in got.collect()] == [(7, 1, "Win")]
+    files = spark.read.parquet(f"{state}/out/journal").inputFiles()
+    assert any("/v=1/" in f for f in files) and not any("/v=0/" in f for f in files)
