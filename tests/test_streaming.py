@@ -53,3 +53,13 @@ def test_uploads_that_are_not_complete_start_no_upload_job(spark, sf0001):
     assert [(r.file_id, r.Ticket, r.Result) for r in got.collect()] == [(7, 1, "Win")]
     files = spark.read.parquet(f"{state}/out/journal").inputFiles()
     assert any("/v=1/" in f for f in files) and not any("/v=0/" in f for f in files)
+
+
+def test_the_trade_streams_log_only_what_they_need(spark, sf0001):
+    t = JournalTables(spark, sf0001)
+    state = new_run_dir(spark, "test-state")
+    got = streams.journal_kpis_stream(_arriving(spark, [t.trade_exports]), t, state)
+    want = jobs.kpi_summary(spark, sf0001)
+    assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+    logged = {"file_id", "line_no", "Ticket", "complete", "CloseTime", "Profit", "Result", "batch"}
+    assert set(spark.read.parquet(f"{state}/log").columns) == logged
