@@ -139,24 +139,34 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
 
 
 def _open_keys(rows: DataFrame, turn: int) -> DataFrame:
-    """The rows whose key is held in several groups, with three members of each such key."""
+    """The rows whose key is held in several groups, with three members of each such key.
+
+    Keys that mostly the same texts hold name mostly the same members, so that a text of a
+    large group of near copies meets a few others, however many keys they share.
+    """
     member = F.struct("component", "id", "n")
     members = rows.groupBy("key").agg(
         F.min(member).alias("low"),
         F.max(member).alias("high"),
-        F.min_by(member, F.xxhash64("id", "key", F.lit(turn))).alias("some"),
+        F.min_by(member, F.xxhash64("id", F.lit(turn))).alias("some"),
     )
     return rows.drop("low", "high", "some").join(members.filter("low.component < high.component"), "key")
 
 
-def _partners(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, group_a, group_b): every text b with the few texts of other groups that it
-    shares the most keys with."""
+def _met(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b, keys, group_a, group_b): every text b with the members of other groups that its
+    keys name, and how many keys name them."""
     other = rows.select("id", "n", "component", F.explode(F.array("low", "high", "some")).alias("other"))
     fits = F.col("other.component") != F.col("component")
     fits &= percent * F.greatest("n", "other.n") <= 100 * F.least("n", "other.n")
     met = other.filter(fits).groupBy(F.col("other.id").alias("a"), F.col("id").alias("b"))
-    met = met.agg(F.count(F.lit(1)).alias("keys"), F.max("other.component").alias("group_a"), F.max("component").alias("group_b"))
+    return met.agg(F.count(F.lit(1)).alias("keys"), F.max("other.component").alias("group_a"), F.max("component").alias("group_b"))
+
+
+def _partners(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, group_a, group_b): every text b with the few texts of other groups that it
+    shares the most keys with."""
+    met = _met(rows, percent)
     met = met.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
     best = Window.partitionBy("b").orderBy(F.desc("keys"), F.xxhash64("a", "b"))
     met = met.filter(may_link("x", "y", percent)).select("a", "b", "keys", "group_a", "group_b")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from pnlspark.llm import jaccard_join, minhash_dedup
+from pnlspark.llm import jaccard_join, linked_groups, minhash_dedup
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -69,3 +69,18 @@ def test_groups_of_an_empty_table_and_of_clashing_columns(spark, operator):
 
 def test_more_entries_are_kept_for_a_lower_similarity():
     assert [minhash_dedup.entries_needed(p) for p in (100, 85, 80)] == [1, 13, 18]
+
+
+def test_texts_of_a_large_group_meet_few_others(spark):
+    rng = random.Random(5)
+    held = [(key, text, 50) for text in range(300) for key in range(100) if rng.random() < 0.8]
+    rows = spark.createDataFrame(held, "key long, id long, n long").selectExpr("*", "id as component")
+    for turn in range(3):
+        assert linked_groups._met(linked_groups._open_keys(rows, turn), 80).count() < 20 * 300
+
+
+def test_common_shingles_are_those_of_four_texts(spark):
+    texts = ["a b c"] * 5 + ["d e f"] * 4 + ["g h i"] * 3 + [None, ""]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    found = jaccard_join.common_shingles(docs, 3)
+    assert found.tolist() == [int(next(jaccard_join.shingle_lists([t], 3))[0]) for t in (b"d e f", b"a b c")]
