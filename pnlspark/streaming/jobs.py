@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pnlspark.operators import clean, edits, equity, filters, metrics, periods
-from pnlspark.operators.tagging import slots_at
+from pnlspark.operators.tagging import aggregate_by_slots, name_slots, slots_at
 from pnlspark.plans.ingest import all_journals, ingest_raw, loaded_uploads
-from pnlspark.plans.journal import daily_profit, per_upload
+from pnlspark.plans.journal import per_upload
 from pnlspark.schema import JOURNAL_COLUMNS
 from pnlspark.sources.snapshot import materialize
 from pnlspark.sources.tables import JournalTables
-from pnlspark.streaming.microbatch import Refresh, read_output, run_stream, seed
+from pnlspark.streaming.microbatch import Refresh, read_output, run_stream, run_totals, seed
 
 # Fields of an upload-stream event: a line of a raw export ('line') or the upload's
 # commit record ('upload'), sent once all the file's lines have been sent.
@@ -30,12 +30,38 @@ UPLOAD_EVENT_SCHEMA = (
 )
 
 
+def _trades_and_profit() -> tuple[Column, Column]:
+    return F.count(F.lit(1)).alias("trades"), F.sum("Profit").alias("Profit")
+
+
 def _run(source: DataFrame, t: JournalTables, state_dir: str, key: str, refresh: Refresh) -> None:
     nothing = t.spark.createDataFrame([], source.schema)
     seed(t.spark, state_dir, refresh(nothing, nothing.select(key)), nothing.select(key))
     run_stream(t.spark, source, state_dir, key, refresh)
 
 
+def _trade_totals(
+    source: DataFrame,
+    t: JournalTables,
+    state_dir: str,
+    totals: Callable[[DataFrame], DataFrame],
+    keys: tuple[str, ...],
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
+    """``totals`` by ``keys`` over the cleaned trades of a stream of export rows.
+
+    What a row says by itself is derived as it arrives, and only that is logged. Which row
+    of a ticket counts is decided anew whenever rows of the ticket arrive.
+    """
+    typed = clean.classify_outcome(clean.parse_trade_times(source)).withColumn("complete", clean.is_complete())
+    arriving = typed.select("file_id", "line_no", "Ticket", "complete", "CloseTime", "Profit", "Result", *extra)
+    return run_totals(t.spark, arriving, state_dir, ("file_id", "Ticket"), totals, keys)
+
+
+def _first_rows(rows: DataFrame) -> DataFrame:
+    return clean.dedupe_tickets(rows.where("complete").drop("complete"))
+
+
 def _run_export_stream(
     source: DataFrame, t: JournalTables, state_dir: str, name: str, build: Callable[[DataFrame, DataFrame], DataFrame], extra: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -74,11 +100,14 @@ def daily_pnl_stream(source: DataFrame, t: JournalTables, state_dir: str) -> Dat
 def strategy_equity_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
     """Running per-strategy profit of every journal from a stream of export rows."""
     slots = per_upload(t, materialize(slots_at(t.uploads, t.strategy_slots), "stream_slots"))
+    keys = ("file_id", "CloseTime", "_supplied", "_slots")
 
-    def build(trades: DataFrame, keys: DataFrame) -> DataFrame:
-        return equity.strategy_cumulative_pnl(daily_profit(trades, slots))
+    def totals(rows: DataFrame) -> DataFrame:
+        day = F.to_date("CloseTime").alias("CloseTime")
+        return aggregate_by_slots(filters.timed_trades(_first_rows(rows)), [day], *_trades_and_profit())
 
-    return _run_export_stream(source, t, state_dir, "equity", build, extra=("Strategy", "Comment"))
+    days = _trade_totals(source, t, state_dir, totals, keys, extra=("Strategy", "Comment")).where("trades > 0")
+    return equity.strategy_cumulative_pnl(name_slots(days, slots))
 
 
 def ingest_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
