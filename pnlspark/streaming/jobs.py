@@ -92,9 +92,13 @@ def journal_kpis_stream(source: DataFrame, t: JournalTables, state_dir: str) ->
 def daily_pnl_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
     """Daily win and loss profit per journal from a stream of export rows; late rows
     update the days they belong to."""
-    return _run_export_stream(
-        source, t, state_dir, "daily", lambda trades, keys: periods.pnl_by_period(filters.timed_trades(trades), "D")
-    )
+    keys = ("file_id", "CloseTime", "Result")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        day = F.to_date("CloseTime").cast("timestamp_ntz").alias("CloseTime")
+        return filters.timed_trades(_first_rows(rows)).groupBy("file_id", day, "Result").agg(*_trades_and_profit())
+
+    return periods.pnl_by_period(_trade_totals(source, t, state_dir, totals, keys).where("trades > 0"), "D")
 
 
 def strategy_equity_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
