@@ -62,31 +62,17 @@ def _first_rows(rows: DataFrame) -> DataFrame:
     return clean.dedupe_tickets(rows.where("complete").drop("complete"))
 
 
-def _run_export_stream(
-    source: DataFrame, t: JournalTables, state_dir: str, name: str, build: Callable[[DataFrame, DataFrame], DataFrame], extra: tuple[str, ...] = ()
-) -> DataFrame:
-    """``build(trades, keys)`` over the cleaned trades of a stream of export rows.
-
-    What a row says by itself is derived as it arrives, and only that is logged. Which row
-    of a ticket counts is decided anew whenever its journal is touched.
-    """
-    typed = clean.classify_outcome(clean.parse_trade_times(source)).withColumn("complete", clean.is_complete())
-    arriving = typed.select("file_id", "line_no", "Ticket", "complete", "CloseTime", "Profit", "Result", *extra)
-
-    def refresh(rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
-        return {name: build(clean.dedupe_tickets(rows.where("complete").drop("complete")), keys)}
-
-    _run(arriving, t, state_dir, "file_id", refresh)
-    return read_output(t.spark, state_dir, name)
-
-
 def journal_kpis_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:
     """Live KPIs per journal from a stream of export rows (trade_exports' schema).
 
     A row counted early leaves the result when a lower-line row of the same ticket
-    arrives later, since every touched journal is rebuilt from all its logged rows.
+    arrives later. Journals without a complete row have zeros.
     """
-    return _run_export_stream(source, t, state_dir, "kpis", lambda trades, keys: metrics.kpi_summary(trades, groups=keys))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.select("file_id").distinct().join(metrics.kpi_parts(_first_rows(rows)), "file_id", "left")
+
+    return metrics.kpis_of_parts(_trade_totals(source, t, state_dir, totals, ("file_id",)))
 
 
 def daily_pnl_stream(source: DataFrame, t: JournalTables, state_dir: str) -> DataFrame:

@@ -63,3 +63,28 @@ def test_the_trade_streams_log_only_what_they_need(spark, sf0001):
     assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
     logged = {"file_id", "line_no", "Ticket", "complete", "CloseTime", "Profit", "Result", "batch"}
     assert set(spark.read.parquet(f"{state}/log").columns) == logged
+
+
+def test_trade_streams_write_changes_of_new_and_replaced_rows_only(spark, sf0001):
+    t = JournalTables(spark, sf0001)
+    row = t.trade_exports_raw.where("Symbol <> '' and OpenPrice is not null and ClosePrice is not null").limit(1)
+    made_up = "file_id", "line_no", "Ticket", "Profit", "CloseTime", "Comment"
+
+    def rows(*values):
+        given = spark.createDataFrame([(7, *v) for v in values], "file_id bigint, line_no int, Ticket bigint, Profit double, CloseTime string, Comment string")
+        return row.drop(*made_up).crossJoin(given).select(*[F.col(f.name).cast(f.dataType) for f in t.trade_exports_raw.schema])
+
+    parts = [
+        rows((5, 1, 10.0, "2024-01-02 10:00", ""), (6, 2, -4.0, "2024-01-02 11:00", ""), (7, None, 3.0, "2024-01-05 11:00", "")),
+        rows((8, 3, 1.5, "2024-01-03 10:00", "")),
+        rows((1, 1, -2.0, "2024-01-04 10:00", ""), (9, 2, 50.0, "2024-01-04 10:00", ""), (2, None, 4.0, "2024-01-05 12:00", "")),
+    ]
+    state = new_run_dir(spark, "test-state")
+    got = streams.daily_pnl_stream(_arriving(spark, parts), t, state).collect()
+    assert sorted((str(r.bucket), r.win_pl, r.loss_pl) for r in got) == [
+        ("2024-01-02", 0.0, -4.0), ("2024-01-03", 1.5, 0.0), ("2024-01-04", 0.0, -2.0), ("2024-01-05", 4.0, 0.0),
+    ]
+    changes = spark.read.parquet(f"{state}/changes").where("v = 1").collect()
+    assert [(r.trades, float(r.Profit)) for r in changes] == [(1, 1.5)]
+    kpis = streams.journal_kpis_stream(_arriving(spark, parts), t, new_run_dir(spark, "test-state")).collect()
+    assert [(r.total_trades, r.wins, r.losses, r.net_pl) for r in kpis] == [(4, 2, 2, -0.5)]
