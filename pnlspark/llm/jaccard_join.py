@@ -50,10 +50,12 @@ def common_shingles(docs: DataFrame, words: int, text_col: str = "text", most: i
         held: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            values, seen = np.unique(np.concatenate(held) if held else np.empty(0, np.uint64), return_counts=True)
-            often = seen >= 4
+            values = np.concatenate(held) if held else np.empty(0, np.uint64)
             held.clear()
-            return pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "seen": seen[often].astype(np.int64)})
+            values.sort()
+            often = np.unique(values[3:][values[3:] == values[:-3]])
+            seen = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
+            return pa.RecordBatch.from_pydict({"shingle": often.view(np.int64), "seen": seen.astype(np.int64)})
 
         size = 0
         for batch in batches:
