@@ -59,12 +59,13 @@ def common_shingles(docs: DataFrame, words: int, text_col: str = "text", most: i
 
         size = 0
         for batch in batches:
-            for found in shingle_lists(encoded(batch.column(0)), words):
-                held.append(np.unique(found))
-                size += len(held[-1])
-                if size >= COUNTED_AT_ONCE:
-                    yield flush()
-                    size = 0
+            for low in range(0, batch.num_rows, 1000):
+                for found in shingle_lists(encoded(batch.column(0).slice(low, 1000)), words):
+                    held.append(np.unique(found))
+                    size += len(held[-1])
+                    if size >= COUNTED_AT_ONCE:
+                        yield flush()
+                        size = 0
         yield flush()
 
     seen = docs.select(F.col(text_col).alias("text")).mapInArrow(counts, "shingle bigint, seen bigint")

@@ -4,8 +4,8 @@ Two texts are linked when the intersection of their shingle sets is at least a g
 of their union. Texts that share no key are never compared, so the keys must be such that
 linked texts share one. A key may belong to a third of all texts: instead of all pairs of
 its texts, every text is compared with a few others of a different group, the groups that
-this links are merged, and so on until few of the compared texts are linked. Only then are
-all pairs looked at that share a key, are still apart and may have the needed overlap.
+this links are merged, and so on until few new links are found. Only then are all pairs
+looked at that share a key, are still apart and may have the needed overlap.
 
 A short mark of every set, one bit for each part of the shingles' range that holds an odd
 number of them, tells most other pairs apart before any text is read: two sets differ in
@@ -63,11 +63,16 @@ def least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent))
 
 
+def marks_differ(x: str, y: str) -> Column:
+    """The number of bits that the marks of the rows ``x`` and ``y`` differ in."""
+    apart = [F.bit_count(F.col(f"{x}.mark")[k].bitwiseXOR(F.col(f"{y}.mark")[k])) for k in range(MARK_LONGS)]
+    return sum(apart[1:], apart[0])
+
+
 def may_link(x: str, y: str, percent: int) -> Column:
     """Whether the marks and sizes of the rows ``x`` and ``y`` allow the needed overlap."""
     n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
-    apart = [F.bit_count(F.col(f"{x}.mark")[k].bitwiseXOR(F.col(f"{y}.mark")[k])) for k in range(MARK_LONGS)]
-    return sum(apart[1:], apart[0]) <= n_x + n_y - 2 * least_overlap(n_x, n_y, percent)
+    return marks_differ(x, y) <= n_x + n_y - 2 * least_overlap(n_x, n_y, percent)
 
 
 def distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,6 +89,19 @@ def held_by_several(rows: DataFrame, *key: str) -> DataFrame:
     return rows.join(several, list(key), "left_semi")
 
 
+def merged_keys(held: DataFrame) -> DataFrame:
+    """``held`` (key, id, n, ...) with one key in place of all those that the same texts hold.
+
+    Texts that have a passage in common share a key for many of its shingles, and one is
+    enough for them to meet. Of other columns the smallest value of these keys stays.
+    """
+    holders = F.xxhash64(F.min("id"), F.max("id"), F.count(F.lit(1)), F.bit_xor(F.xxhash64("id")))
+    named = held.groupBy("key").agg(holders.alias("holders"))
+    others = [F.min(c).alias(c) for c in held.columns if c not in ("key", "id", "n")]
+    rows = held.join(named, "key").groupBy(F.col("holders").alias("key"), "id", "n")
+    return rows.agg(*others) if others else rows.agg(F.count(F.lit(1))).select("key", "id", "n")
+
+
 def name_groups(sets: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
     """(id, n_shingles, component) of every row of ``sets``, from the groups of the roots."""
     named = first.join(groups.withColumnRenamed("id", "root"), "root", "left").select(
@@ -154,23 +172,23 @@ def _open_keys(rows: DataFrame, turn: int) -> DataFrame:
 
 
 def _met(rows: DataFrame, percent: int) -> DataFrame:
-    """(a, b, keys, group_a, group_b): every text b with the members of other groups that its
-    keys name, and how many keys name them."""
+    """(a, b, group_a, group_b): every text b with the members of other groups that its keys name."""
     other = rows.select("id", "n", "component", F.explode(F.array("low", "high", "some")).alias("other"))
     fits = F.col("other.component") != F.col("component")
     fits &= percent * F.greatest("n", "other.n") <= 100 * F.least("n", "other.n")
     met = other.filter(fits).groupBy(F.col("other.id").alias("a"), F.col("id").alias("b"))
-    return met.agg(F.count(F.lit(1)).alias("keys"), F.max("other.component").alias("group_a"), F.max("component").alias("group_b"))
+    return met.agg(F.max("other.component").alias("group_a"), F.max("component").alias("group_b"))
 
 
 def _partners(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, group_a, group_b): every text b with the few texts of other groups that it
-    shares the most keys with."""
+    """(a, b, group_a, group_b): every text b with the few texts of other groups, among those
+    that its keys name, whose marks are the most like its own."""
     met = _met(rows, percent)
     met = met.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
-    best = Window.partitionBy("b").orderBy(F.desc("keys"), F.xxhash64("a", "b"))
-    met = met.filter(may_link("x", "y", percent)).select("a", "b", "keys", "group_a", "group_b")
-    return met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= PARTNERS).drop("keys", "k")
+    best = Window.partitionBy("b").orderBy("unlike", F.xxhash64("a", "b"))
+    unlike = (marks_differ("x", "y") / (F.col("x.n") + F.col("y.n"))).alias("unlike")
+    met = met.filter(may_link("x", "y", percent)).select("a", "b", unlike, "group_a", "group_b")
+    return met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= PARTNERS).drop("unlike", "k")
 
 
 def linked_groups(
@@ -189,8 +207,9 @@ def linked_groups(
     """
     with_partners = materialize(held.select("id").distinct(), "partner-ids")
     marks = materialize(sets.select("id", "n", "mark", "outline").join(with_partners, "id", "left_semi"), "partner-marks")
-    rows = held.withColumn("component", F.col("id"))
+    rows = materialize(merged_keys(held), "merged-keys").withColumn("component", F.col("id"))
     merged = []
+    most = 0
     while True:
         rows = materialize(_open_keys(rows, len(merged)), "open-keys")
         pairs = materialize(_partners(rows, marks, percent), "pairs")
@@ -198,7 +217,9 @@ def linked_groups(
         links = materialize(linked(near, docs, words, percent), "links")
         rows, moved = _merge(rows, links)
         merged.append(moved)
-        if links.count() <= FEW_LINKS * pairs.count():
+        found = links.count()
+        most = max(most, found)
+        if found <= FEW_LINKS * most:
             break
 
     rows = _open_keys(rows, len(merged)).drop("low", "high", "some")

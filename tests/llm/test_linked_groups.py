@@ -84,3 +84,11 @@ def test_common_shingles_are_those_of_four_texts(spark):
     docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
     found = jaccard_join.common_shingles(docs, 3)
     assert found.tolist() == [int(next(jaccard_join.shingle_lists([t], 3))[0]) for t in (b"d e f", b"a b c")]
+
+
+def test_keys_of_the_same_texts_become_one(spark):
+    held = [(key, text, 50, key + text) for text in (1, 2) for key in range(100)]
+    held += [(key, text, 50, key) for text in (1, 2, 3) for key in range(200, 210)]
+    rows = linked_groups.merged_keys(spark.createDataFrame(held, "key long, id long, n long, at long"))
+    assert sorted((r.id, r.n, r["at"]) for r in rows.collect()) == [(1, 50, 1), (1, 50, 200), (2, 50, 2), (2, 50, 200), (3, 50, 200)]
+    assert rows.select("key").distinct().count() == 2
