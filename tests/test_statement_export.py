@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pnlspark.operators import statement
 from pnlspark.plans import jobs
 
 
@@ -17,3 +18,22 @@ def test_statement_csv_round_trip(spark, sf001):
     assert len(folders) == want.select("file_id").distinct().count()
     again = jobs.trade_statement_export(spark, sf001, out_dir=out)
     assert again.count() == want.count()
+
+
+def test_statements_in_a_mounted_folder(spark, tmp_path):
+    """One plain file per journal, the same text as Spark's writer gives, and a rerun replaces all."""
+    # Made-up comments with everything that needs quoting.
+    comments = ["a,b", 'say "hi"', "two\nlines", " padded\t", "", None, "é;x", "\\"]
+    rows = [(k % 3, k, k / 4, c) for k, c in enumerate(comments * 3)]
+    schema = "file_id bigint, line_no int, Amount double, Comment string"
+    table = spark.createDataFrame(rows, schema)
+    mounted, other = f"file:{tmp_path}/mounted", f"{tmp_path}/other"
+    statement.write_statements(table.withColumn("file_id", table.file_id + 7), mounted)
+    statement.write_statements(table, mounted)
+    statement.write_statements(table, other)
+    for k in range(3):
+        (theirs,) = (tmp_path / "other" / f"file_id={k}").glob("part-*.csv")
+        assert os.listdir(tmp_path / "mounted" / f"file_id={k}") == ["statement.csv"]
+        assert (tmp_path / "mounted" / f"file_id={k}" / "statement.csv").read_bytes() == theirs.read_bytes()
+    back = statement.read_statements(spark, mounted, "line_no int, Amount double, Comment string, file_id bigint")
+    assert sorted(back.select(*table.columns).collect(), key=lambda r: r.line_no) == sorted(table.collect(), key=lambda r: r.line_no)
