@@ -6,7 +6,7 @@ trade rows, so a busy strategy costs one row per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,22 +34,25 @@ def strategy_equity_curves(timed: DataFrame) -> DataFrame:
     """Every strategy of a file on every day from the file's first to its last close day:
     cumulative profit carried over idle days, 0 before the strategy's first trade.
 
-    Each (file, strategy) row is exploded over the file's day range, the daily totals are
-    joined on, and a running sum per (file, strategy) fills the gaps.
+    A running total holds from its day until the strategy's next one, so only finished totals
+    are spread over the days, and no row per idle day is ever joined or sorted.
     """
     daily = strategy_daily_pnl(timed)
-    span = daily.groupBy("file_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    strategies = daily.select("file_id", "Strategy").distinct()
-    grid = strategies.join(span, "file_id").select(
-        "file_id", "Strategy", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")
-    )
-    filled = grid.join(daily, ["file_id", "Strategy", "day"], "left").withColumn(
-        "pnl", F.coalesce(F.col("pnl"), F.lit(0).cast(daily.schema["pnl"].dataType))
-    )
-    w = Window.partitionBy("file_id", "Strategy").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select("file_id", "day", "Strategy", F.sum("pnl").over(w).alias("_cum")).select(
-        "file_id", "day", "Strategy", F.col("_cum").cast("double").alias("cum_pl")
+    curve = Window.partitionBy("file_id", "Strategy").orderBy("day")
+    totals = daily.select(
+        "file_id", "Strategy", "day", F.sum("pnl").over(curve.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.lag("day").over(curve).isNull().alias("is_first"), F.lead("day").over(curve).alias("next_day"),
     )
+    span = daily.groupBy("file_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    start = F.when(F.col("is_first"), F.col("lo")).otherwise(F.col("day"))
+    held = totals.join(span, "file_id").withColumn("on", F.explode(_days_until(start, F.col("next_day"), F.col("hi"))))
+    value = F.when(F.col("on") < F.col("day"), F.lit(0.0)).otherwise(F.col("cum").cast("double"))
+    return held.select("file_id", F.col("on").alias("day"), "Strategy", value.alias("cum_pl"))
+
+
+def _days_until(start: Column, next_day: Column, last: Column) -> Column:
+    """The days from ``start`` to the one before ``next_day``, or to ``last`` if that is null."""
+    return F.sequence(start, F.coalesce(F.date_sub(next_day, 1), last), F.expr("INTERVAL 1 DAY"))
 
 
 def total_equity_curve(curves: DataFrame) -> DataFrame:
@@ -59,13 +62,13 @@ def total_equity_curve(curves: DataFrame) -> DataFrame:
 
 def total_equity_from_timed(timed: DataFrame) -> DataFrame:
     """Total equity curve computed with exact decimal sums throughout."""
-    daily = strategy_daily_pnl(timed)
-    span = daily.groupBy("file_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.select("file_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    per_day = daily.groupBy("file_id", "day").agg(F.sum("pnl").alias("pnl"))
-    filled = days.join(per_day, ["file_id", "day"], "left").withColumn("pnl", F.coalesce("pnl", F.lit(0)))
-    w = Window.partitionBy("file_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select("file_id", "day", F.sum("pnl").over(w).cast("double").alias("total_pl"))
+    per_day = strategy_daily_pnl(timed).groupBy("file_id", "day").agg(F.sum("pnl").alias("pnl"))
+    curve = Window.partitionBy("file_id").orderBy("day")
+    totals = per_day.select(
+        "file_id", "day", F.sum("pnl").over(curve.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("total_pl"),
+        F.lead("day").over(curve).alias("next_day"),
+    )
+    return totals.select("file_id", F.explode(_days_until(F.col("day"), F.col("next_day"), F.col("day"))).alias("day"), "total_pl")
 
 
 def strategy_ranking(timed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from pnlspark.operators import equity
 from pnlspark.plans import jobs
 
 WRITING = {"journal_trades", "ingest_export_files", "current_journals", "cleaning_rejects", "retag_current_journals",
@@ -39,3 +40,16 @@ def test_journal_filter_reaches_parquet_scan(spark, sf0001):
     plan = _plan(one)
     assert "PushedFilters: [IsNotNull(file_id), EqualTo(file_id,5000000000)]" in plan
     assert "ReadSchema: struct<file_id:bigint,line_no:int,Profit:decimal(24,8)>" in plan
+
+
+def test_idle_days_of_curves_are_never_shuffled(spark):
+    rows = [(1, "2024-01-01", "A", 5), (1, "2024-01-04", "A", -2), (1, "2024-01-03", "B", 1)]
+    timed = spark.createDataFrame(rows, "file_id long, CloseTime string, Strategy string, Profit int")
+    timed = timed.selectExpr("file_id", "cast(CloseTime as timestamp_ntz) CloseTime", "Strategy", "cast(Profit as decimal(24,8)) Profit")
+    curves, total = equity.strategy_equity_curves(timed), equity.total_equity_from_timed(timed)
+    for df in (curves, total):
+        plan = _plan(df)
+        assert plan.index("Generate") < plan.index("Exchange")
+    got = {name: [r.cum_pl for r in curves.where(F.col("Strategy") == name).orderBy("day").collect()] for name in "AB"}
+    assert got == {"A": [5.0, 5.0, 5.0, 3.0], "B": [0.0, 0.0, 1.0, 1.0]}
+    assert [r.total_pl for r in total.orderBy("day").collect()] == [5.0, 5.0, 6.0, 4.0]
